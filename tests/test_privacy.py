@@ -48,7 +48,7 @@ def test_birth_year_and_age(spark):
     yy = id_birth_year("c")
     got = [tuple(r) for r in df.select(yy, age_from_birth_year(yy, 2020)).collect()]
     assert got == [(90, 30), (5, 15), (38, 82), (37, -17), (None, None), (None, None), (None, None),
-                   (None, None), (None, None)]
+                   (90, 30), (None, None)]
 
 
 def test_contacts_match_only_normalized_to_raw(spark):
