@@ -143,7 +143,8 @@ SELECT * FROM t_loan_app_changes WHERE {_WINDOW_SQL}
 CHANGE_DATE_PARTITIONS_SQL = f"SELECT etldate, etlindex, kind, id, {_PARTS_SQL} FROM t_loan_app_changes"
 
 
-def _merge_sql(window: str) -> str:
+def merge_sql(window: str) -> str:
+    """The merge stated in SQL for a window condition on ``etldate``."""
     return f"""
 WITH cand AS (
   SELECT etldate, CAST(0 AS BIGINT) AS etlindex, 'insert' AS kind, {_LOAN_COLS_SQL}, 0 AS origin FROM t_loan_app
@@ -158,9 +159,9 @@ FROM ranked WHERE rn = 1 AND kind IS NOT NULL AND kind <> 'delete'
 """
 
 
-APPLY_CHANGES_SQL = _merge_sql(_WINDOW_SQL)
+APPLY_CHANGES_SQL = merge_sql(_WINDOW_SQL)
 
-APPLY_CHANGES_BACKFILL_SQL = _merge_sql(
+APPLY_CHANGES_BACKFILL_SQL = merge_sql(
     "date_trunc('millisecond', etldate) > TIMESTAMPTZ '2020-06-25 00:00:00+00' "
     "AND date_trunc('millisecond', etldate) < TIMESTAMPTZ '2020-07-01 00:00:00.001+00'")
 

@@ -6,6 +6,8 @@ rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -64,8 +66,8 @@ def listed_partitions(spark: SparkSession, name: str, by: tuple[str, ...]) -> se
 
 def partition_values(df: DataFrame, by: tuple[str, ...]) -> set[tuple]:
     """Distinct partition values present in ``df`` (a handful of dates, aggregated on the cluster)."""
-    return {tuple(r) for r in df.select(*by).where(F.coalesce(*[F.col(c).isNull() for c in by]) == F.lit(False))
-            .distinct().collect()}
+    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in by])
+    return {tuple(r) for r in df.select(*by).where(complete).distinct().collect()}
 
 
 def register_partitions(spark: SparkSession, name: str, present: set[tuple],
