@@ -140,6 +140,5 @@ def apply_changes(snapshot: DataFrame, log: DataFrame, lower: datetime | None, u
 
 def state_rows(snapshot: DataFrame, payload: list[str]) -> DataFrame:
     """Snapshot rows in the form a keyed merge state keeps them (sequence 0, kind insert)."""
-    return (snapshot.select("etldate", *payload)
-            .withColumns({"etlindex": F.lit(0).cast("bigint"), "kind": F.lit(INSERT),
-                          ORIGIN: F.lit(SNAPSHOT_ORIGIN)}))
+    return (snapshot.select("etldate", F.lit(0).cast("bigint").alias("etlindex"), F.lit(INSERT).alias("kind"),
+                            *payload, F.lit(SNAPSHOT_ORIGIN).alias(ORIGIN)))
