@@ -50,12 +50,11 @@ def ingest_table(spark: SparkSession, source, target: str, max_splits: int = 100
                  fmt: str = storage.DEFAULT_FORMAT) -> tuple[str, int, int | None, int | None]:
     """Copy one source table into ``target`` (replacing it) and return (name, rows, min key, max key).
 
-    The written copy is counted, not the source, so the report states what
-    was actually stored.
+    Rows are counted as they are written, so the report states what was
+    actually stored without a second scan.
     """
     frame, lo, hi, _ = ranged_read(spark, source, max_splits, min_keys_per_split)
-    storage.overwrite(frame, target, fmt)
-    rows = storage.read_folder(spark, target, frame.schema, fmt).count()
+    rows = storage.overwrite_counted(frame, target, fmt)
     return source.name, rows, lo, hi
 
 

@@ -124,12 +124,12 @@ def deidentify_tables(spark: SparkSession, tables: Tables | dict, rules: dict[st
     report = []
     for name, rule in rules.items():
         path = f"{root.rstrip('/')}/{name}"
-        storage.overwrite(rule.build(tables), path, fmt)
-        written = storage.read_folder(spark, path, fmt=fmt)
-        leaked = sorted(set(rule.denied) & set(written.columns))
+        rows = storage.overwrite_counted(rule.build(tables), path, fmt)
+        written = storage.read_folder(spark, path, fmt=fmt).columns
+        leaked = sorted(set(rule.denied) & set(written))
         if leaked:
             raise RuntimeError(f"guest copy of {name} holds denied columns {leaked}")
-        report.append((name, written.count(), len(written.columns)))
+        report.append((name, rows, len(written)))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 

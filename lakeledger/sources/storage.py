@@ -7,7 +7,8 @@ a large share of the rows over several tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 DEFAULT_FORMAT = "orc"
@@ -65,6 +66,16 @@ def overwrite(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
     df.write.mode("overwrite").format(fmt).save(path)
 
 
+def overwrite_counted(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> int:
+    """Replace a folder with ``df`` and return the number of rows written.
+
+    The count is observed while the rows are written, so no second scan runs.
+    """
+    seen = Observation("written")
+    overwrite(df.observe(seen, F.count(F.lit(1)).alias("rows")), path, fmt)
+    return int(seen.get["rows"])
+
+
 def overwrite_partitioned(df: DataFrame, path: str, by: tuple[str, ...] = ("year", "month", "day"),
                           fmt: str = DEFAULT_FORMAT) -> None:
     """Replace a whole partitioned folder: partitions absent from ``df`` disappear."""
