@@ -50,8 +50,8 @@ def ingest_table(spark: SparkSession, source, target: str, max_splits: int = 100
                  fmt: str = storage.DEFAULT_FORMAT) -> tuple[str, int, int | None, int | None]:
     """Copy one source table into ``target`` (replacing it) and return (name, rows, min key, max key).
 
-    Rows are counted as they are written, so the report states what was
-    actually stored without a second scan.
+    The written copy is counted, so the report states what was actually
+    stored.
     """
     frame, lo, hi, _ = ranged_read(spark, source, max_splits, min_keys_per_split)
     rows = storage.overwrite_counted(frame, target, fmt)

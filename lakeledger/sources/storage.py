@@ -7,8 +7,7 @@ a large share of the rows over several tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 DEFAULT_FORMAT = "orc"
@@ -67,13 +66,14 @@ def overwrite(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
 
 
 def overwrite_counted(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> int:
-    """Replace a folder with ``df`` and return the number of rows written.
+    """Replace a folder with ``df`` and return the number of rows actually written.
 
-    The count is observed while the rows are written, so no second scan runs.
+    The written copy is counted (a scan that reads no columns).  Observed
+    metrics would save that scan, but in this Spark version a session that
+    has used them can no longer serialize some later ML tasks.
     """
-    seen = Observation("written")
-    overwrite(df.observe(seen, F.count(F.lit(1)).alias("rows")), path, fmt)
-    return int(seen.get["rows"])
+    overwrite(df, path, fmt)
+    return read_folder(df.sparkSession, path, df.schema, fmt).count()
 
 
 def overwrite_partitioned(df: DataFrame, path: str, by: tuple[str, ...] = ("year", "month", "day"),
