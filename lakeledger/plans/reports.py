@@ -315,6 +315,40 @@ def orphan_references(spark: SparkSession, t: Tables | dict) -> DataFrame:
             .select("table_name", "column_name", F.coalesce("dangling_rows", F.lit(0)).alias("dangling_rows")))
 
 
+PAID_OFF = "PAID_OFF"
+RETENTION_DAYS = (30, 60, 90)
+
+
+def repeat_borrower_retention(loans: DataFrame, status_log: DataFrame, schedule: Schedule = DEFAULT) -> DataFrame:
+    """Per local month of pay-off: loans paid off, and how many were followed by a new application
+    from the same customer within 30, 60 and 90 days (strictly after the pay-off).
+
+    A loan's pay-off time is its earliest 'PAID_OFF' status row.  Pay-offs
+    and applications of a customer are laid on one time line; a running
+    minimum over the strictly later events gives the next application after
+    each pay-off.  The window streams each customer's events in order, so a
+    customer with very many loans costs a sort, not memory.
+    """
+    paid = (status_log.where((F.col("new_status") == PAID_OFF) & F.col("create_time").isNotNull())
+            .groupBy("loan_app_id").agg(F.min("create_time").alias("t")))
+    owners = loans.select(F.col("id").alias("loan_app_id"), "customer_id").where(F.col("customer_id").isNotNull())
+    payoffs = paid.join(owners, "loan_app_id").select("customer_id", "t", F.lit(0).alias("is_app"))
+    apps = (loans.where(F.col("customer_id").isNotNull() & F.col("create_time").isNotNull())
+            .select("customer_id", F.col("create_time").alias("t"), F.lit(1).alias("is_app")))
+    # Newest first, a frame from the start up to one microsecond before the
+    # current time holds exactly the strictly later events; it grows row by
+    # row, so the running minimum is computed incrementally.
+    w = (Window.partitionBy("customer_id").orderBy(F.unix_micros("t").desc())
+         .rangeBetween(Window.unboundedPreceding, -1))
+    events = payoffs.unionByName(apps).withColumn(
+        "next_app", F.min(F.when(F.col("is_app") == 1, F.col("t"))).over(w))
+    gap_days = (F.unix_micros("next_app") - F.unix_micros("t")) / F.lit(86_400_000_000.0)
+    return (events.where(F.col("is_app") == 0)
+            .groupBy(local_month("t", schedule.local_offset_hours).alias("payoff_month"))
+            .agg(F.count(F.lit(1)).alias("paid_off_loans"),
+                 *[F.count(F.when(gap_days <= d, F.lit(1))).alias(f"reborrowed_{d}d") for d in RETENTION_DAYS]))
+
+
 # --- folder-level jobs ---
 
 def _t(spark, d):
@@ -422,6 +456,11 @@ def run_inviter_leaderboard(spark, tables_dir):
     return inviter_leaderboard(t["t_customer"], t["t_loan_app"], t["t_loan_app_status_log"])
 
 
+def run_repeat_borrower_retention(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return repeat_borrower_retention(t["t_loan_app"], t["t_loan_app_status_log"])
+
+
 def run_orphan_references(spark, tables_dir):
     return orphan_references(spark, _t(spark, tables_dir))
 
@@ -625,3 +664,19 @@ ORPHAN_REFERENCES_SQL = "\nUNION ALL\n".join(
     f"(SELECT count(*) FROM {table} r WHERE r.{column} IS NOT NULL AND NOT EXISTS "
     f"(SELECT 1 FROM {target} x WHERE x.id = r.{column})) AS dangling_rows"
     for table, column, target in REFERENCES)
+
+REPEAT_BORROWER_RETENTION_SQL = """
+WITH paid AS (
+  SELECT s.loan_app_id, min(s.create_time) AS t FROM t_loan_app_status_log s
+  WHERE s.new_status = 'PAID_OFF' AND s.create_time IS NOT NULL GROUP BY s.loan_app_id),
+payoff AS (
+  SELECT a.customer_id, p.t,
+    (SELECT min(b.create_time) FROM t_loan_app b
+     WHERE b.customer_id = a.customer_id AND b.create_time > p.t) AS next_app
+  FROM paid p JOIN t_loan_app a ON a.id = p.loan_app_id WHERE a.customer_id IS NOT NULL)
+SELECT strftime(timezone('UTC', t) + INTERVAL 7 HOUR, '%Y-%m') AS payoff_month, count(*) AS paid_off_loans,
+  count(CASE WHEN (epoch_us(next_app) - epoch_us(t)) / 86400000000.0 <= 30 THEN 1 END) AS reborrowed_30d,
+  count(CASE WHEN (epoch_us(next_app) - epoch_us(t)) / 86400000000.0 <= 60 THEN 1 END) AS reborrowed_60d,
+  count(CASE WHEN (epoch_us(next_app) - epoch_us(t)) / 86400000000.0 <= 90 THEN 1 END) AS reborrowed_90d
+FROM payoff GROUP BY 1
+"""
