@@ -18,43 +18,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeledger.operators.joins import left_join_nonnull
 from lakeledger.sources.tables import checkpoint_root
 
 
 def parent_pointers(nodes: DataFrame, key: str = "id", parent: str = "parent") -> DataFrame:
     """(id, parent) with the parent kept only when it is another existing node."""
     ids = nodes.select(F.col(key).alias("_known"))
-    p = F.col(parent)
-    return (nodes.select(F.col(key).alias("id"), p.alias("parent"))
-            .join(ids, F.col("parent") == F.col("_known"), "left")
+    pairs = nodes.select(F.col(key).alias("id"), F.col(parent).alias("parent"))
+    return (left_join_nonnull(pairs, ids, "parent", "_known")
             .select("id", F.when(F.col("_known").isNotNull() & (F.col("parent") != F.col("id")), F.col("parent"))
                     .alias("parent")))
 
 
 def chain_roots(spark: SparkSession, pointers: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(id, root_id, depth) for every node of ``pointers`` (id, parent), parent NULL at a root."""
+    """(id, root_id, depth) for every node of ``pointers`` (id, parent), parent NULL at a root.
+
+    Resolved nodes are checkpointed once, in the round that resolves them;
+    only the nodes still moving are rewritten each round.
+    """
     checkpoint_root(spark)
-    state = pointers.select(
+    start = pointers.select(
         "id",
         F.col("parent").alias("next"),
         F.when(F.col("parent").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("bigint").alias("acc"),
         F.when(F.col("parent").isNull(), F.col("id")).alias("root")).checkpoint()
-    unresolved = state.where(F.col("root").isNull()).count()
+    resolved = [start.where(F.col("root").isNotNull())]
+    moving = start.where(F.col("root").isNull())
+    remaining = moving.count()
     for _ in range(max_rounds):
-        if unresolved == 0:
+        if remaining == 0:
             break
-        ahead = state.select(F.col("id").alias("_at"), F.col("next").alias("_next"), F.col("acc").alias("_acc"),
-                             F.col("root").alias("_root"))
-        moving = state.where(F.col("root").isNull()).join(ahead, F.col("next") == F.col("_at"), "left")
-        stepped = moving.select(
-            "id",
-            F.when(F.col("_root").isNull(), F.col("_next")).alias("next"),
-            (F.col("acc") + F.col("_acc")).alias("acc"),
-            F.col("_root").alias("root"))
-        state = state.where(F.col("root").isNotNull()).unionByName(stepped).checkpoint()
-        remaining = state.where(F.col("root").isNull()).count()
-        if remaining == unresolved:
+        everyone = moving
+        for piece in resolved:
+            everyone = everyone.unionByName(piece)
+        ahead = everyone.select(F.col("id").alias("_at"), F.col("next").alias("_next"),
+                                F.col("acc").alias("_acc"), F.col("root").alias("_root"))
+        stepped = (moving.join(ahead, F.col("next") == F.col("_at"), "left")
+                   .select("id", F.when(F.col("_root").isNull(), F.col("_next")).alias("next"),
+                           (F.col("acc") + F.col("_acc")).alias("acc"), F.col("_root").alias("root"))
+                   .checkpoint())
+        resolved.append(stepped.where(F.col("root").isNotNull()))
+        moving = stepped.where(F.col("root").isNull())
+        still = moving.count()
+        if still == remaining:
             break
-        unresolved = remaining
-    return state.select("id", F.col("root").alias("root_id"),
-                        F.when(F.col("root").isNotNull(), F.col("acc")).cast("int").alias("depth"))
+        remaining = still
+    everyone = moving
+    for piece in resolved:
+        everyone = everyone.unionByName(piece)
+    return everyone.select("id", F.col("root").alias("root_id"),
+                           F.when(F.col("root").isNotNull(), F.col("acc")).cast("int").alias("depth"))

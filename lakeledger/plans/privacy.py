@@ -17,6 +17,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from lakeledger.functions.identity import age_from_birth_year, id_birth_year, pseudonymize
 from lakeledger.functions.phone import digits_only, mask_phone_digits, normalize_phone
+from lakeledger.operators.joins import left_join_nonnull
 from lakeledger.plans.settings import DEFAULT, Schedule
 from lakeledger.sources import storage
 from lakeledger.sources.tables import Tables, run_folder
@@ -49,12 +50,13 @@ def deidentify_contacts(contacts: DataFrame, customers: DataFrame, salt: str | N
 
     The normalized contact phone is matched against the raw customer phone;
     one row per matching customer, or one with NULL ``contact_customer_id``.
-    The join is a left equi-join on the phone text: adaptive execution splits
-    a phone shared by very many contacts (junk values normalize to '').
+    The join is a left equi-join on the phone text: contacts without a phone
+    skip the shuffle, and adaptive execution splits a phone shared by very
+    many contacts (junk values normalize to '').
     """
     owners = customers.select(F.col("mobile").alias("_owner_mobile"), F.col("id").alias("contact_customer_id"))
     c = contacts.select(*CONTACT_COLUMNS).withColumn("_normalized", normalize_phone("mobile"))
-    joined = c.join(owners, F.col("_normalized") == F.col("_owner_mobile"), "left")
+    joined = left_join_nonnull(c, owners, "_normalized", "_owner_mobile")
     return joined.select(*[pseudonymize("_normalized", salt).alias("mobile") if n == "mobile" else F.col(n)
                            for n in CONTACT_COLUMNS], "contact_customer_id")
 

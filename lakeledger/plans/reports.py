@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeledger.functions.money import MONEY, is_active, net_paid, outstanding, outstanding_principal
 from lakeledger.functions.phone import normalize_phone
+from lakeledger.operators.joins import left_join_nonnull
 from lakeledger.functions.timeparts import MICROS_PER_HOUR, local_month, offset_date
 from lakeledger.plans.mart import ISSUED_STATUS, ROLLOVER, onboarding_completion
 from lakeledger.plans.settings import DEFAULT, Schedule
@@ -222,7 +223,7 @@ def contacts_who_are_customers(contacts: DataFrame, customers: DataFrame) -> Dat
     """Per contact owner: contacts, contacts whose phone is a customer's, and distinct such customers."""
     owners = customers.select(F.col("mobile").alias("_mobile"), F.col("id").alias("_matched"))
     c = contacts.select(F.col("id").alias("_contact"), "customer_id", normalize_phone("mobile").alias("_norm"))
-    return (c.join(owners, F.col("_norm") == F.col("_mobile"), "left").groupBy("customer_id")
+    return (left_join_nonnull(c, owners, "_norm", "_mobile").groupBy("customer_id")
             .agg(F.count_distinct("_contact").alias("contacts"),
                  F.count_distinct(F.when(F.col("_matched").isNotNull(), F.col("_contact"))).alias("matched_contacts"),
                  F.count_distinct("_matched").alias("matched_customers")))
