@@ -82,8 +82,10 @@ def merge_database(spark: SparkSession, databases: dict[str, str], run_ts: datet
 
     ``databases`` maps a log database to its snapshot database; the snapshot
     of log table ``x`` is ``snapshot_name(x)``.  Payload columns are matched
-    by name and a schema mismatch fails that table.  Tables are processed one
-    after another; the first failure stops the run and is raised.
+    by name and a schema mismatch fails that table.  Only the dates a window
+    affects are rewritten (:func:`merge_changed_partitions`).  Tables are
+    processed one after another; the first failure stops the run and is
+    raised.
     """
     lower, upper = daily_run_window(run_ts, lookback_hours)
     report = []
@@ -94,14 +96,65 @@ def merge_database(spark: SparkSession, databases: dict[str, str], run_ts: datet
             snap_table = catalog.qualified(snap_db, snapshot_name(entry.name))
             spark.catalog.refreshTable(snap_table)
             log = spark.table(catalog.qualified(log_db, entry.name))
-            snapshot = spark.table(snap_table)
-            merged = cdc.apply_changes(snapshot, log, lower, upper).select(*snapshot.columns)
             staging = f"{staging_root.rstrip('/')}/{snap_db}.{snapshot_name(entry.name)}"
-            published = publish_snapshot(spark, merged, catalog.table_location(spark, snap_table), staging, snap_table)
+            published = merge_changed_partitions(spark, snap_table, log, lower, upper, staging)
             report.append((snapshot_name(entry.name), published.rows, published.partitions))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
+def _in_partitions(values: set[tuple]) -> "F.Column":
+    """A predicate on the partition columns only, so the catalog prunes the listing."""
+    if not values:
+        return F.lit(False)
+    keys = [f"{y}/{m}/{d}" for y, m, d in sorted(values)]
+    return F.concat_ws("/", F.col("year").cast("string"), F.col("month"), F.col("day")).isin(*keys)
+
+
+def merge_changed_partitions(spark: SparkSession, table: str, log: DataFrame, lower: datetime | None,
+                             upper: datetime | None, staging: str, key: str = "id",
+                             fmt: str = storage.DEFAULT_FORMAT) -> Published:
+    """Apply a change window to a partitioned catalog snapshot, rewriting only the dates it affects.
+
+    Affected dates are the old dates of every changed key plus the dates of
+    the new winners.  Their new content (untouched rows plus winners) is
+    staged, then those partitions are replaced; a date left without rows gets
+    an empty write and is dropped from the catalog.  The rest of the snapshot
+    is neither read in full nor rewritten: finding the old dates scans only
+    the key and partition columns.
+    """
+    snapshot = spark.table(table)
+    columns = snapshot.columns
+    payload = cdc.matched_payload(snapshot, log, key)
+    target = catalog.table_location(spark, table)
+    storage.overwrite(cdc.change_window(log, lower, upper).select("etldate", "etlindex", "kind", *payload),
+                      f"{staging}/changes", fmt)
+    changes = storage.read_folder(spark, f"{staging}/changes", fmt=fmt)
+    keys = changes.select(F.col(key).alias("_k")).distinct()
+    changed_old = snapshot.join(keys, snapshot[key].eqNullSafe(keys["_k"]), "left_semi")
+    merged = cdc.apply_changes(changed_old, changes, None, None, key).select(*columns)
+    storage.overwrite(merged, f"{staging}/winners", fmt)
+    winners = storage.read_folder(spark, f"{staging}/winners", merged.schema, fmt)
+    old_dates = catalog.partition_values(changed_old, PARTITIONS)
+    new_dates = catalog.partition_values(winners, PARTITIONS)
+    affected = old_dates | new_dates
+    kept = (snapshot.where(_in_partitions(affected))
+            .join(keys, snapshot[key].eqNullSafe(keys["_k"]), "left_anti").select(*columns))
+    storage.overwrite(kept.unionByName(winners), f"{staging}/partitions", fmt)
+    fresh = storage.read_folder(spark, f"{staging}/partitions", merged.schema, fmt)
+    storage.overwrite_present_partitions(fresh, target, PARTITIONS, fmt)
+    filled = catalog.partition_values(fresh, PARTITIONS)
+    data_schema = StructType([f for f in merged.schema.fields if f.name not in PARTITIONS])
+    for year, month, day in sorted(affected - filled):
+        storage.overwrite(spark.createDataFrame([], data_schema), f"{target}/year={year}/month={month}/day={day}",
+                          fmt)
+    listed = catalog.listed_partitions(spark, table, PARTITIONS)
+    catalog.register_partitions(spark, table, (listed | filled) - (affected - filled), PARTITIONS)
+    spark.catalog.refreshTable(table)
+    storage.remove_own_folder(spark, staging)
+    published = spark.table(table)
+    return Published(published.count(), len(catalog.listed_partitions(spark, table, PARTITIONS)))
+
+
 def partition_row_counts(spark: SparkSession, table: str) -> DataFrame:
     """Partitions the catalog lists for ``table`` with the number of rows in each."""
     listed = sorted(catalog.listed_partitions(spark, table, PARTITIONS))

@@ -68,3 +68,33 @@ def test_staged_overwrite_keeps_target_when_query_fails(spark, tmp_path):
     with pytest.raises(Exception):
         storage.staged_overwrite(spark, failing, target, str(tmp_path / "staging"))
     assert storage.read_folder(spark, target, rows.schema).count() == 10
+
+
+def test_partition_scoped_merge(spark, tmp_path):
+    """Only affected dates are rewritten; an emptied date disappears from the catalog and from disk."""
+    from lakeledger.functions.timeparts import with_date_partitions
+
+    root = str(tmp_path)
+    day = lambda d, h=9: utc(2024, 1, d, h)
+    rows = [(day(5), 14, "a"), (day(10), 1, "a"), (day(10), 2, "a"), (day(12), 3, "a")]
+    snap = with_date_partitions(spark.createDataFrame(rows, "etldate timestamp, id bigint, v string")
+                                .withColumns({"year": F.lit(0), "month": F.lit(""), "day": F.lit("")}))
+    catalog.ensure_database(spark, "scoped_test", f"{root}/db")
+    table = "scoped_test.snap"
+    path = f"{root}/snap"
+    publish.create_snapshot_table(spark, table, path, snap.schema)
+    publish.publish_snapshot(spark, snap, path, f"{root}/staging0", table)
+    untouched_files = sorted(storage.list_files(spark, f"{path}/year=2024/month=01/day=12"))
+    log = spark.createDataFrame(
+        [(day(20), 1, "delete", 14, None, 2024, "01", "20"), (day(20), 2, "update", 2, "b", 2024, "01", "20"),
+         (day(20), 3, "insert", 99, "n", 2024, "01", "20")],
+        "etldate timestamp, etlindex bigint, kind string, id bigint, v string, year int, month string, day string")
+    out = publish.merge_changed_partitions(spark, table, log, utc(2024, 1, 19, 15),
+                                           utc(2024, 1, 20, 23, 59, 59, 999000), f"{root}/staging1")
+    got = sorted((r.id, r.v, r.day) for r in spark.table(table).collect())
+    assert got == [(1, "a", "10"), (2, "b", "20"), (3, "a", "12"), (99, "n", "20")]
+    assert (out.rows, out.partitions) == (4, 3)
+    assert catalog.listed_partitions(spark, table, cdc.PARTITIONS) == {
+        (2024, "01", "10"), (2024, "01", "12"), (2024, "01", "20")}
+    assert storage.read_folder(spark, path, snap.schema).count() == 4
+    assert sorted(storage.list_files(spark, f"{path}/year=2024/month=01/day=12")) == untouched_files
