@@ -112,7 +112,7 @@ def _in_partitions(values: set[tuple]) -> "F.Column":
 
 def merge_changed_partitions(spark: SparkSession, table: str, log: DataFrame, lower: datetime | None,
                              upper: datetime | None, staging: str, key: str = "id",
-                             fmt: str = storage.DEFAULT_FORMAT) -> Published:
+                             fmt: str = storage.DEFAULT_FORMAT, full_rewrite_share: float = 0.5) -> Published:
     """Apply a change window to a partitioned catalog snapshot, rewriting only the dates it affects.
 
     Affected dates are the old dates of every changed key plus the dates of
@@ -120,7 +120,9 @@ def merge_changed_partitions(spark: SparkSession, table: str, log: DataFrame, lo
     staged, then those partitions are replaced; a date left without rows gets
     an empty write and is dropped from the catalog.  The rest of the snapshot
     is neither read in full nor rewritten: finding the old dates scans only
-    the key and partition columns.
+    the key and partition columns.  When the window affects more than
+    ``full_rewrite_share`` of the listed dates, one staged rewrite of the
+    whole snapshot is cheaper and is published instead.
     """
     snapshot = spark.table(table)
     columns = snapshot.columns
@@ -137,8 +139,13 @@ def merge_changed_partitions(spark: SparkSession, table: str, log: DataFrame, lo
     old_dates = catalog.partition_values(changed_old, PARTITIONS)
     new_dates = catalog.partition_values(winners, PARTITIONS)
     affected = old_dates | new_dates
-    kept = (snapshot.where(_in_partitions(affected))
-            .join(keys, snapshot[key].eqNullSafe(keys["_k"]), "left_anti").select(*columns))
+    listed = catalog.listed_partitions(spark, table, PARTITIONS)
+    untouched = snapshot.join(keys, snapshot[key].eqNullSafe(keys["_k"]), "left_anti").select(*columns)
+    if len(affected) > full_rewrite_share * max(1, len(listed)):
+        published = publish_snapshot(spark, untouched.unionByName(winners), target, f"{staging}/full", table, fmt)
+        storage.remove_own_folder(spark, staging)
+        return published
+    kept = untouched.where(_in_partitions(affected))
     storage.overwrite(kept.unionByName(winners), f"{staging}/partitions", fmt)
     fresh = storage.read_folder(spark, f"{staging}/partitions", merged.schema, fmt)
     storage.overwrite_present_partitions(fresh, target, PARTITIONS, fmt)
@@ -147,7 +154,6 @@ def merge_changed_partitions(spark: SparkSession, table: str, log: DataFrame, lo
     for year, month, day in sorted(affected - filled):
         storage.overwrite(spark.createDataFrame([], data_schema), f"{target}/year={year}/month={month}/day={day}",
                           fmt)
-    listed = catalog.listed_partitions(spark, table, PARTITIONS)
     catalog.register_partitions(spark, table, (listed | filled) - (affected - filled), PARTITIONS)
     spark.catalog.refreshTable(table)
     storage.remove_own_folder(spark, staging)

@@ -90,7 +90,8 @@ def test_partition_scoped_merge(spark, tmp_path):
          (day(20), 3, "insert", 99, "n", 2024, "01", "20")],
         "etldate timestamp, etlindex bigint, kind string, id bigint, v string, year int, month string, day string")
     out = publish.merge_changed_partitions(spark, table, log, utc(2024, 1, 19, 15),
-                                           utc(2024, 1, 20, 23, 59, 59, 999000), f"{root}/staging1")
+                                           utc(2024, 1, 20, 23, 59, 59, 999000), f"{root}/staging1",
+                                           full_rewrite_share=1.0)
     got = sorted((r.id, r.v, r.day) for r in spark.table(table).collect())
     assert got == [(1, "a", "10"), (2, "b", "20"), (3, "a", "12"), (99, "n", "20")]
     assert (out.rows, out.partitions) == (4, 3)
@@ -98,3 +99,26 @@ def test_partition_scoped_merge(spark, tmp_path):
         (2024, "01", "10"), (2024, "01", "12"), (2024, "01", "20")}
     assert storage.read_folder(spark, path, snap.schema).count() == 4
     assert sorted(storage.list_files(spark, f"{path}/year=2024/month=01/day=12")) == untouched_files
+
+
+@pytest.mark.parametrize("share", [0.5, 10.0])
+def test_database_merge_paths_match_sql(spark, tables_dir, duck, share):
+    """Both the date-scoped rewrite and the full rewrite publish the merge result."""
+    from lakeledger.plans.merge import APPLY_CHANGES_SQL
+    from lakeledger.plans.settings import DEFAULT
+    from lakeledger.functions.timeparts import daily_run_window
+
+    t = Tables(spark, tables_dir)
+    root = run_folder(spark, "merge-paths")
+    order = ["etldate", "id", "customer_id", "create_time", "loan_type", "status", "amount", "credential_no",
+             "update_time", "year", "month", "day"]
+    loans = t["t_loan_app"].select(*order)
+    db = "merge_paths_" + root.rsplit("-", 1)[-1]
+    catalog.ensure_database(spark, db, f"{root}/db")
+    table = f"{db}.t_loan_app"
+    publish.create_snapshot_table(spark, table, f"{root}/snap", loans.schema)
+    publish.publish_snapshot(spark, loans, f"{root}/snap", f"{root}/staging0", table)
+    lower, upper = daily_run_window(DEFAULT.run_ts)
+    publish.merge_changed_partitions(spark, table, t["t_loan_app_changes"], lower, upper, f"{root}/staging1",
+                                     full_rewrite_share=share)
+    assert_same(spark.table(table), duck, APPLY_CHANGES_SQL)
