@@ -29,6 +29,9 @@ MANIFEST_TABLES = ("t_customer", "t_customer_install_info", "t_whitelist_old_cus
                    "t_loan_app_status_log", "t_lpay", "t_record_personal_info", "t_record_employment",
                    "t_record_contact", "t_record_file", "t_contact")
 KEYED_TABLES = tuple(t for t in MANIFEST_TABLES if t != "t_whitelist_old_customer")
+# A key range read from files should cover at least this many keys: narrower
+# ranges only add scans that skip the same row groups.
+FILE_KEYS_PER_RANGE = 10_000
 
 
 def key_bounds(df: DataFrame, key: str = "id") -> DataFrame:
@@ -59,7 +62,7 @@ def ingest_table(spark: SparkSession, source, target: str, max_splits: int = 100
 
 
 def ingest_manifest(spark: SparkSession, sources: list, root: str, progress: str, max_splits: int = 1000,
-                    fmt: str = storage.DEFAULT_FORMAT) -> DataFrame:
+                    fmt: str = storage.DEFAULT_FORMAT, min_keys_per_split: int = 1) -> DataFrame:
     """Copy every source to ``<root>/<table>``, one after another, and report per table.
 
     After a table's copy succeeds, its report row is recorded under
@@ -75,7 +78,7 @@ def ingest_manifest(spark: SparkSession, sources: list, root: str, progress: str
             entry = json.loads(saved)
         else:
             name, rows, lo, hi = ingest_table(spark, source, f"{root.rstrip('/')}/{source.name}", max_splits,
-                                              fmt=fmt)
+                                              min_keys_per_split, fmt)
             entry = {"table_name": name, "rows_copied": rows, "min_id": lo, "max_id": hi}
             storage.write_text_file(spark, record, json.dumps(entry))
         report.append((entry["table_name"], entry["rows_copied"], entry["min_id"], entry["max_id"]))
@@ -106,14 +109,15 @@ def run_ingest_table(spark: SparkSession, tables_dir: str, target: str | None =
     """Copy the loan status log by key ranges and return the written copy."""
     source = folder_sources(spark, tables_dir, ["t_loan_app_status_log"])[0]
     path = target or run_folder(spark, "ingest_table")
-    ingest_table(spark, source, path, max_splits=spark.sparkContext.defaultParallelism)
+    ingest_table(spark, source, path, max_splits=spark.sparkContext.defaultParallelism,
+                 min_keys_per_split=FILE_KEYS_PER_RANGE)
     return storage.read_folder(spark, path, source.frame.schema)
 
 
 def run_ingest_manifest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     base = root or run_folder(spark, "ingest_manifest")
     return ingest_manifest(spark, folder_sources(spark, tables_dir), f"{base}/tables", f"{base}/progress",
-                           max_splits=spark.sparkContext.defaultParallelism)
+                           max_splits=spark.sparkContext.defaultParallelism, min_keys_per_split=FILE_KEYS_PER_RANGE)
 
 
 # --- The same results in plain SQL ---
