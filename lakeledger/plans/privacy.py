@@ -111,18 +111,65 @@ def default_rules(schedule: Schedule = DEFAULT, salt: str | None = None) -> dict
     }
 
 
+# Categories of third-party data that may leave the warehouse.
+EXPORTED_DATA_TYPES = (5, 8, 10)
+# Tables copied unchanged apart from the change time.
+PLAIN_GUEST_TABLES = ("t_loan_app_status_log", "t_lpay", "t_loan_app_review_summary", "t_review_blacklist",
+                      "t_review_step_execution", "t_engine_rule_detail", "t_employment", "t_collection_audit",
+                      "t_channel_details", "t_loan_tag_rel", "t_loan_log", "t_customer_app",
+                      "t_customer_device_info", "t_customer_install_info")
+
+
+def guest_export_rules(schedule: Schedule = DEFAULT, salt: str | None = None, client_id: int = 0
+                       ) -> dict[str, ExportRule]:
+    """The complete guest policy of the lending warehouse: 24 tables.
+
+    ``thirdparty`` is the call-task table of one client with masked
+    responses; ``t_personal_info`` trades the id number for birth year and
+    age; ``t_thirdparty_data`` keeps exportable categories only; the others
+    drop the listed columns.  Every copy omits the change time.
+    """
+    plain = lambda name: ExportRule(lambda t: t[name].drop(CHANGE_TIME), (CHANGE_TIME,))
+    dropping = lambda name, *cols: ExportRule(lambda t: drop_columns(*cols)(t[name]), (*cols, CHANGE_TIME))
+    rules = {
+        "thirdparty": ExportRule(lambda t: deidentify_tasks(t["thirdparty"], client_id), ("client_id", CHANGE_TIME)),
+        "t_customer": ExportRule(lambda t: deidentify_customers(t["t_customer"], salt),
+                                 ("imei", "password", CHANGE_TIME)),
+        "t_loan_app": dropping("t_loan_app", "credential_no"),
+        "t_personal_info": ExportRule(lambda t: deidentify_personal_info(t["t_personal_info"], schedule.as_of_year),
+                                      ("credential_no", CHANGE_TIME)),
+        "t_auto_review_loan": dropping("t_auto_review_loan", "name"),
+        "t_lpay_deposit": dropping("t_lpay_deposit", "name", "deposit_method", "deposit_channel", "out_deposit_no",
+                                   "payment_code"),
+        "t_thirdparty_data": ExportRule(lambda t: keep_categories("data_type", EXPORTED_DATA_TYPES)(
+            t["t_thirdparty_data"]), (CHANGE_TIME,)),
+        "t_contact": ExportRule(lambda t: deidentify_contacts(t["t_contact"], t["t_customer"], salt), (CHANGE_TIME,)),
+        "t_login_log": dropping("t_login_log", "mobile"),
+        "t_record_personal_info": dropping("t_record_personal_info", "credential_no"),
+    }
+    rules.update({name: plain(name) for name in PLAIN_GUEST_TABLES})
+    return rules
+
+
 REPORT_SCHEMA = StructType([StructField("table_name", StringType()), StructField("rows_written", LongType()),
                             StructField("columns_written", IntegerType())])
 
 
 def deidentify_tables(spark: SparkSession, tables: Tables | dict, rules: dict[str, ExportRule], root: str,
-                      fmt: str = storage.DEFAULT_FORMAT) -> DataFrame:
+                      fmt: str = storage.DEFAULT_FORMAT, only: tuple[str, ...] | None = None) -> DataFrame:
     """Write one guest copy per rule to ``<root>/<table>`` and report what was written.
 
     Each copy replaces the previous one.  After writing, the copy's schema is
     checked: a denied column in it fails the run with an error instead of a
-    silent partial export.  Any failure propagates.
+    silent partial export.  Any failure propagates.  ``only`` limits the run
+    to the named tables (for a warehouse that holds part of the policy's
+    tables); a named table without a rule is an error.
     """
+    if only is not None:
+        unknown = sorted(set(only) - set(rules))
+        if unknown:
+            raise ValueError(f"no export rule for {unknown}")
+        rules = {n: r for n, r in rules.items() if n in only}
     report = []
     for name, rule in rules.items():
         path = f"{root.rstrip('/')}/{name}"

@@ -67,3 +67,73 @@ def test_export_fails_on_denied_column(spark, tmp_path):
     rules = {"t": privacy.ExportRule(lambda t: t["t"], ("secret",))}
     with pytest.raises(RuntimeError):
         privacy.deidentify_tables(spark, {"t": df}, rules, str(tmp_path))
+
+
+TIMES = {"etldate", "create_time", "update_time", "last_login_time"}
+INTEGERS = {"id", "customer_id", "loan_id", "loan_app_id", "inviter_id", "year", "data_type", "client_id",
+            "retry_times", "children_number"}
+
+
+def _type_of(column: str) -> str:
+    if column in TIMES:
+        return "timestamp"
+    if column in INTEGERS:
+        return "bigint"
+    return "double" if column == "amount" else "string"
+
+
+def test_full_guest_policy_on_small_tables(spark, tmp_path):
+    """Each of the 24 rules over a tiny made-up table; denied columns never reach a copy."""
+    from datetime import datetime
+
+    base = {"id": 1, "etldate": datetime(2024, 1, 1)}
+    extra = {
+        # Made-up task, personal and deposit rows for the test.
+        "thirdparty": [dict(thirdparty_id="tp", update_time=None, retry_times=0, create_time=None,
+                            response="call 081234567890", channel="c", id=1, customer_id=2, loan_id=3, status="s",
+                            client_id=0, etldate=None),
+                       dict(thirdparty_id="tp2", update_time=None, retry_times=0, create_time=None,
+                            response="x", channel="c", id=2, customer_id=2, loan_id=3, status="s", client_id=1,
+                            etldate=None)],
+        "t_customer": [dict(base, create_time=None, last_login_time=None, inviter_id=None, mobile="0812",
+                            imei="i", password="p", year=2024, month="01", day="01")],
+        "t_personal_info": [dict(base, **{c: None for c in privacy.PERSONAL_INFO_COLUMNS if c != "id"},
+                                 credential_no="0000000101900001")],
+        "t_lpay_deposit": [dict(base, name="n", deposit_method="m", deposit_channel="c", out_deposit_no="o",
+                                payment_code="p", amount=1.0)],
+        "t_thirdparty_data": [dict(base, data_type=d) for d in (5, 8, 10, 11, None)],
+        "t_contact": [dict(base, **{c: None for c in privacy.CONTACT_COLUMNS if c != "id"})],
+        "t_login_log": [dict(base, mobile="0812")],
+        "t_auto_review_loan": [dict(base, name="n")],
+        "t_loan_app": [dict(base, credential_no="c")],
+        "t_record_personal_info": [dict(base, credential_no="c")],
+    }
+    rules = privacy.guest_export_rules()
+    assert len(rules) == 24
+    tables = {}
+    for name in rules:
+        rows = extra.get(name, [dict(base, note="x")])
+        cols = list(rows[0])
+        schema = ", ".join(f"{c} {_type_of(c)}" for c in cols)
+        tables[name] = spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], schema)
+    report = {r.table_name: r for r in privacy.deidentify_tables(spark, tables, rules, str(tmp_path)).collect()}
+    assert len(report) == 24
+    assert report["thirdparty"].rows_written == 1 and report["t_thirdparty_data"].rows_written == 3
+    task = spark.read.orc(str(tmp_path / "thirdparty")).collect()[0]
+    assert task.response == "call 08xxxx567890" and "client_id" not in task.asDict()
+    for name, rule in rules.items():
+        assert not set(rule.denied) & set(spark.read.orc(str(tmp_path / name)).columns), name
+
+
+def test_mart_is_stored_in_descending_customer_order(spark, tables_dir, tmp_path):
+    import glob
+
+    import pyarrow.orc as orc
+
+    from lakeledger.plans import mart
+
+    mart.run_customer_detail(spark, tables_dir, target=str(tmp_path / "mart"))
+    ids = []
+    for f in sorted(glob.glob(str(tmp_path / "mart" / "part-*"))):
+        ids += orc.read_table(f, columns=["customer_id"]).column(0).to_pylist()
+    assert ids and ids == sorted(ids, reverse=True)
