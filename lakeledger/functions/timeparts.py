@@ -30,6 +30,20 @@ def offset_date(ts: Column | str, offset_hours: int = 0) -> Column:
     return F.date_from_unix_date(F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+# Text ending in a zone (Z, +07:00, +0700 or a zone name) carries its own offset.
+_ZONED_TEXT = r"(Z|[+-][0-9]{2}:?[0-9]{2}|[A-Za-z]{2,}[A-Za-z/_]*)$"
+
+
+def text_to_instant(c: Column | str) -> Column:
+    """Parse a timestamp stored as text; text without a zone is read as UTC.
+
+    Unparseable text becomes NULL instead of failing the job.
+    """
+    t = _col(c)
+    return (F.when(t.rlike(_ZONED_TEXT), t.try_cast("timestamp"))
+             .otherwise(F.concat(t, F.lit("Z")).try_cast("timestamp")))
+
+
 def floor_to_hour(ts: Column | str) -> Column:
     """Truncate an instant to the start of its UTC hour."""
     micros = F.unix_micros(_col(ts))

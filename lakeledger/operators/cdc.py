@@ -19,9 +19,9 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from lakeledger.functions.timeparts import millis_window_predicate, with_date_partitions
+from lakeledger.functions.timeparts import millis_window_predicate, text_to_instant, with_date_partitions
 
 ENVELOPE = ("etldate", "etlindex", "kind")
 PARTITIONS = ("year", "month", "day")
@@ -62,13 +62,21 @@ def matched_payload(snapshot: DataFrame, log: DataFrame, key: str = "id") -> lis
     return payload_columns(snapshot.columns)
 
 
+def normalize_change_time(df: DataFrame, ts: str = "etldate") -> DataFrame:
+    """Accept a change time stored as text by parsing it to an instant (no-op for timestamps)."""
+    if isinstance(df.schema[ts].dataType, StringType):
+        return df.withColumn(ts, text_to_instant(ts))
+    return df
+
+
 def change_window(log: DataFrame, lower: datetime | None, upper: datetime | None,
                   ts: str = "etldate") -> DataFrame:
     """Changes whose time, cut to whole milliseconds, lies strictly between the bounds.
 
-    The test runs on the bare column so it is pushed into the scan.
+    The test runs on the bare column so it is pushed into the scan (when the
+    time is stored as a timestamp; text times are parsed first).
     """
-    return log.where(millis_window_predicate(ts, lower, upper))
+    return normalize_change_time(log, ts).where(millis_window_predicate(ts, lower, upper))
 
 
 def snapshot_as_changes(snapshot: DataFrame, columns: list[str]) -> DataFrame:
@@ -104,6 +112,7 @@ def winner_order(df: DataFrame, origin: str | None = None) -> list[Column]:
 
 def latest_per_key(df: DataFrame, key: str = "id", origin: str | None = None) -> DataFrame:
     """The newest row of each key (all NULL keys form one key)."""
+    df = normalize_change_time(df)
     w = Window.partitionBy(key).orderBy(*winner_order(df, origin))
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
@@ -133,7 +142,7 @@ def apply_changes(snapshot: DataFrame, log: DataFrame, lower: datetime | None, u
     order follows the snapshot.
     """
     payload = matched_payload(snapshot, log, key)
-    candidates = merge_candidates(snapshot, change_window(log, lower, upper), payload)
+    candidates = merge_candidates(normalize_change_time(snapshot), change_window(log, lower, upper), payload)
     winners = alive(latest_per_key(candidates, key, ORIGIN))
     return with_date_partitions(winners.select("etldate", *payload, *[F.lit(None).alias(p) for p in PARTITIONS]))
 

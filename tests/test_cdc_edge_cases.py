@@ -103,3 +103,14 @@ def test_schema_mismatch_is_rejected(spark):
     log = spark.createDataFrame(CHANGES, LOG_SCHEMA)
     with pytest.raises(cdc.SchemaMismatch):
         cdc.apply_changes(snap, log, None, None)
+
+
+def test_change_time_stored_as_text(spark):
+    snap = spark.createDataFrame(SNAPSHOT, SNAP_SCHEMA)
+    log = spark.createDataFrame(CHANGES, LOG_SCHEMA)
+    text_log = log.withColumn("etldate", F.date_format(F.col("etldate"), "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
+    lower, upper = daily_run_window(RUN)
+    expected = sorted(cdc.apply_changes(snap, log, lower, upper).collect(), key=repr)
+    assert sorted(cdc.apply_changes(snap, text_log, lower, upper).collect(), key=repr) == expected
+    junk = log.withColumn("etldate", F.lit("not a time"))
+    assert cdc.change_window(junk, lower, upper).count() == 0
