@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lakeledger.functions.money import MONEY, is_active, net_paid, outstanding, outstanding_principal
 from lakeledger.functions.phone import normalize_phone
 from lakeledger.operators.joins import left_join_nonnull
+from lakeledger.operators.ordered import prefix_aggregates
 from lakeledger.functions.timeparts import MICROS_PER_HOUR, local_month, offset_date
 from lakeledger.plans.mart import ISSUED_STATUS, ROLLOVER, onboarding_completion
 from lakeledger.plans.settings import DEFAULT, Schedule
@@ -99,12 +100,19 @@ def time_to_issue(loans: DataFrame, status_log: DataFrame) -> DataFrame:
 
 
 def status_transitions(status_log: DataFrame) -> DataFrame:
-    """Counts of consecutive status pairs within each loan's log."""
-    w = Window.partitionBy("loan_app_id").orderBy(F.col("create_time").asc_nulls_last(), F.col("id").asc_nulls_last())
-    steps = (status_log.where(F.col("loan_app_id").isNotNull())
-             .select(F.lag("new_status").over(w).alias("from_status"), F.col("new_status").alias("to_status"),
-                     F.row_number().over(w).alias("_n")))
-    return (steps.where(F.col("_n") > 1).groupBy("from_status", "to_status")
+    """Counts of consecutive status pairs within each loan's log.
+
+    Each row's predecessor comes from prefix aggregates over the log
+    range-partitioned by (loan, time, id), so a loan with a huge history is
+    spread over several tasks instead of one window partition.
+    """
+    rows = (status_log.where(F.col("loan_app_id").isNotNull())
+            .select("loan_app_id", "create_time", "id", "new_status", F.lit(1).cast("bigint").alias("_one")))
+    steps = prefix_aggregates(rows, "loan_app_id",
+                              [F.col("create_time").asc_nulls_last(), F.col("id").asc_nulls_last()],
+                              {"from_status": ("last", "new_status"), "_earlier": ("sum", "_one")})
+    return (steps.where(F.col("_earlier").isNotNull())
+            .groupBy("from_status", F.col("new_status").alias("to_status"))
             .agg(F.count(F.lit(1)).alias("transitions")))
 
 
@@ -327,23 +335,23 @@ def repeat_borrower_retention(loans: DataFrame, status_log: DataFrame, schedule:
     A loan's pay-off time is its earliest 'PAID_OFF' status row.  Pay-offs
     and applications of a customer are laid on one time line; a running
     minimum over the strictly later events gives the next application after
-    each pay-off.  The window streams each customer's events in order, so a
-    customer with very many loans costs a sort, not memory.
+    each pay-off.  The time line is range-partitioned, so a customer with a
+    very large share of all loans is spread over several tasks.
     """
     paid = (status_log.where((F.col("new_status") == PAID_OFF) & F.col("create_time").isNotNull())
             .groupBy("loan_app_id").agg(F.min("create_time").alias("t")))
     owners = loans.select(F.col("id").alias("loan_app_id"), "customer_id").where(F.col("customer_id").isNotNull())
-    payoffs = paid.join(owners, "loan_app_id").select("customer_id", "t", F.lit(0).alias("is_app"))
+    payoffs = paid.join(owners, "loan_app_id").select("customer_id", "t", F.lit(0).alias("is_app"), "loan_app_id")
     apps = (loans.where(F.col("customer_id").isNotNull() & F.col("create_time").isNotNull())
-            .select("customer_id", F.col("create_time").alias("t"), F.lit(1).alias("is_app")))
-    # Newest first, a frame from the start up to one microsecond before the
-    # current time holds exactly the strictly later events; it grows row by
-    # row, so the running minimum is computed incrementally.
-    w = (Window.partitionBy("customer_id").orderBy(F.unix_micros("t").desc())
-         .rangeBetween(Window.unboundedPreceding, -1))
-    events = payoffs.unionByName(apps).withColumn(
-        "next_app", F.min(F.when(F.col("is_app") == 1, F.col("t"))).over(w))
-    gap_days = (F.unix_micros("next_app") - F.unix_micros("t")) / F.lit(86_400_000_000.0)
+            .select("customer_id", F.col("create_time").alias("t"), F.lit(1).alias("is_app"),
+                    F.col("id").alias("loan_app_id")))
+    # Newest first, with a pay-off before an application at the same instant:
+    # the rows ahead of a pay-off are exactly the strictly later events.
+    events = prefix_aggregates(
+        payoffs.unionByName(apps).withColumn("_app_us", F.when(F.col("is_app") == 1, F.unix_micros("t"))),
+        "customer_id", [F.col("t").desc(), F.col("is_app").asc(), F.col("loan_app_id").asc()],
+        {"_next_us": ("min", "_app_us")})
+    gap_days = (F.col("_next_us") - F.unix_micros("t")) / F.lit(86_400_000_000.0)
     return (events.where(F.col("is_app") == 0)
             .groupBy(local_month("t", schedule.local_offset_hours).alias("payoff_month"))
             .agg(F.count(F.lit(1)).alias("paid_off_loans"),

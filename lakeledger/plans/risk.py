@@ -16,10 +16,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeledger.functions.identity import age_from_birth_year, id_birth_year
+from lakeledger.operators.ordered import prefix_aggregates
 from lakeledger.plans.reports import ever_current
 from lakeledger.plans.settings import DEFAULT, Schedule
 from lakeledger.sources.tables import Tables
@@ -62,15 +63,20 @@ def customer_profile(t: Tables | dict, as_of_year: int) -> DataFrame:
 
 
 def _history(loans: DataFrame) -> DataFrame:
-    """Per loan: counts of the same customer's earlier loans (by id) and their outcomes."""
-    w = Window.partitionBy("customer_id").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    return loans.select(
-        "id", "customer_id",
-        F.coalesce(F.count(F.lit(1)).over(w), F.lit(0)).cast("double").alias("prior_loans"),
-        F.coalesce(F.sum((F.col("status") == "OVERDUE").cast("int")).over(w), F.lit(0)).cast("double")
-        .alias("prior_overdue"),
-        F.coalesce(F.sum((F.col("status") == "PAID_OFF").cast("int")).over(w), F.lit(0)).cast("double")
-        .alias("prior_paid_off"))
+    """Per loan: counts of the same customer's earlier loans (by id) and their outcomes.
+
+    Computed as prefix sums over the loans range-partitioned by (customer,
+    id), so a customer holding a large share of all loans is split over tasks.
+    """
+    flags = loans.select("id", "customer_id", F.lit(1).cast("bigint").alias("_one"),
+                         F.coalesce((F.col("status") == "OVERDUE").cast("bigint"), F.lit(0)).alias("_overdue"),
+                         F.coalesce((F.col("status") == "PAID_OFF").cast("bigint"), F.lit(0)).alias("_paid"))
+    sums = prefix_aggregates(flags, "customer_id", [F.col("id").asc()],
+                             {"prior_loans": ("sum", "_one"), "prior_overdue": ("sum", "_overdue"),
+                              "prior_paid_off": ("sum", "_paid")})
+    return sums.select("id", "customer_id",
+                       *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c)
+                         for c in ("prior_loans", "prior_overdue", "prior_paid_off")])
 
 
 def training_rows(t: Tables | dict, schedule: Schedule = DEFAULT) -> DataFrame:
