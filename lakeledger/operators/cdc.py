@@ -6,7 +6,8 @@ arrival.  A snapshot row is ``etldate``, the row image and the date partition
 columns of its last change.
 
 The winner per key is picked with ``row_number() == 1`` over a window on the
-key.  Catalyst plans this as a partial ``WindowGroupLimit`` before the shuffle
+key, over only the snapshot rows of keys the window changed when their
+number is small enough to broadcast.  Catalyst plans this as a partial ``WindowGroupLimit`` before the shuffle
 and a final one after it, so a key that holds a large share of all changes is
 cut down to one row per input partition before it is shuffled.  The order is
 total (a content hash breaks the last ties), so a retried task picks the same
@@ -132,19 +133,43 @@ def merge_candidates(snapshot: DataFrame, changes: DataFrame, payload: list[str]
     return snap.unionByName(chg)
 
 
+# Largest number of distinct changed keys that is broadcast to split the
+# snapshot without shuffling it (about 16 bytes per key once hashed).
+BROADCAST_KEYS_LIMIT = 2_000_000
+
+
 def apply_changes(snapshot: DataFrame, log: DataFrame, lower: datetime | None, upper: datetime | None,
-                  key: str = "id") -> DataFrame:
+                  key: str = "id", broadcast_keys_limit: int = BROADCAST_KEYS_LIMIT) -> DataFrame:
     """The next snapshot: per key the winning candidate replaces the whole row.
 
     An update of an unknown key inserts it; a winning delete (or NULL kind)
     removes the key.  The date partition columns are derived from the winner's
     change time, so an updated row moves to the day of its change.  Column
     order follows the snapshot.
+
+    A daily window touches a small share of the keys.  Its distinct keys are
+    counted first; up to ``broadcast_keys_limit`` of them are broadcast, the
+    snapshot rows of other keys pass through without any shuffle, and only
+    the touched rows and the changes are shuffled to pick winners.  Beyond
+    the limit, or with a limit of 0, the whole snapshot joins the changes in
+    a single shuffle.
     """
     payload = matched_payload(snapshot, log, key)
-    candidates = merge_candidates(normalize_change_time(snapshot), change_window(log, lower, upper), payload)
-    winners = alive(latest_per_key(candidates, key, ORIGIN))
-    return with_date_partitions(winners.select("etldate", *payload, *[F.lit(None).alias(p) for p in PARTITIONS]))
+    snapshot = normalize_change_time(snapshot)
+    changes = change_window(log, lower, upper)
+    shape = lambda df: with_date_partitions(
+        df.select("etldate", *payload, *[F.lit(None).alias(p) for p in PARTITIONS]))
+    if broadcast_keys_limit > 0:
+        keys = changes.select(F.col(key).alias("_changed")).distinct()
+        if keys.count() <= broadcast_keys_limit:
+            touched_keys = F.broadcast(keys)
+            same = snapshot[key].eqNullSafe(touched_keys["_changed"])
+            touched = snapshot.join(touched_keys, same, "left_semi")
+            untouched = snapshot.join(touched_keys, same, "left_anti")
+            winners = alive(latest_per_key(merge_candidates(touched, changes, payload), key, ORIGIN))
+            return shape(untouched).unionByName(shape(winners))
+    winners = alive(latest_per_key(merge_candidates(snapshot, changes, payload), key, ORIGIN))
+    return shape(winners)
 
 
 def state_rows(snapshot: DataFrame, payload: list[str]) -> DataFrame:

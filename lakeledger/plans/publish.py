@@ -133,7 +133,7 @@ def merge_changed_partitions(spark: SparkSession, table: str, log: DataFrame, lo
     changes = storage.read_folder(spark, f"{staging}/changes", fmt=fmt)
     keys = changes.select(F.col(key).alias("_k")).distinct()
     changed_old = snapshot.join(keys, snapshot[key].eqNullSafe(keys["_k"]), "left_semi")
-    merged = cdc.apply_changes(changed_old, changes, None, None, key).select(*columns)
+    merged = cdc.apply_changes(changed_old, changes, None, None, key, broadcast_keys_limit=0).select(*columns)
     storage.overwrite(merged, f"{staging}/winners", fmt)
     winners = storage.read_folder(spark, f"{staging}/winners", merged.schema, fmt)
     old_dates = catalog.partition_values(changed_old, PARTITIONS)

@@ -13,12 +13,27 @@ def _plan(df) -> str:
     return out.getvalue()
 
 
+def _shuffles(plan: str) -> int:
+    import re
+
+    return len(re.findall(r"^\(\d+\) Exchange", plan, flags=re.M))
+
+
 def test_merge_window_is_pushed_and_shuffles_once(spark, tables_dir):
-    plan = _plan(merge.run_apply_changes(spark, tables_dir))
-    assert "GreaterThanOrEqual(etldate,2020-06-29 15:00:00.001)" in plan
-    assert "LessThan(etldate,2020-06-30 23:59:59.999)" in plan
-    assert plan.count("Exchange (") == 1
-    assert "WindowGroupLimit" in plan
+    from lakeledger.operators import cdc
+    from lakeledger.sources.tables import Tables
+
+    t = Tables(spark, tables_dir)
+    for limit in (0, cdc.BROADCAST_KEYS_LIMIT):
+        plan = _plan(cdc.apply_changes(t["t_loan_app"], t["t_loan_app_changes"], *merge.daily_run_window(
+            merge.DEFAULT.run_ts), broadcast_keys_limit=limit))
+        assert "GreaterThanOrEqual(etldate,2020-06-29 15:00:00.001)" in plan
+        assert "LessThan(etldate,2020-06-30 23:59:59.999)" in plan
+        assert "WindowGroupLimit" in plan
+        if limit == 0:
+            assert _shuffles(plan) == 1
+        else:
+            assert "BroadcastExchange" in plan and "LeftAnti" in plan
 
 
 def test_loan_cutoff_is_pushed(spark, tables_dir):
