@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from lakeledger.functions.timeparts import millis_window_predicate, text_to_instant, with_date_partitions
+from lakeledger.operators.joins import BROADCAST_KEYS_LIMIT
 
 ENVELOPE = ("etldate", "etlindex", "kind")
 PARTITIONS = ("year", "month", "day")
@@ -133,9 +134,6 @@ def merge_candidates(snapshot: DataFrame, changes: DataFrame, payload: list[str]
     return snap.unionByName(chg)
 
 
-# Largest number of distinct changed keys that is broadcast to split the
-# snapshot without shuffling it (about 16 bytes per key once hashed).
-BROADCAST_KEYS_LIMIT = 2_000_000
 
 
 def apply_changes(snapshot: DataFrame, log: DataFrame, lower: datetime | None, upper: datetime | None,

@@ -22,3 +22,18 @@ def left_join_nonnull(left: DataFrame, right: DataFrame, left_key: str, right_ke
     return joined.unionByName(missing)
 
 
+
+
+# Largest key set that is broadcast instead of shuffled (about 16 bytes per key once hashed).
+BROADCAST_KEYS_LIMIT = 2_000_000
+
+
+def broadcast_if_small(keys: DataFrame, limit: int = BROADCAST_KEYS_LIMIT) -> DataFrame:
+    """Mark a key set for broadcast when its counted size is within ``limit``.
+
+    Filtering a large table by a small computed key set through a broadcast
+    keeps the large table from being shuffled.  The key set is counted first,
+    so what is broadcast has a checked size; a larger key set is joined
+    through a shuffle as usual.
+    """
+    return F.broadcast(keys) if keys.count() <= limit else keys

@@ -4,7 +4,8 @@ The refreshable mart is stored partitioned by a customer bucket
 (``customer_id`` mod ``buckets``).  After a merge, the customers touched are
 those owning a loan that was inserted, deleted or changed (old and new owner
 both count).  Their rows are recomputed from inputs restricted to them (a
-semi-join on the customer, then on their loans), merged with the untouched
+semi-join on the customer, then on their loans; the touched set is
+broadcast when its counted size allows), merged with the untouched
 rows of the same buckets, staged, and the touched buckets are replaced; every
 other bucket keeps its files.  A failure before the replace leaves the
 previous mart whole.
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeledger.operators import cdc
+from lakeledger.operators.joins import broadcast_if_small
 from lakeledger.plans.mart import customer_detail
 from lakeledger.plans.merge import snapshot_diff
 from lakeledger.plans.settings import DEFAULT, Schedule
@@ -68,7 +70,7 @@ def refresh_mart(spark: SparkSession, t: Tables | dict, old_loans: DataFrame, ne
     """Recompute the touched customers' rows and replace only their buckets; return the whole mart."""
     touched = touched_customers(old_loans, new_loans)
     storage.overwrite(touched, f"{staging}/touched")
-    touched = storage.read_folder(spark, f"{staging}/touched", touched.schema)
+    touched = broadcast_if_small(storage.read_folder(spark, f"{staging}/touched", touched.schema))
     fresh = with_bucket(customer_detail(restricted_tables(t, new_loans, touched), schedule), buckets)
     current = storage.read_folder(spark, path, fresh.schema)
     hit = with_bucket(touched, buckets).select(BUCKET).distinct()

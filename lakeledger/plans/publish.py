@@ -23,6 +23,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from lakeledger.functions.timeparts import as_utc, daily_run_window, with_date_partitions
 from lakeledger.operators import cdc
+from lakeledger.operators.joins import broadcast_if_small
 from lakeledger.plans.merge import merge_sql
 from lakeledger.sources import catalog, storage
 from lakeledger.sources.tables import Tables, run_folder
@@ -131,7 +132,7 @@ def merge_changed_partitions(spark: SparkSession, table: str, log: DataFrame, lo
     storage.overwrite(cdc.change_window(log, lower, upper).select("etldate", "etlindex", "kind", *payload),
                       f"{staging}/changes", fmt)
     changes = storage.read_folder(spark, f"{staging}/changes", fmt=fmt)
-    keys = changes.select(F.col(key).alias("_k")).distinct()
+    keys = broadcast_if_small(changes.select(F.col(key).alias("_k")).distinct())
     changed_old = snapshot.join(keys, snapshot[key].eqNullSafe(keys["_k"]), "left_semi")
     merged = cdc.apply_changes(changed_old, changes, None, None, key, broadcast_keys_limit=0).select(*columns)
     storage.overwrite(merged, f"{staging}/winners", fmt)
