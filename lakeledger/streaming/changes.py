@@ -26,9 +26,13 @@ from pyspark.sql.types import StructType
 
 from lakeledger.functions.timeparts import with_date_partitions
 from lakeledger.operators import cdc
+from lakeledger.operators.joins import broadcast_if_small
 from lakeledger.sources import storage
 
 RANGE = "_range"
+# Up to this many touched key ranges are listed in the state filter, which
+# prunes the state's partitions at planning time; more are matched by a join.
+LISTED_RANGES_LIMIT = 10_000
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1,
@@ -85,15 +89,21 @@ class StreamingMerge:
         staging = f"{self.root}/staging/batch-{batch_id}"
         storage.overwrite(winners, f"{staging}/winners", self.fmt)
         winners = storage.read_folder(self.spark, f"{staging}/winners", winners.schema, self.fmt)
-        touched = [r[0] for r in winners.select(RANGE).distinct().collect()]
-        if not touched:
+        ranges = winners.select(RANGE).distinct()
+        count = ranges.count()
+        if count == 0:
             storage.remove_own_folder(self.spark, staging)
             return
         state = storage.read_folder(self.spark, self.state_path, winners.schema, self.fmt)
-        in_touched = F.col(RANGE).isin(*[t for t in touched if t is not None])
-        if None in touched:
-            in_touched = in_touched | F.col(RANGE).isNull()
-        current = state.where(in_touched)
+        if count <= LISTED_RANGES_LIMIT:
+            touched = [r[0] for r in ranges.collect()]
+            in_touched = F.col(RANGE).isin(*[t for t in touched if t is not None])
+            if None in touched:
+                in_touched = in_touched | F.col(RANGE).isNull()
+            current = state.where(in_touched)
+        else:
+            hit = broadcast_if_small(ranges.withColumnRenamed(RANGE, "_hit"))
+            current = state.join(hit, state[RANGE].eqNullSafe(hit["_hit"]), "left_semi")
         merged = cdc.latest_per_key(current.unionByName(winners), self.key, cdc.ORIGIN)
         storage.overwrite(merged, f"{staging}/merged", self.fmt)
         merged = storage.read_folder(self.spark, f"{staging}/merged", winners.schema, self.fmt)

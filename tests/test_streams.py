@@ -42,3 +42,14 @@ def test_many_batches_any_order_and_restart(spark, tables_dir, duck, tmp_path):
     out = apply_changes_stream(spark, t["t_loan_app"], str(files), log.schema, f"{root}/merge",
                                files_per_batch=2, file_filter="*.parquet")
     assert_same(out, duck, merge_sql("etldate IS NOT NULL"))
+
+
+def test_many_touched_ranges_use_a_join(spark, tables_dir, duck, monkeypatch):
+    from lakeledger.streaming import changes
+
+    monkeypatch.setattr(changes, "LISTED_RANGES_LIMIT", 0)
+    t = Tables(spark, tables_dir)
+    out = apply_changes_stream(spark, t["t_loan_app"], tables_dir, t["t_loan_app_changes"].schema,
+                               run_folder(spark, "stream-join"), range_width=1000,
+                               file_filter="t_loan_app_changes.parquet")
+    assert_same(out, duck, merge_sql("etldate IS NOT NULL"))
