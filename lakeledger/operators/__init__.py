@@ -1,0 +1,2 @@
+"""Reusable DataFrame operators: change windows and merges, join helpers, ordered prefix
+aggregates and pointer-jumping chain roots."""

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -103,7 +103,7 @@ def merge_database(spark: SparkSession, databases: dict[str, str], run_ts: datet
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
-def _in_partitions(values: set[tuple]) -> "F.Column":
+def _in_partitions(values: set[tuple]) -> Column:
     """A predicate on the partition columns only, so the catalog prunes the listing."""
     if not values:
         return F.lit(False)

@@ -1,0 +1 @@
+"""Structured Streaming jobs: the keyed snapshot merge and streaming monitors."""
