@@ -178,26 +178,38 @@ def run_daily_merges(spark: SparkSession, initial: DataFrame, log: DataFrame, ru
                      fmt: str = storage.DEFAULT_FORMAT) -> DataFrame:
     """Apply daily merges in order, publishing after each and recording progress.
 
-    ``state`` holds the time of the last completed run.  A restart skips every
-    run up to it and continues from the saved snapshot, so rerunning a
-    completed day changes nothing and a stop loses nothing.  Each run's
-    window follows the daily rule for its start time.
+    Each run writes its snapshot as a new version folder under ``target``
+    (partitioned by date) and then publishes it by rewriting the small
+    progress record in ``state``, which names the last completed run and its
+    version.  A run never overwrites what it reads, so no staging copy is
+    needed, and readers following the record never see a half-written
+    snapshot.  A restart skips every run up to the recorded one and continues
+    from its version; rerunning a completed day changes nothing.  Versions
+    superseded within the same call are removed.
     """
     progress_file = f"{state.rstrip('/')}/last_completed_run.json"
     saved = storage.read_text_file(spark, progress_file)
-    done = datetime.fromisoformat(json.loads(saved)["run_ts"]) if saved else None
-    schema = cdc.apply_changes(initial, log, None, None).schema
+    record = json.loads(saved) if saved else None
+    done = datetime.fromisoformat(record["run_ts"]) if record else None
+    schema = cdc.apply_changes(initial, log, None, None, broadcast_keys_limit=0).schema
+    current_path = record["snapshot"] if record else None
+    made_here: list[str] = []
     for run_ts in sorted(as_utc(r) for r in run_times):
         if done is not None and run_ts <= done:
             continue
-        current = initial if done is None else storage.read_folder(spark, target, schema, fmt)
+        current = initial if current_path is None else storage.read_folder(spark, current_path, schema, fmt)
         lower, upper = daily_run_window(run_ts, lookback_hours)
         merged = cdc.apply_changes(current, log, lower, upper).select(*schema.names)
-        staging = f"{state.rstrip('/')}/staging-{run_ts.strftime('%Y%m%dT%H%M%S')}"
-        publish_snapshot(spark, merged, target, staging, None, fmt)
-        storage.write_text_file(spark, progress_file, json.dumps({"run_ts": run_ts.isoformat()}))
-        done = run_ts
-    return storage.read_folder(spark, target, schema, fmt)
+        version = f"{target.rstrip('/')}/v-{run_ts.strftime('%Y%m%dT%H%M%S')}"
+        storage.overwrite_partitioned(merged, version, PARTITIONS, fmt)
+        storage.write_text_file(spark, progress_file, json.dumps({"run_ts": run_ts.isoformat(), "snapshot": version}))
+        for old in made_here:
+            storage.remove_own_folder(spark, old)
+        made_here = [version]
+        done, current_path = run_ts, version
+    if current_path is None:
+        return initial.select(*schema.names)
+    return storage.read_folder(spark, current_path, schema, fmt)
 
 
 # Daily runs at 16:30 UTC from 2020-06-26 to 2020-06-30.
