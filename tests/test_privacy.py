@@ -25,6 +25,7 @@ def test_matches_sql(spark, tables_dir, duck, job, sql):
 
 
 def test_mask_examples(spark):
+    # Made-up phone numbers and amounts for the test.
     texts = ["081234567890", "6281234567", "081288881234", "a 621234 b 1800000", "8123", None, "x８1234567"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(mask_phone_digits("t")).collect()]
@@ -33,6 +34,7 @@ def test_mask_examples(spark):
 
 
 def test_normalize_examples(spark):
+    # Made-up phone numbers for the test.
     phones = ["+62 812-345", "812345", "0812 345", "+62 0812", "(021) 555", "n/a", None, "０812345"]
     df = spark.createDataFrame([(p,) for p in phones], "p string")
     got = [r[0] for r in df.select(normalize_phone("p")).collect()]
@@ -42,6 +44,7 @@ def test_normalize_examples(spark):
 
 
 def test_birth_year_and_age(spark):
+    # Made-up national id numbers for the test.
     ids = ["0000000101900001", "0000000101050001", "0000000101380001", "0000000101370001",
            "0000000101XX0001", "12345678901", None, " 000000101900001", "0000000101 90001"]
     df = spark.createDataFrame([(i,) for i in ids], "c string")
