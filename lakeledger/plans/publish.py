@@ -179,20 +179,23 @@ def run_daily_merges(spark: SparkSession, initial: DataFrame, log: DataFrame, ru
     """Apply daily merges in order, publishing after each and recording progress.
 
     Each run writes its snapshot as a new version folder under ``target``
-    (partitioned by date) and then publishes it by rewriting the small
-    progress record in ``state``, which names the last completed run and its
-    version.  A run never overwrites what it reads, so no staging copy is
-    needed, and readers following the record never see a half-written
-    snapshot.  A restart skips every run up to the recorded one and continues
-    from its version; rerunning a completed day changes nothing.  Versions
-    superseded within the same call are removed.
+    (partitioned by date), then publishes it with a new progress record in
+    ``state`` naming the run and its version.  Records are written whole
+    under a temporary name and renamed into place, so a reader or a restart
+    sees the previous record or the new one, never a partial one.  A run
+    never overwrites what it reads, so no staging copy is needed.  A restart
+    skips every run up to the newest record and continues from its version;
+    rerunning a completed day changes nothing.
+
+    The version a reader may still be scanning (the previous one) is kept;
+    versions two or more behind that this call made are removed.  Versions
+    left by earlier calls are retained for readers and rollback.
     """
-    progress_file = f"{state.rstrip('/')}/last_completed_run.json"
-    saved = storage.read_text_file(spark, progress_file)
+    saved = storage.latest_record(spark, state, RUN_RECORD_PREFIX)
     record = json.loads(saved) if saved else None
     done = datetime.fromisoformat(record["run_ts"]) if record else None
+    current_path = record.get("snapshot", target) if record else None
     schema = cdc.apply_changes(initial, log, None, None, broadcast_keys_limit=0).schema
-    current_path = record["snapshot"] if record else None
     made_here: list[str] = []
     for run_ts in sorted(as_utc(r) for r in run_times):
         if done is not None and run_ts <= done:
@@ -200,18 +203,23 @@ def run_daily_merges(spark: SparkSession, initial: DataFrame, log: DataFrame, ru
         current = initial if current_path is None else storage.read_folder(spark, current_path, schema, fmt)
         lower, upper = daily_run_window(run_ts, lookback_hours)
         merged = cdc.apply_changes(current, log, lower, upper).select(*schema.names)
-        version = f"{target.rstrip('/')}/v-{run_ts.strftime('%Y%m%dT%H%M%S')}"
+        stamp = run_ts.strftime("%Y%m%dT%H%M%S")
+        version = f"{target.rstrip('/')}/v-{stamp}"
         storage.overwrite_partitioned(merged, version, PARTITIONS, fmt)
-        storage.write_text_file(spark, progress_file, json.dumps({"run_ts": run_ts.isoformat(), "snapshot": version}))
-        for old in made_here:
-            storage.remove_own_folder(spark, old)
-        made_here = [version]
+        storage.write_text_file(spark, f"{state.rstrip('/')}/{RUN_RECORD_PREFIX}{stamp}.json",
+                                json.dumps({"run_ts": run_ts.isoformat(), "snapshot": version}))
+        made_here.append(version)
+        while len(made_here) > 2:
+            storage.remove_own_folder(spark, made_here.pop(0))
         done, current_path = run_ts, version
     if current_path is None:
         return initial.select(*schema.names)
     return storage.read_folder(spark, current_path, schema, fmt)
 
 
+RUN_RECORD_PREFIX = "run-"
+
+
 # Daily runs at 16:30 UTC from 2020-06-26 to 2020-06-30.
 SERIES_FIRST_RUN = datetime.fromisoformat("2020-06-26T16:30:00+00:00")
 SERIES_RUNS = 5

@@ -7,6 +7,8 @@ a large share of the rows over several tasks.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -32,13 +34,26 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker or progress file in one call (overwriting)."""
+    """Publish a small record file atomically: written under a hidden temporary
+    name, then renamed to ``path``, so a reader sees either no file or the
+    whole file.  ``path`` must not exist yet (records are never rewritten)."""
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    jvm = spark.sparkContext._jvm
+    tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), f"_{p.getName()}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if fs.exists(p) or not fs.rename(tmp, p):
+        fs.delete(tmp, False)
+        raise FileExistsError(f"record {path} already exists")
+
+
+def latest_record(spark: SparkSession, folder: str, prefix: str) -> str | None:
+    """Text of the newest published record named ``<prefix>...`` in ``folder`` (by name), if any."""
+    names = sorted(n for n in list_files(spark, folder) if n.startswith(prefix) and not n.startswith("_"))
+    return read_text_file(spark, f"{folder.rstrip('/')}/{names[-1]}") if names else None
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:

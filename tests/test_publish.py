@@ -122,3 +122,13 @@ def test_database_merge_paths_match_sql(spark, tables_dir, duck, share):
     publish.merge_changed_partitions(spark, table, t["t_loan_app_changes"], lower, upper, f"{root}/staging1",
                                      full_rewrite_share=share)
     assert_same(spark.table(table), duck, APPLY_CHANGES_SQL)
+
+
+def test_records_are_written_once_and_whole(spark, tmp_path):
+    folder = str(tmp_path / "state")
+    storage.write_text_file(spark, f"{folder}/run-20240101.json", '{"a": 1}')
+    storage.write_text_file(spark, f"{folder}/run-20240102.json", '{"a": 2}')
+    with pytest.raises(FileExistsError):
+        storage.write_text_file(spark, f"{folder}/run-20240102.json", '{"a": 3}')
+    assert storage.latest_record(spark, folder, "run-") == '{"a": 2}'
+    assert not [n for n in storage.list_files(spark, folder) if n.startswith("_")]
