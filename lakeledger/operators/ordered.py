@@ -66,10 +66,10 @@ def _exclusive(agg: str, values: pd.Series, group: pd.Series, integral: bool) ->
     nor turns the next row's result NULL.
     """
     by = lambda s: s.groupby(group, sort=False, dropna=False)
-    if agg == "last":
-        return by(values).shift(1)
     if integral:
         values = values.astype("Int64")
+    if agg == "last":
+        return by(values).shift(1)
     seen = by(by(values.notna().astype("int64")).cumsum()).shift(1)
     if agg == "sum":
         acc = by(by(values.fillna(0)).cumsum()).shift(1)

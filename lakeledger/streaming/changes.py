@@ -3,14 +3,16 @@
 The merge state is a table in the shared folder holding, per key, the
 winning row under the merge order, deletes included (tombstones) together
 with their sequence, so a late change older than a delete cannot revive the
-key.  The state is partitioned by key range (``id`` div ``range_width``):
-change logs mostly touch recent keys, so a batch rewrites only the ranges it
-touches.  Each batch
+key.  The state is the published table: the snapshot is its rows whose
+winner is not a delete.  It is partitioned by key range (``id`` div
+``range_width``); change logs mostly touch recent keys, so a batch rewrites
+only the ranges it touches, and a touched range never becomes empty because
+its tombstones stay.  Each batch
 
 1. picks the batch's winner per key (partial window limits before the shuffle),
 2. merges them with the state rows of the touched ranges,
-3. stages the merged ranges, then replaces those ranges of the state and of
-   the published snapshot (dynamic partition overwrite).
+3. stages the merged ranges, then replaces those ranges of the state in one
+   write (dynamic partition overwrite).
 
 Structured Streaming's checkpoint records which input files each batch
 consumed, so a restart neither skips nor re-reads input; a batch replayed
@@ -61,31 +63,26 @@ class StreamingMerge:
         self.payload = cdc.payload_columns(snapshot_schema.names)
         self.snapshot_columns = ["etldate", *self.payload, *cdc.PARTITIONS]
         self.state_path = f"{self.root}/state"
-        self.snapshot_path = f"{self.root}/snapshot"
+        self.state_schema: StructType | None = None
 
     def _as_state(self, candidates: DataFrame) -> DataFrame:
         return candidates.withColumn(RANGE, key_range(self.key, self.width))
 
-    def _published(self, state: DataFrame) -> DataFrame:
-        alive = cdc.alive(state)
-        return with_date_partitions(
-            alive.select("etldate", *self.payload, *[F.lit(None).alias(p) for p in cdc.PARTITIONS], RANGE))
-
     def seed(self, snapshot: DataFrame) -> None:
-        """Start the state from a snapshot, unless a state already exists."""
+        """Start the state from a snapshot, unless a complete state already exists."""
+        state = self._as_state(cdc.state_rows(snapshot, self.payload))
+        self.state_schema = state.schema
         if storage.path_exists(self.spark, f"{self.state_path}/_SUCCESS"):
             return
-        state = self._as_state(cdc.state_rows(snapshot, self.payload))
         storage.overwrite_partitioned(state, self.state_path, (RANGE,), self.fmt)
-        written = storage.read_folder(self.spark, self.state_path, state.schema, self.fmt)
-        storage.overwrite_partitioned(self._published(written), self.snapshot_path, (RANGE,), self.fmt)
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of changes (rows with NULL change time are ignored)."""
         cols = ["etldate", "etlindex", "kind", *self.payload]
         changes = (batch.where(F.col("etldate").isNotNull()).select(*cols)
                    .withColumn(cdc.ORIGIN, F.lit(cdc.CHANGE_ORIGIN)))
-        winners = self._as_state(cdc.latest_per_key(changes, self.key, cdc.ORIGIN))
+        winners = self._as_state(cdc.latest_per_key(changes, self.key, cdc.ORIGIN)).select(
+            *self.state_schema.names)
         staging = f"{self.root}/staging/batch-{batch_id}"
         storage.overwrite(winners, f"{staging}/winners", self.fmt)
         winners = storage.read_folder(self.spark, f"{staging}/winners", winners.schema, self.fmt)
@@ -94,7 +91,7 @@ class StreamingMerge:
         if count == 0:
             storage.remove_own_folder(self.spark, staging)
             return
-        state = storage.read_folder(self.spark, self.state_path, winners.schema, self.fmt)
+        state = storage.read_folder(self.spark, self.state_path, self.state_schema, self.fmt)
         if count <= LISTED_RANGES_LIMIT:
             touched = [r[0] for r in ranges.collect()]
             in_touched = F.col(RANGE).isin(*[t for t in touched if t is not None])
@@ -108,12 +105,13 @@ class StreamingMerge:
         storage.overwrite(merged, f"{staging}/merged", self.fmt)
         merged = storage.read_folder(self.spark, f"{staging}/merged", winners.schema, self.fmt)
         storage.overwrite_present_partitions(merged, self.state_path, (RANGE,), self.fmt)
-        storage.overwrite_present_partitions(self._published(merged), self.snapshot_path, (RANGE,), self.fmt)
         storage.remove_own_folder(self.spark, staging)
 
     def snapshot(self) -> DataFrame:
-        published = storage.read_folder(self.spark, self.snapshot_path, fmt=self.fmt)
-        return published.select(*self.snapshot_columns)
+        """The published snapshot: state rows whose winner is not a delete, with date partitions."""
+        state = storage.read_folder(self.spark, self.state_path, self.state_schema, self.fmt)
+        return with_date_partitions(cdc.alive(state).select(
+            "etldate", *self.payload, *[F.lit(None).alias(p) for p in cdc.PARTITIONS]))
 
 
 def apply_changes_stream(spark: SparkSession, snapshot: DataFrame, log_path: str, log_schema: StructType,

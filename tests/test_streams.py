@@ -53,3 +53,30 @@ def test_many_touched_ranges_use_a_join(spark, tables_dir, duck, monkeypatch):
                                run_folder(spark, "stream-join"), range_width=1000,
                                file_filter="t_loan_app_changes.parquet")
     assert_same(out, duck, merge_sql("etldate IS NOT NULL"))
+
+
+def test_range_emptied_by_deletes_and_empty_snapshot(spark, tmp_path):
+    """A batch deleting every key of a range leaves no stale row; an empty snapshot reads back empty."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from datetime import datetime, timezone
+
+    snap = spark.createDataFrame([(datetime(2024, 1, 1, tzinfo=timezone.utc), 5, "a", 2024, "01", "01")],
+                                 "etldate timestamp, id bigint, v string, year int, month string, day string")
+    log_schema = ("etldate timestamp, etlindex bigint, kind string, id bigint, v string, year int, month string, "
+                  "day string")
+    files = tmp_path / "in"
+    files.mkdir()
+    table = pa.table({"etldate": pa.array([datetime(2024, 1, 2)], pa.timestamp("us", tz="UTC")),
+                      "etlindex": pa.array([1], pa.int64()), "kind": ["delete"], "id": pa.array([5], pa.int64()),
+                      "v": pa.array([None], pa.string()), "year": pa.array([2024], pa.int32()),
+                      "month": ["01"], "day": ["02"]})
+    pq.write_table(table, str(files / "c.parquet"))
+    from pyspark.sql.types import _parse_datatype_string
+    out = apply_changes_stream(spark, snap, str(files), _parse_datatype_string(log_schema),
+                               run_folder(spark, "stream-empty"), file_filter="*.parquet")
+    assert out.count() == 0
+    empty = spark.createDataFrame([], snap.schema)
+    (tmp_path / "none").mkdir()
+    assert apply_changes_stream(spark, empty, str(tmp_path / "none"), _parse_datatype_string(log_schema),
+                                run_folder(spark, "stream-none"), file_filter="*.parquet").count() == 0
