@@ -234,15 +234,15 @@ def run_loan_applicant_age(spark: SparkSession, tables_dir: str, schedule: Sched
 def shared_identifiers(customers: DataFrame, min_customers: int = 2, salt: str | None = None) -> DataFrame:
     """Phones (normalized) and devices held by several customers, reported by hash only.
 
-    One scan produces both identifier kinds; the grouping aggregates
-    map-side, so a value shared by a very large share of customers is
-    combined per task before the shuffle.
+    One scan produces both identifier kinds; the distinct count aggregates
+    map-side on (kind, value, id) first, so a value shared by a very large
+    share of customers is combined per task before the shuffle.
     """
     pairs = customers.select("id", F.inline(F.array(
         F.struct(F.lit("mobile").alias("kind"), normalize_phone("mobile").alias("value")),
         F.struct(F.lit("imei").alias("kind"), F.col("imei").alias("value")))))
     return (pairs.where(F.col("value").isNotNull() & (F.col("value") != ""))
-            .groupBy("kind", "value").agg(F.count("id").alias("customers"), F.min("id").alias("first_id"))
+            .groupBy("kind", "value").agg(F.count_distinct("id").alias("customers"), F.min("id").alias("first_id"))
             .where(F.col("customers") >= min_customers)
             .select("kind", pseudonymize("value", salt).alias("value_hash"), "customers", "first_id"))
 

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from lakeledger.sources.storage import DEFAULT_FORMAT
 
 _PARTITION_BATCH = 200
+# Directory value under which Hive-style layouts store a NULL partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def quote_ident(name: str) -> str:
@@ -60,7 +62,8 @@ def listed_partitions(spark: SparkSession, name: str, by: tuple[str, ...]) -> se
     out = set()
     for row in spark.sql(f"SHOW PARTITIONS {name}").collect():
         parts = dict(kv.split("=", 1) for kv in row[0].split("/"))
-        out.add(tuple(int(parts[c]) if types[c] in ("int", "bigint") else parts[c] for c in by))
+        values = [None if parts[c] == NULL_PARTITION else parts[c] for c in by]
+        out.add(tuple(int(v) if v is not None and types[c] in ("int", "bigint") else v for c, v in zip(by, values)))
     return out
 
 
@@ -73,10 +76,10 @@ def partition_values(df: DataFrame, by: tuple[str, ...]) -> set[tuple]:
 def register_partitions(spark: SparkSession, name: str, present: set[tuple],
                         by: tuple[str, ...] = ("year", "month", "day")) -> tuple[int, int]:
     """Make the catalog list exactly ``present``: add missing partitions
-    (idempotently) and drop those that no longer hold rows.  Returns
-    (added, dropped)."""
-    listed = listed_partitions(spark, name, by)
-    to_add = sorted(present - listed)
+    (idempotently) and drop those that no longer hold rows.  Partitions with
+    a NULL value are left as they are.  Returns (added, dropped)."""
+    listed = {v for v in listed_partitions(spark, name, by) if None not in v}
+    to_add = sorted(v for v in present - listed if None not in v)
     to_drop = sorted(listed - present)
     for i in range(0, len(to_add), _PARTITION_BATCH):
         specs = " ".join(partition_spec(by, v) for v in to_add[i:i + _PARTITION_BATCH])

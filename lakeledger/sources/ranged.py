@@ -103,11 +103,11 @@ class FrameSource:
 
 
 def has_key(source, spark: SparkSession) -> bool:
+    """Whether the source has its key column (for JDBC, from the table's schema only)."""
     if source.key is None:
         return False
-    if isinstance(source, FrameSource):
-        return source.key in source.frame.columns
-    return True
+    frame = source.frame if isinstance(source, FrameSource) else source.read_all(spark)
+    return source.key in frame.columns
 
 
 def ranged_read(spark: SparkSession, source, max_splits: int = 1000,
