@@ -30,18 +30,29 @@ def offset_date(ts: Column | str, offset_hours: int = 0) -> Column:
     return F.date_from_unix_date(F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-# Text ending in a zone (Z, +07:00, +0700 or a zone name) carries its own offset.
-_ZONED_TEXT = r"(Z|[+-][0-9]{2}:?[0-9]{2}|[A-Za-z]{2,}[A-Za-z/_]*)$"
+# A bare date, and a time ending in a zone (Z, +07, +07:00, +0700 or a zone name).
+_DATE_TEXT = r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\s*$"
+_ZONED_TEXT = r"[0-9](Z|[+-][0-9]{2}(:?[0-9]{2})?|\s*[A-Za-z]{2,}[A-Za-z/_+-]*[0-9]*)\s*$"
 
 
 def text_to_instant(c: Column | str) -> Column:
     """Parse a timestamp stored as text; text without a zone is read as UTC.
 
-    Unparseable text becomes NULL instead of failing the job.
+    A bare date is midnight UTC of that date.  Unparseable text becomes NULL
+    instead of failing the job.
     """
     t = _col(c)
-    return (F.when(t.rlike(_ZONED_TEXT), t.try_cast("timestamp"))
-             .otherwise(F.concat(t, F.lit("Z")).try_cast("timestamp")))
+    return (F.when(t.rlike(_DATE_TEXT), F.concat(F.trim(t), F.lit("T00:00:00Z")).try_cast("timestamp"))
+             .when(t.rlike(_ZONED_TEXT), t.try_cast("timestamp"))
+             .otherwise(F.concat(F.trim(t), F.lit("Z")).try_cast("timestamp")))
+
+
+def utc_midnight_micros(year: Column, month: Column, day: Column) -> Column:
+    """Epoch microseconds of UTC midnight of a calendar day given as parts (text or numbers);
+    NULL for an impossible or unreadable day."""
+    start = F.try_make_timestamp(year.try_cast("int"), month.try_cast("int"), day.try_cast("int"),
+                                 F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    return F.unix_micros(start)
 
 
 def floor_to_hour(ts: Column | str) -> Column:

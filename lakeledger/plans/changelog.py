@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeledger.functions.timeparts import MICROS_PER_DAY, MICROS_PER_HOUR, daily_run_window, floor_to_hour
+from lakeledger.functions.timeparts import MICROS_PER_HOUR, daily_run_window, floor_to_hour, utc_midnight_micros
 from lakeledger.operators.cdc import DELETE, INSERT, require_envelope
 from lakeledger.plans.settings import DEFAULT, Schedule
 from lakeledger.sources import storage
@@ -76,8 +76,7 @@ def late_changes(log: DataFrame, run_hour_utc: int = 16, lookback_hours: int = 2
     ``lookback_hours`` from the start of that hour; a row at or before that
     bound can never be applied by a daily run.
     """
-    arrival = F.make_date(F.col("year"), F.col("month").cast("int"), F.col("day").cast("int"))
-    bound = F.unix_date(arrival).cast("bigint") * F.lit(MICROS_PER_DAY) + F.lit(
+    bound = utc_midnight_micros(F.col("year"), F.col("month"), F.col("day")) + F.lit(
         (run_hour_utc - lookback_hours) * MICROS_PER_HOUR)
     late = log.where(F.unix_micros("etldate") <= bound)
     return (late.groupBy("year", "month", "day")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeledger.functions.timeparts import MICROS_PER_DAY, offset_date
+from lakeledger.functions.timeparts import offset_date, utc_midnight_micros
 from lakeledger.sources import storage
 from lakeledger.streaming.changes import file_stream
 
@@ -22,8 +22,7 @@ CURRENT = "CURRENT"
 
 def change_monitor(changes: DataFrame) -> DataFrame:
     """Rows per arrival day and kind, rows that changed before their arrival day, latest change time."""
-    arrival = F.make_date(F.col("year"), F.col("month").cast("int"), F.col("day").cast("int"))
-    late = F.unix_micros("etldate") < F.unix_date(arrival).cast("bigint") * F.lit(MICROS_PER_DAY)
+    late = F.unix_micros("etldate") < utc_midnight_micros(F.col("year"), F.col("month"), F.col("day"))
     return (changes.groupBy("year", "month", "day", "kind")
             .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(late, F.lit(1))).alias("late_rows"),
                  F.max("etldate").alias("max_etldate")))
@@ -46,8 +45,11 @@ def run_streaming_aggregate(spark: SparkSession, source_path: str, schema: Struc
     def publish(batch: DataFrame, batch_id: int) -> None:
         storage.overwrite(batch, out)
 
-    query = (aggregate(stream).writeStream.outputMode("complete").foreachBatch(publish)
+    result = aggregate(stream)
+    query = (result.writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", f"{root.rstrip('/')}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return storage.read_folder(spark, out, fmt=storage.DEFAULT_FORMAT)
+    if not storage.path_exists(spark, out):
+        return spark.createDataFrame([], result.schema)
+    return storage.read_folder(spark, out, result.schema, storage.DEFAULT_FORMAT)

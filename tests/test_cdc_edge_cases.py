@@ -114,3 +114,28 @@ def test_change_time_stored_as_text(spark):
     assert sorted(cdc.apply_changes(snap, text_log, lower, upper).collect(), key=repr) == expected
     junk = log.withColumn("etldate", F.lit("not a time"))
     assert cdc.change_window(junk, lower, upper).count() == 0
+
+
+def test_text_times_in_many_shapes(spark):
+    from lakeledger.functions.timeparts import text_to_instant
+
+    texts = ["2024-01-01", "2024-01-01 10:00:00", "2024-01-01T10:00:00Z", "2024-01-01 10:00:00+07",
+             "2024-01-01 10:00:00+07:00", "2024-01-01 10:00:00.5", "junk", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(F.unix_micros(text_to_instant("t"))).collect()]
+    base = 1704067200 * 10 ** 6
+    hour = 3600 * 10 ** 6
+    assert got == [base, base + 10 * hour, base + 10 * hour, base + 3 * hour, base + 3 * hour,
+                   base + 10 * hour + 500000, None, None]
+
+
+def test_impossible_arrival_days_do_not_fail(spark):
+    from lakeledger.plans.changelog import late_changes
+    from lakeledger.streaming.monitors import change_monitor
+
+    rows = [(at(1), 1, "update", 1, "x", 2024, "02", "30"), (at(1), 1, "update", 1, "x", 2024, "xx", "01"),
+            (at(1), 1, "update", 1, "x", 2024, "01", "20")]
+    log = spark.createDataFrame(rows, LOG_SCHEMA)
+    assert late_changes(log).collect()[0].late_rows == 1
+    got = {(r.month, r.day): r.late_rows for r in change_monitor(log).collect()}
+    assert got == {("02", "30"): 0, ("xx", "01"): 0, ("01", "20"): 1}

@@ -80,3 +80,13 @@ def test_range_emptied_by_deletes_and_empty_snapshot(spark, tmp_path):
     (tmp_path / "none").mkdir()
     assert apply_changes_stream(spark, empty, str(tmp_path / "none"), _parse_datatype_string(log_schema),
                                 run_folder(spark, "stream-none"), file_filter="*.parquet").count() == 0
+
+
+def test_monitor_on_empty_input(spark, tmp_path):
+    from lakeledger.streaming.monitors import change_monitor, run_streaming_aggregate
+
+    (tmp_path / "in").mkdir()
+    t = Tables(spark, data_dir("sf0.01"))
+    out = run_streaming_aggregate(spark, str(tmp_path / "in"), t["t_loan_app_changes"].schema, change_monitor,
+                                  run_folder(spark, "empty-monitor"), file_filter="*.parquet")
+    assert out.count() == 0 and "late_rows" in out.columns
