@@ -134,15 +134,20 @@ def merge_changed_partitions(spark: SparkSession, table: str, log: DataFrame, lo
     changes = storage.read_folder(spark, f"{staging}/changes", fmt=fmt)
     keys = broadcast_if_small(changes.select(F.col(key).alias("_k")).distinct())
     changed_old = snapshot.join(keys, snapshot[key].eqNullSafe(keys["_k"]), "left_semi")
+    untouched = snapshot.join(keys, snapshot[key].eqNullSafe(keys["_k"]), "left_anti").select(*columns)
+    old_dates = catalog.partition_values(changed_old, PARTITIONS)
+    listed = catalog.listed_partitions(spark, table, PARTITIONS)
+    full = lambda rows: len(rows) > full_rewrite_share * max(1, len(listed))
+    if full(old_dates):
+        merged = cdc.apply_changes(changed_old, changes, None, None, key, broadcast_keys_limit=0).select(*columns)
+        published = publish_snapshot(spark, untouched.unionByName(merged), target, f"{staging}/full", table, fmt)
+        storage.remove_own_folder(spark, staging)
+        return published
     merged = cdc.apply_changes(changed_old, changes, None, None, key, broadcast_keys_limit=0).select(*columns)
     storage.overwrite(merged, f"{staging}/winners", fmt)
     winners = storage.read_folder(spark, f"{staging}/winners", merged.schema, fmt)
-    old_dates = catalog.partition_values(changed_old, PARTITIONS)
-    new_dates = catalog.partition_values(winners, PARTITIONS)
-    affected = old_dates | new_dates
-    listed = catalog.listed_partitions(spark, table, PARTITIONS)
-    untouched = snapshot.join(keys, snapshot[key].eqNullSafe(keys["_k"]), "left_anti").select(*columns)
-    if len(affected) > full_rewrite_share * max(1, len(listed)):
+    affected = old_dates | catalog.partition_values(winners, PARTITIONS)
+    if full(affected):
         published = publish_snapshot(spark, untouched.unionByName(winners), target, f"{staging}/full", table, fmt)
         storage.remove_own_folder(spark, staging)
         return published
