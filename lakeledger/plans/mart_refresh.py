@@ -36,9 +36,13 @@ def publish_bucketed_mart(mart: DataFrame, path: str, buckets: int) -> None:
     storage.overwrite_partitioned(with_bucket(mart, buckets), path, (BUCKET,))
 
 
-def touched_customers(old_loans: DataFrame, new_loans: DataFrame) -> DataFrame:
-    """Customers owning a loan that the merge inserted, deleted or changed (before or after)."""
-    changed = snapshot_diff(old_loans, new_loans).select("id")
+def touched_customers(old_loans: DataFrame, new_loans: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
+    """Customers owning a loan that the merge inserted, deleted or changed (before or after).
+
+    ``candidates`` (the loan ids of the merge's change window) limits the
+    comparison to loans that can have changed.
+    """
+    changed = snapshot_diff(old_loans, new_loans, candidates=candidates).select("id")
     owners = (old_loans.select("id", "customer_id").unionByName(new_loans.select("id", "customer_id"))
               .join(changed, "id", "left_semi"))
     return owners.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
@@ -66,9 +70,10 @@ def restricted_tables(t: Tables | dict, loans: DataFrame, customers: DataFrame)
 
 
 def refresh_mart(spark: SparkSession, t: Tables | dict, old_loans: DataFrame, new_loans: DataFrame, path: str,
-                 staging: str, buckets: int, schedule: Schedule = DEFAULT) -> DataFrame:
+                 staging: str, buckets: int, schedule: Schedule = DEFAULT,
+                 candidates: DataFrame | None = None) -> DataFrame:
     """Recompute the touched customers' rows and replace only their buckets; return the whole mart."""
-    touched = touched_customers(old_loans, new_loans)
+    touched = touched_customers(old_loans, new_loans, candidates)
     storage.overwrite(touched, f"{staging}/touched")
     touched = broadcast_if_small(storage.read_folder(spark, f"{staging}/touched", touched.schema))
     fresh = with_bucket(customer_detail(restricted_tables(t, new_loans, touched), schedule), buckets)
@@ -94,7 +99,9 @@ def run_customer_detail_incremental(spark: SparkSession, tables_dir: str, bucket
     new_loans = cdc.apply_changes(old_loans, t["t_loan_app_changes"], lower, upper)
     storage.overwrite(new_loans, f"{root}/t_loan_app")
     new_loans = storage.read_folder(spark, f"{root}/t_loan_app", new_loans.schema)
-    return refresh_mart(spark, t, old_loans, new_loans, f"{root}/mart", f"{root}/staging", buckets, schedule)
+    window_keys = cdc.change_window(t["t_loan_app_changes"], lower, upper).select("id")
+    return refresh_mart(spark, t, old_loans, new_loans, f"{root}/mart", f"{root}/staging", buckets, schedule,
+                        window_keys)
 
 
 def _incremental_sql() -> str:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lakeledger.functions.timeparts import daily_run_window, utc, with_date_partitions
 from lakeledger.operators import cdc
+from lakeledger.operators.joins import broadcast_if_small
 from lakeledger.plans.settings import DEFAULT, Schedule
 from lakeledger.sources.tables import Tables
 
@@ -76,12 +77,19 @@ def run_apply_changes_backfill(spark: SparkSession, tables_dir: str, lower: date
     return next_snapshot(spark, tables_dir, lower, upper)
 
 
-def snapshot_diff(old: DataFrame, new: DataFrame, key: str = "id") -> DataFrame:
+def snapshot_diff(old: DataFrame, new: DataFrame, key: str = "id", candidates: DataFrame | None = None) -> DataFrame:
     """Keys inserted, deleted or updated between two snapshots (NULL equals NULL).
 
     One full outer join on the key; the comparison covers the change time and
-    every row-image column.
+    every row-image column.  When only some keys can differ (after a merge,
+    the keys of its change window), pass them as ``candidates`` (one column):
+    both snapshots are first cut down to them, through a broadcast when their
+    counted size allows, so unchanged rows are never shuffled.
     """
+    if candidates is not None:
+        keys = broadcast_if_small(candidates.select(F.col(candidates.columns[0]).alias("_cand")).distinct())
+        old = old.join(keys, old[key].eqNullSafe(keys["_cand"]), "left_semi")
+        new = new.join(keys, new[key].eqNullSafe(keys["_cand"]), "left_semi")
     cols = [c for c in old.columns if c not in (key, *cdc.PARTITIONS)]
     o = old.select(key, F.lit(True).alias("_in_old"), *[F.col(c).alias(f"_o_{c}") for c in cols])
     n = new.select(key, F.lit(True).alias("_in_new"), *[F.col(c).alias(f"_n_{c}") for c in cols])
@@ -98,9 +106,11 @@ def snapshot_diff(old: DataFrame, new: DataFrame, key: str = "id") -> DataFrame:
 
 
 def run_snapshot_diff(spark: SparkSession, tables_dir: str, schedule: Schedule = DEFAULT) -> DataFrame:
-    """What the daily run changed in the loan snapshot."""
-    old = Tables(spark, tables_dir)["t_loan_app"]
-    return snapshot_diff(old, run_apply_changes(spark, tables_dir, schedule))
+    """What the daily run changed in the loan snapshot (only keys of its window can differ)."""
+    t = Tables(spark, tables_dir)
+    lower, upper = daily_run_window(schedule.run_ts, schedule.lookback_hours)
+    window_keys = cdc.change_window(t["t_loan_app_changes"], lower, upper).select("id")
+    return snapshot_diff(t["t_loan_app"], run_apply_changes(spark, tables_dir, schedule), candidates=window_keys)
 
 
 # A change window in SQL, kept as the literal bounds of the daily run at
