@@ -69,3 +69,31 @@ def chain_roots(spark: SparkSession, pointers: DataFrame, max_rounds: int = 64)
         everyone = everyone.unionByName(piece)
     return everyone.select("id", F.col("root").alias("root_id"),
                            F.when(F.col("root").isNotNull(), F.col("acc")).cast("int").alias("depth"))
+
+
+def connected_components(edges: DataFrame, left: str, right: str, node: str = "node", component: str = "component") -> DataFrame:
+    """(node, component) for every node of an undirected graph; the component is its smallest node.
+
+    Alternates two steps until no edge moves: every node hands its larger neighbours to its smallest neighbour, then every
+    node hands its smaller ones there.  The number of rounds grows with the logarithm of the longest path.  A node with
+    very many edges contributes partial minimums before the shuffle, and each round is checkpointed to shared storage.
+    Loops and NULL ends are ignored; a node without another neighbour isn't returned.
+    """
+    checkpoint_root(edges.sparkSession)
+    pairs = edges.select(F.col(left).alias("u"), F.col(right).alias("v")).where("u != v")
+    pairs = pairs.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
+    before = None
+    while True:
+        both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = (both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u")
+        pairs = (small.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .unionByName(least.select("u", F.col("m").alias("v"))).distinct().checkpoint())
+        state = pairs.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38, 0)"))).first()
+        if state == before:
+            break
+        before = state
+    roots = pairs.select(F.col("v").alias(node), F.col("v").alias(component)).distinct()
+    return pairs.select(F.col("u").alias(node), F.col("v").alias(component)).unionByName(roots)
