@@ -135,18 +135,18 @@ class WindowIndex:
             yield begin, begin + self.length[entry], self.item[entry]
 
 
-FOUND = StructType([StructField("n_words", LongType()), StructField("runs", ArrayType(LongType())),
+RUN = StructType([StructField("start", LongType()), StructField("end", LongType())])
+FOUND = StructType([StructField("n_words", LongType()), StructField("runs", ArrayType(RUN)),
                     StructField("items", ArrayType(StringType()))])
 
 
-def _lists(values: np.ndarray, owner: np.ndarray, n: int, kind: pa.DataType) -> pa.Array:
+def _lists(values: pa.Array, owner: np.ndarray, n: int) -> pa.Array:
     """One list for each of ``n`` owners from values sorted by owner."""
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(n + 1)), pa.int32()), pa.array(values, kind))
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(n + 1)), pa.int32()), values)
 
 
 def occurrences(spark: SparkSession, index: WindowIndex):
-    """A column function text -> words of the text, its maximal runs of hit words as start, end, start, end, ..., and the
-    items found."""
+    """A column function text -> words of the text, its maximal runs of hit words, and the items found."""
     shared = spark.sparkContext.broadcast(index)
 
     @F.arrow_udf(FOUND)
@@ -161,19 +161,17 @@ def occurrences(spark: SparkSession, index: WindowIndex):
             text = np.searchsorted(words.starts, begin, "right") - 1
             pairs.append(np.unique(text * len(windows.items) + item))
         hit = np.concatenate(([False], np.cumsum(edges)[:-1] > 0, [False]))
-        before, after = hit[:-1].copy(), hit[1:].copy()
-        before[words.starts] = after[words.starts] & False
-        begins = np.flatnonzero(after & ~before)
-        last = hit[1:].copy()
-        last[words.starts] = False
-        ends = np.flatnonzero(hit[:-1] & ~last)
+        edge = np.zeros(len(hit), bool)
+        edge[words.starts] = True  # a run ends with its text
+        begins = np.flatnonzero(hit[1:-1] & (~hit[:-2] | edge[:-2]))
+        ends = np.flatnonzero(hit[1:-1] & (~hit[2:] | edge[1:-1])) + 1
         owner = np.searchsorted(words.starts, begins, "right") - 1
-        runs = np.stack((begins, ends), axis=1) - words.starts[owner][:, None]
+        runs = [pa.array(x - words.starts[owner], pa.int64()) for x in (begins, ends)]
         pairs = np.unique(np.concatenate(pairs))
-        names = np.array(windows.items, object)[pairs % max(len(windows.items), 1)]
+        names = pa.array(np.array(windows.items, object)[pairs % len(windows.items)], pa.string())
         return pa.StructArray.from_arrays(
-            [pa.array(words.counts, pa.int64()), _lists(runs.ravel(), np.repeat(owner, 2), len(texts), pa.int64()),
-             _lists(names, pairs // max(len(windows.items), 1), len(texts), pa.string())], [f.name for f in FOUND])
+            [pa.array(words.counts, pa.int64()), _lists(pa.StructArray.from_arrays(runs, ["start", "end"]), owner, len(texts)),
+             _lists(names, pairs // len(windows.items), len(texts))], [f.name for f in FOUND])
 
     return find
 
@@ -211,13 +209,10 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, text: str = "text
     if not found:
         found.append("_".join([into, *columns]))
         empty = F.struct(F.size(word_hashes(F.col(text))).cast("long").alias("n_words"),
-                         F.array().cast("array<long>").alias("runs"), F.array().cast("array<string>").alias("items"))
+                         F.array().cast("array<struct<start: long, end: long>>").alias("runs"), F.array().cast("array<string>").alias("items"))
         documents = documents.withColumn(found[0], empty)
-    runs = F.flatten(F.array(*(F.transform(
-        F.sequence(F.lit(0), F.size(F.col(c)["runs"]).cast("int") / 2),
-        lambda i, c=c: F.struct(F.get(F.col(c)["runs"], (2 * i).cast("int")).alias("start"),
-                                F.get(F.col(c)["runs"], (2 * i + 1).cast("int")).alias("end"))) for c in found)))
-    n_words, n_hit = F.col(found[0])["n_words"], _covered(F.filter(runs, lambda r: r["start"].isNotNull()))
+    runs = F.flatten(F.array(*(F.col(c)["runs"] for c in found)))
+    n_words, n_hit = F.col(found[0])["n_words"], _covered(runs)
     result = F.struct(n_words.alias("n_words"), n_hit.alias("n_hit"),
                       F.array_sort(F.array_distinct(F.flatten(F.array(*(F.col(c)["items"] for c in found))))).alias("items"))
     documents = documents.withColumn(into, result).drop(*found)
