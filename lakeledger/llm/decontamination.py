@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from lakeledger.llm.words import FOLDED, Words, hash_words, text_bytes
+from lakeledger.llm.words import FOLDED, Words, hash_words, in_slices, slices, text_bytes
 from lakeledger.sources.tables import checkpoint_root, read_table
 
 WINDOW_WORDS = 13
@@ -30,6 +30,7 @@ FILTER_BITS = 22
 
 
 @F.arrow_udf(ArrayType(LongType()))
+@in_slices
 def word_hashes(texts: pa.Array) -> pa.Array:
     words = hash_words(*text_bytes(texts), FOLDED)
     return pa.ListArray.from_arrays(pa.array(words.starts, pa.int32()), pa.array(words.hashes.view(np.int64)))
@@ -81,8 +82,9 @@ def document_frequency(documents: DataFrame, text: str, vocabulary: np.ndarray)
         wanted = shared.value
         total = np.zeros(len(wanted.wanted), np.int64)
         for batch in batches:
-            hashes = hash_words(*text_bytes(batch.column(0)), FOLDED).hashes
-            total += np.bincount(np.searchsorted(wanted.wanted, hashes[wanted.places(hashes)]), minlength=len(total))
+            for texts in slices(batch.column(0)):
+                hashes = hash_words(*text_bytes(texts), FOLDED).hashes
+                total += np.bincount(np.searchsorted(wanted.wanted, hashes[wanted.places(hashes)]), minlength=len(total))
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(total[at], pa.int64())], ["at", "n"])
 
@@ -150,6 +152,7 @@ def occurrences(spark: SparkSession, index: WindowIndex):
     shared = spark.sparkContext.broadcast(index)
 
     @F.arrow_udf(FOUND)
+    @in_slices
     def find(texts: pa.Array) -> pa.Array:
         windows = shared.value
         words = hash_words(*text_bytes(texts), FOLDED)

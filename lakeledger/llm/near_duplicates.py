@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
-from lakeledger.llm.words import FOLDED, MULTIPLIER, Words, hash_words, mixed, shingles, text_bytes
+from lakeledger.llm.words import FOLDED, MULTIPLIER, Words, hash_words, in_slices, mixed, shingles, text_bytes
 from lakeledger.operators.graph import connected_components
 from lakeledger.sources.tables import read_table, run_folder
 
@@ -30,7 +30,6 @@ SIMILARITY = 0.8
 COORDINATES, BANDS = 100, 20
 #: Darts per text beyond the COORDINATES * ln(COORDINATES) that fill every place on average.
 SPARE_DARTS = 6 * COORDINATES
-TEXTS_AT_ONCE = 1000
 
 
 def weight_units(pieces: Words) -> np.ndarray:
@@ -68,27 +67,24 @@ SIGNATURE = StructType([StructField("key", BinaryType()), StructField("bands", A
 
 
 @F.arrow_udf(SIGNATURE)
+@in_slices
 def signature(texts: pa.Array) -> pa.Array:
-    """The identity of the word sequence and one hash for each band; NULL for a text without words."""
-    keys, bands = [], []
-    for first in range(0, len(texts), TEXTS_AT_ONCE):
-        words = hash_words(*text_bytes(texts[first:first + TEXTS_AT_ONCE]), FOLDED)
-        pieces = shingles(words, SHINGLE_WORDS)
-        names = dart_signatures(weight_units(pieces), pieces.counts).reshape(len(pieces.counts), BANDS, -1)
-        band = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), names.shape[:2])
-        for i in range(names.shape[2]):
-            band = mixed(band * np.uint64(MULTIPLIER) + names[:, :, i])
-        bands.append(band.ravel())
-        raw = words.hashes.tobytes()
-        keys += [hashlib.blake2b(raw[8 * a:8 * b], digest_size=16).digest() if b > a else None
-                 for a, b in zip(words.starts[:-1], words.starts[1:])]
-    bands = pa.array(np.concatenate(bands).view(np.int64)) if bands else pa.array([], pa.int64())
-    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * BANDS, pa.int32()), bands)
-    return pa.StructArray.from_arrays([pa.array(keys, pa.binary()), lists], ["key", "bands"],
-                                      mask=pa.array([k is None for k in keys], pa.bool_()))
+    """The identity of the word sequence and one hash for each band; the key of a text without words is NULL."""
+    words = hash_words(*text_bytes(texts), FOLDED)
+    pieces = shingles(words, SHINGLE_WORDS)
+    names = dart_signatures(weight_units(pieces), pieces.counts).reshape(len(texts), BANDS, -1)
+    bands = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), names.shape[:2])
+    for i in range(names.shape[2]):
+        bands = mixed(bands * np.uint64(MULTIPLIER) + names[:, :, i])
+    raw = words.hashes.tobytes()
+    keys = [hashlib.blake2b(raw[8 * a:8 * b], digest_size=16).digest() if b > a else None
+            for a, b in zip(words.starts[:-1], words.starts[1:])]
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * BANDS, pa.int32()), pa.array(bands.ravel().view(np.int64)))
+    return pa.StructArray.from_arrays([pa.array(keys, pa.binary()), lists], ["key", "bands"])
 
 
 @F.arrow_udf(ArrayType(IntegerType()))
+@in_slices
 def shingle_units(texts: pa.Array) -> pa.Array:
     """The weight units of each text as 32-bit hashes; shared units over all units is the weighted similarity."""
     pieces = shingles(hash_words(*text_bytes(texts), FOLDED), SHINGLE_WORDS)

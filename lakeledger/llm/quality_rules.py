@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from lakeledger.llm.words import SPACED, count_bytes, hash_words, shingles, text_bytes
+from lakeledger.llm.words import SPACED, count_bytes, hash_words, in_slices, shingles, text_bytes
 from lakeledger.sources.tables import read_table
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_lines", "n_repeat_words", "n_upper", "n_digits", "n_marks")
@@ -57,6 +57,7 @@ def _lines(text: bytes) -> tuple[int, int]:
 
 
 @F.arrow_udf(StructType([StructField(name, LongType()) for name in STATISTICS]))
+@in_slices
 def text_statistics(texts: pa.Array) -> pa.Array:
     """Counts over each whole text; a NULL text counts as empty."""
     data, starts = text_bytes(texts)

@@ -6,10 +6,13 @@ batch, task and run.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 MULTIPLIER = 0x9E3779B97F4A7C15
 SEGMENT = 1 << 21
@@ -66,6 +69,27 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return held, starts - starts[0]
 
 
+def slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """``texts`` in slices of about SEGMENT bytes, so that working memory depends on neither the batch nor its rows.
+    A longer text is a slice of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    first = 0
+    while first < len(texts):
+        before = ends[first - 1] if first else 0
+        last = max(int(np.searchsorted(ends, before + SEGMENT, "right")), first + 1)
+        yield texts.slice(first, last - first)
+        first = last
+
+
+def in_slices(function: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
+    """Apply a function of a text column slice by slice."""
+    @wraps(function)
+    def whole(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(part) for part in slices(texts)] or [function(texts)])
+
+    return whole
+
+
 @dataclass
 class Words:
     hashes: np.ndarray  #: one uint64 for each word, in order
