@@ -73,10 +73,10 @@ class WordEncoder:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         parts = {}
-        for word in words - self.known.keys():
+        for word in [word for word in words if word not in self.known]:
             end = self.ending.search(word)
             parts[word] = (word[:end.start()], word[end.start():]) if end else (word,)
-        fresh = list({part for pair in parts.values() for part in pair} - self.known.keys())
+        fresh = list({part for pair in parts.values() for part in pair if part not in self.known})
         self.known.update(zip(fresh, self.encoded([part.decode() for part in fresh])))
         for word, pair in parts.items():
             self.known[word] = b"".join(self.known[part] for part in pair)

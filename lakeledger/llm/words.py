@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 MULTIPLIER = 0x9E3779B97F4A7C15
-SEGMENT = 1 << 21
+SEGMENT = 1 << 19
 
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
 
