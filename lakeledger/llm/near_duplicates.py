@@ -7,8 +7,9 @@ similarity.  The number of darts thrown depends on the size of the signature, ha
 
 Texts that agree in a whole band of places are candidates, and an exact comparison of their shingles decides.  Equal texts
 are folded into one representative first.  In every band each candidate is compared with the first of its group, which
-settles large groups of copies in one step per copy; only representatives of groups that are still apart are then compared
-with one another, in rounds whose size follows the number of rows.
+settles large groups of copies in one step per copy.  Where several classes remain in a group, each is compared with its
+next few neighbours, ordered so that texts which agree in a second band stand together; this repeats, with classes merged
+and neighbours changed, until a round links nothing new.  Every round is linear in the number of rows.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from lakeledger.sources.tables import read_table, run_folder
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+NEIGHBOURS = 8
 COORDINATES, BANDS = 100, 20
 #: Darts per text beyond the COORDINATES * ln(COORDINATES) that fill every place on average.
 SPARE_DARTS = 6 * COORDINATES
@@ -114,32 +116,34 @@ def duplicate_classes(documents: DataFrame, doc_id: str = "doc_id", text: str =
     rows.select("id", signature("text").alias("s")).select("id", "s.*").write.parquet(f"{folder}/signatures")
     signatures = spark.read.parquet(f"{folder}/signatures")
     texts = signatures.where("key is not null").groupBy("key").agg(F.min("id").alias("rep"), F.min_by("bands", "id").alias("bands"))
-    (texts.select("rep", F.explode("bands").alias("band")).write.parquet(f"{folder}/bands"))
+    second = F.transform("bands", lambda band, i: F.struct(band.alias("band"), F.get("bands", (i + 1) % BANDS).alias("beside")))
+    texts.select("rep", F.inline(second)).write.parquet(f"{folder}/bands")
     bands = spark.read.parquet(f"{folder}/bands")
     first = bands.groupBy("band").agg(F.min("rep").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     bands.join(first, "band").write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
 
     wanted = shared.select(F.col("rep").alias("id")).distinct()
-    chosen = rows.join(wanted, "id", "left_semi").select("id", shingle_units("text").alias("units"))
+    chosen = rows.join(wanted.hint("merge"), "id", "left_semi").select("id", shingle_units("text").alias("units"))
     chosen.groupBy("id").agg(F.first("units").alias("units")).write.parquet(f"{folder}/units")
     units = spark.read.parquet(f"{folder}/units")
 
     tested = shared.where("rep != first").select(F.col("first").alias("a"), F.col("rep").alias("b")).distinct()
     _similar(tested, units).write.parquet(f"{folder}/links-0")
     links = spark.read.parquet(f"{folder}/links-0")
-    apart = _still_apart(shared, _classes(links))
-    width, done, round_ = 8, 0, 1
-    while (largest := apart.agg(F.max("n")).first()[0]) is not None and largest > done + 1:
-        following = Window.partitionBy("band").orderBy("rep").rowsBetween(done + 1, done + width)
-        pairs = (apart.select(F.col("rep").alias("a"), F.collect_list("rep").over(following).alias("next"))
-                 .select("a", F.explode("next").alias("b")).distinct()
-                 .join(tested, ["a", "b"], "left_anti"))
+    classes, round_ = _classes(links), 1
+    while True:
+        following = Window.partitionBy("band").orderBy(F.xxhash64("beside", F.lit(round_)), "rep").rowsBetween(1, NEIGHBOURS)
+        pairs = (_still_apart(shared, classes).select(F.col("rep").alias("a"), F.collect_list("rep").over(following).alias("next"))
+                 .select("a", F.explode("next").alias("b")).distinct())
         _similar(pairs, units).write.parquet(f"{folder}/links-{round_}")
-        links = links.unionByName(spark.read.parquet(f"{folder}/links-{round_}"))
-        done, width, round_ = done + width, 2 * width, round_ + 1
-    classes = _classes(links)
-    linked = links.select(F.col("a").alias("rep")).unionByName(links.select(F.col("b").alias("rep"))).groupBy("rep").count()
+        found = spark.read.parquet(f"{folder}/links-{round_}")
+        if found.isEmpty():
+            break
+        links, round_ = links.unionByName(found), round_ + 1
+        classes = _classes(links)
+    linked = (links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+              .select(F.explode(F.array("a", "b")).alias("rep")).groupBy("rep").count())
     by_text = (texts.select("key", "rep").join(classes, "rep", "left").join(linked, "rep", "left")
                .select("key", F.coalesce("class", "rep").alias("class"), F.coalesce("count", F.lit(0)).alias("n_links")))
     return (signatures.select("id", "key").join(by_text, "key", "left")
@@ -152,18 +156,18 @@ def _classes(links: DataFrame) -> DataFrame:
 
 
 def _still_apart(shared: DataFrame, classes: DataFrame) -> DataFrame:
-    """One representative of each class in every band group that spans several classes, and their number ``n``."""
+    """One representative of each class in every band group that spans several classes."""
     members = (shared.join(classes, "rep", "left").groupBy("band", F.coalesce("class", "rep").alias("class"))
-               .agg(F.min("rep").alias("rep")))
-    several = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    return members.join(several, "band").select("band", "rep", "n").checkpoint()
+               .agg(F.min("rep").alias("rep"), F.min_by("beside", "rep").alias("beside")))
+    several = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    return members.join(several, "band").select("band", "rep", "beside")
 
 
 def drop_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``documents`` without those that have a near-duplicate with a smaller id."""
     classes = duplicate_classes(documents, doc_id, text)
     extra = classes.where("class_id != doc_id").select(F.col("doc_id").alias(doc_id))
-    return documents.join(extra, doc_id, "left_anti")
+    return documents.join(extra.hint("merge"), doc_id, "left_anti")
 
 
 def run_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -128,7 +128,7 @@ def write_token_blocks(documents: DataFrame, folder: str, tokenizer: str, doc_id
             yield made()
 
     ordered = (documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-               .repartitionByRange("id", "text").sortWithinPartitions("id", "text"))
+               .repartitionByRange("id").sortWithinPartitions("id", "text"))
     ordered.mapInArrow(blocks, BLOCKS).write.parquet(folder)
     return documents.sparkSession.read.parquet(folder)
 
