@@ -27,6 +27,7 @@ from lakeledger.sources.tables import read_table, run_folder
 LENGTH = 100
 ANCHOR = 32
 PLACE_BITS = 28
+PASSAGE_BYTES = 1 << 21
 BYTES = mixed(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -72,14 +73,26 @@ def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text around the wanted anchors of each document."""
     for batch in batches:
+        parts, held = [], 0
         for name, value, wanted in zip(*batch.columns):
             raw = value.cast(pa.binary()).as_py()
             data = np.frombuffer(raw, np.uint8)
             _, first, last, anchor = anchored_places(data, np.array([0, len(data)]))
-            kept = np.flatnonzero(np.isin(first, wanted.values.to_numpy()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor[kept]), pa.array([name.as_py()] * len(kept), pa.int64()), pa.array(first[kept]),
-                 pa.array([raw[first[i]:last[i] + LENGTH - 1] for i in kept], pa.binary())], ["anchor", "id", "first", "passage"])
+            kept = np.isin(first, wanted.values.to_numpy())
+            anchor, first, last = anchor[kept], first[kept], last[kept]
+            parts.append((anchor, np.full(len(first), name.as_py()), first, [raw[a:b + LENGTH - 1] for a, b in zip(first, last)]))
+            held += len(raw)
+            if held >= PASSAGE_BYTES:
+                yield _passages(parts)
+                parts, held = [], 0
+        if parts:
+            yield _passages(parts)
+
+
+def _passages(parts: list[tuple]) -> pa.RecordBatch:
+    anchor, names, first, texts = zip(*parts)
+    return pa.RecordBatch.from_arrays([*(pa.array(np.concatenate(x), pa.int64()) for x in (anchor, names, first)),
+                                       pa.array([text for part in texts for text in part], pa.binary())], ["anchor", "id", "first", "passage"])
 
 
 def suffix_ranks(data: np.ndarray) -> np.ndarray:
