@@ -11,14 +11,6 @@ COUNTRY_CODE = "62"
 MOBILE_LEAD = "8"
 TRUNK_PREFIX = "0"
 
-# Masking rule for free text: a digit run, a mobile lead ('8') or country code
-# ('62'), exactly four digits to hide, and the rest of the run.  Greedy
-# matching picks the right-most eligible position of each run, and the
-# trailing group consumes the run so it is masked at most once.
-PHONE_MASK_PATTERN = r"(\d*)(8|62)(\d{4})(\d*)"
-PHONE_MASK_REPLACEMENT = "$1$2xxxx$4"
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -39,11 +31,11 @@ def normalize_phone(c: Column | str) -> Column:
              .otherwise(d))
 
 
-def mask_phone_digits(c: Column | str) -> Column:
-    """Replace four digits of every phone-like digit run with 'xxxx'.
+def mask_phone_digits(c: Column | str, prefixes: tuple[str, ...] = (MOBILE_LEAD, COUNTRY_CODE), width: int = 4) -> Column:
+    """Hide ``width`` digits of every run of digits that looks like a phone number.
 
-    The pattern goes through the Column API, never through a SQL string
-    literal, so its backslashes reach the regex engine intact.  Java's ``\\d``
-    matches ASCII digits only.  Text length never changes.
+    They are the digits after the right-most of the ``prefixes`` that has enough digits behind it; a run without one stays
+    as it is.  Text length never changes.
     """
-    return F.regexp_replace(_col(c), PHONE_MASK_PATTERN, PHONE_MASK_REPLACEMENT)
+    upto = f"([0-9]*(?:{'|'.join(prefixes)}))"
+    return F.regexp_replace(_col(c), f"{upto}[0-9]{{{width}}}", "$1" + "x" * width)

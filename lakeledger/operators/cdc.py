@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from lakeledger.functions.timeparts import millis_window_predicate, text_to_instant, with_date_partitions
-from lakeledger.operators.joins import BROADCAST_KEYS_LIMIT
 
 ENVELOPE = ("etldate", "etlindex", "kind")
 PARTITIONS = ("year", "month", "day")
@@ -137,7 +136,7 @@ def merge_candidates(snapshot: DataFrame, changes: DataFrame, payload: list[str]
 
 
 def apply_changes(snapshot: DataFrame, log: DataFrame, lower: datetime | None, upper: datetime | None,
-                  key: str = "id", broadcast_keys_limit: int = BROADCAST_KEYS_LIMIT) -> DataFrame:
+                  key: str = "id", unique_keys: bool = False) -> DataFrame:
     """The next snapshot: per key the winning candidate replaces the whole row.
 
     An update of an unknown key inserts it; a winning delete (or NULL kind)
@@ -145,27 +144,21 @@ def apply_changes(snapshot: DataFrame, log: DataFrame, lower: datetime | None, u
     change time, so an updated row moves to the day of its change.  Column
     order follows the snapshot.
 
-    A daily window touches a small share of the keys.  Its distinct keys are
-    counted first; up to ``broadcast_keys_limit`` of them are broadcast, the
-    snapshot rows of other keys pass through without any shuffle, and only
-    the touched rows and the changes are shuffled to pick winners.  Beyond
-    the limit, or with a limit of 0, the whole snapshot joins the changes in
-    a single shuffle.
+    The rule holds for every key, also for snapshot rows that repeat one.  A
+    caller who knows that the snapshot's keys are unique can say so with
+    ``unique_keys``: rows of keys without a change then skip the comparison.
     """
     payload = matched_payload(snapshot, log, key)
     snapshot = normalize_change_time(snapshot)
     changes = change_window(log, lower, upper)
     shape = lambda df: with_date_partitions(
         df.select("etldate", *payload, *[F.lit(None).alias(p) for p in PARTITIONS]))
-    if broadcast_keys_limit > 0:
+    if unique_keys:
         keys = changes.select(F.col(key).alias("_changed")).distinct()
-        if keys.count() <= broadcast_keys_limit:
-            touched_keys = F.broadcast(keys)
-            same = snapshot[key].eqNullSafe(touched_keys["_changed"])
-            touched = snapshot.join(touched_keys, same, "left_semi")
-            untouched = snapshot.join(touched_keys, same, "left_anti")
-            winners = alive(latest_per_key(merge_candidates(touched, changes, payload), key, ORIGIN))
-            return shape(untouched).unionByName(shape(winners))
+        same = snapshot[key].eqNullSafe(keys["_changed"])
+        touched, untouched = snapshot.join(keys, same, "left_semi"), snapshot.join(keys, same, "left_anti")
+        winners = alive(latest_per_key(merge_candidates(touched, changes, payload), key, ORIGIN))
+        return shape(untouched).unionByName(shape(winners))
     winners = alive(latest_per_key(merge_candidates(snapshot, changes, payload), key, ORIGIN))
     return shape(winners)
 

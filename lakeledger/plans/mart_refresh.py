@@ -102,14 +102,3 @@ def run_customer_detail_incremental(spark: SparkSession, tables_dir: str, bucket
     window_keys = cdc.change_window(t["t_loan_app_changes"], lower, upper).select("id")
     return refresh_mart(spark, t, old_loans, new_loans, f"{root}/mart", f"{root}/staging", buckets, schedule,
                         window_keys)
-
-
-def _incremental_sql() -> str:
-    from lakeledger.plans.mart import CUSTOMER_DETAIL_SQL
-    from lakeledger.plans.merge import APPLY_CHANGES_SQL
-    body = CUSTOMER_DETAIL_SQL.strip().removeprefix("WITH").replace(" t_loan_app app", " merged_loans app")
-    return f"WITH merged_loans AS ({APPLY_CHANGES_SQL}),{body}"
-
-
-# The full mart computed over the loans as merged by the daily run.
-CUSTOMER_DETAIL_INCREMENTAL_SQL = _incremental_sql()

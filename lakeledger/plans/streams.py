@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeledger.plans.merge import merge_sql
-from lakeledger.sources.tables import Tables, run_folder
+from lakeledger.sources.tables import Tables, run_folder, stream_location
 from lakeledger.streaming.changes import apply_changes_stream
 from lakeledger.streaming.monitors import change_monitor, disbursements_per_day, run_streaming_aggregate
 
@@ -13,24 +13,27 @@ from lakeledger.streaming.monitors import change_monitor, disbursements_per_day,
 def run_apply_changes_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Keep the loan snapshot current from the change log read as a stream."""
     t = Tables(spark, tables_dir)
-    return apply_changes_stream(spark, t["t_loan_app"], tables_dir, t["t_loan_app_changes"].schema,
+    folder, names = stream_location(spark, tables_dir, "t_loan_app_changes")
+    return apply_changes_stream(spark, t["t_loan_app"], folder, t["t_loan_app_changes"].schema,
                                 root or run_folder(spark, "changes_stream"),
-                                file_filter="t_loan_app_changes.parquet")
+                                file_filter=names)
 
 
 def run_change_monitor_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    out = run_streaming_aggregate(spark, tables_dir, t["t_loan_app_changes"].schema, change_monitor,
+    folder, names = stream_location(spark, tables_dir, "t_loan_app_changes")
+    out = run_streaming_aggregate(spark, folder, t["t_loan_app_changes"].schema, change_monitor,
                                   root or run_folder(spark, "change_monitor"),
-                                  file_filter="t_loan_app_changes.parquet")
+                                  file_filter=names)
     return out.select("year", "month", "day", "kind", "rows", "late_rows", "max_etldate")
 
 
 def run_current_transitions_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    out = run_streaming_aggregate(spark, tables_dir, t["t_loan_app_status_log"].schema, disbursements_per_day,
+    folder, names = stream_location(spark, tables_dir, "t_loan_app_status_log")
+    out = run_streaming_aggregate(spark, folder, t["t_loan_app_status_log"].schema, disbursements_per_day,
                                   root or run_folder(spark, "disbursements"),
-                                  file_filter="t_loan_app_status_log.parquet")
+                                  file_filter=names)
     return out.select("local_date", "current_rows")
 
 

@@ -17,6 +17,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def stream_location(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """Where a file stream finds a table: its own folder, or, for a table in a single file, the folder of that file and a
+    filter on the file's name."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return table_path(tables_dir, name), None
+    return tables_dir, path.getName()
+
+
 class Tables:
     """Lazy accessor for the tables of one folder: ``Tables(spark, d)["t_loan_app"]``."""
 

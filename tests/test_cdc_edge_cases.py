@@ -139,3 +139,16 @@ def test_impossible_arrival_days_do_not_fail(spark):
     assert late_changes(log).collect()[0].late_rows == 1
     got = {(r.month, r.day): r.late_rows for r in change_monitor(log).collect()}
     assert got == {("02", "30"): 0, ("xx", "01"): 0, ("01", "20"): 1}
+
+
+def test_repeated_snapshot_keys_are_merged_without_a_change(spark):
+    """A bootstrapped snapshot may repeat an id; a merge leaves one row for it whatever the window holds."""
+    from datetime import datetime
+
+    from lakeledger.operators import cdc
+
+    shape = "id long, amount int, etldate timestamp, year int, month string, day string"
+    old = [(1, amount, datetime(2020, 1, amount), 2020, "01", f"0{amount}") for amount in (1, 2)]
+    log = spark.createDataFrame([], "etldate timestamp, etlindex long, kind string, id long, amount int, year int, month string, day string")
+    merged = cdc.apply_changes(spark.createDataFrame(old, shape), log, None, None).collect()
+    assert [(r.id, r.amount) for r in merged] == [(1, 2)]

@@ -24,16 +24,16 @@ def test_merge_window_is_pushed_and_shuffles_once(spark, tables_dir):
     from lakeledger.sources.tables import Tables
 
     t = Tables(spark, tables_dir)
-    for limit in (0, cdc.BROADCAST_KEYS_LIMIT):
+    for unique in (False, True):
         plan = _plan(cdc.apply_changes(t["t_loan_app"], t["t_loan_app_changes"], *merge.daily_run_window(
-            merge.DEFAULT.run_ts), broadcast_keys_limit=limit))
+            merge.DEFAULT.run_ts), unique_keys=unique))
         assert "GreaterThanOrEqual(etldate,2020-06-29 15:00:00.001)" in plan
         assert "LessThan(etldate,2020-06-30 23:59:59.999)" in plan
         assert "WindowGroupLimit" in plan
-        if limit == 0:
+        if not unique:
             assert _shuffles(plan) == 1
         else:
-            assert "BroadcastExchange" in plan and "LeftAnti" in plan
+            assert "LeftAnti" in plan
 
 
 def test_loan_cutoff_is_pushed(spark, tables_dir):

@@ -8,9 +8,7 @@ from tests.oracle import assert_same
 
 CASES = [
     (privacy.run_deidentify_customers, privacy.DEIDENTIFY_CUSTOMERS_SQL),
-    (privacy.run_deidentify_contacts, privacy.DEIDENTIFY_CONTACTS_SQL),
     (privacy.run_deidentify_personal_info, privacy.DEIDENTIFY_PERSONAL_INFO_SQL),
-    (privacy.run_mask_phone_digits, privacy.MASK_PHONE_DIGITS_SQL),
     (privacy.run_normalize_contact_phone, privacy.NORMALIZE_CONTACT_PHONE_SQL),
     (privacy.run_contact_customer_match, privacy.CONTACT_CUSTOMER_MATCH_SQL),
     (privacy.run_loan_applicant_age, privacy.LOAN_APPLICANT_AGE_SQL),

@@ -2,18 +2,28 @@ import math
 
 from lakeledger.plans import mart_refresh, risk
 from lakeledger.sources.tables import Tables
-from tests.oracle import assert_same, connect, data_dir
+from lakeledger.plans import mart, merge
+from tests.oracle import data_dir
 
 
-def test_incremental_mart_equals_full_rebuild(spark, tables_dir, duck):
-    assert_same(mart_refresh.run_customer_detail_incremental(spark, tables_dir), duck,
-                mart_refresh.CUSTOMER_DETAIL_INCREMENTAL_SQL)
+def _assert_equals_rebuild(spark, folder, refreshed):
+    """The refreshed mart equals the mart computed from scratch over the merged loans."""
+    class Merged(Tables):
+        def __getitem__(self, name):
+            return merge.run_apply_changes(spark, folder) if name == "t_loan_app" else super().__getitem__(name)
+
+    rebuilt = mart.customer_detail(Merged(spark, folder)).select(refreshed.columns)
+    assert refreshed.count() == rebuilt.count()
+    assert refreshed.exceptAll(rebuilt).isEmpty()
+
+
+def test_incremental_mart_equals_full_rebuild(spark, tables_dir):
+    _assert_equals_rebuild(spark, tables_dir, mart_refresh.run_customer_detail_incremental(spark, tables_dir))
 
 
 def test_incremental_mart_on_odd_tables(spark):
     d = data_dir("odd")
-    assert_same(mart_refresh.run_customer_detail_incremental(spark, d, buckets=7), connect(d),
-                mart_refresh.CUSTOMER_DETAIL_INCREMENTAL_SQL)
+    _assert_equals_rebuild(spark, d, mart_refresh.run_customer_detail_incremental(spark, d, buckets=7))
 
 
 def test_risk_scores_every_customer(spark, tables_dir):

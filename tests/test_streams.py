@@ -90,3 +90,16 @@ def test_monitor_on_empty_input(spark, tmp_path):
     out = run_streaming_aggregate(spark, str(tmp_path / "in"), t["t_loan_app_changes"].schema, change_monitor,
                                   run_folder(spark, "empty-monitor"), file_filter="*.parquet")
     assert out.count() == 0 and "late_rows" in out.columns
+
+
+def test_tables_of_several_files(spark, tables_dir, tmp_path):
+    """A table stored as a folder of part files streams in full."""
+    from lakeledger.plans import streams
+    from lakeledger.sources.tables import read_table
+
+    for name in ("t_loan_app", "t_loan_app_changes", "t_loan_app_status_log"):
+        read_table(spark, tables_dir, name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (streams.run_change_monitor_stream, streams.run_current_transitions_stream, streams.run_apply_changes_stream):
+        whole, parts = job(spark, tables_dir), job(spark, str(tmp_path))
+        assert whole.count() == parts.count() > 0
+        assert whole.exceptAll(parts).isEmpty()
