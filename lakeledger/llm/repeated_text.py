@@ -21,13 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from lakeledger.llm.words import _Powers, mixed, slices, text_bytes
+from lakeledger.llm.words import MULTIPLIER, _Powers, mixed, slices, text_bytes
 from lakeledger.sources.tables import read_table, run_folder
 
 LENGTH = 100
 ANCHOR = 32
 PLACE_BITS = 28
 PASSAGE_BYTES = 1 << 21
+#: Passages that a task knows again; a copy of any other is found in its shard.
+REMEMBERED_PASSAGES = 250_000
 BYTES = mixed(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -62,16 +64,31 @@ def anchored_places(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, .
 
 
 def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every anchor with its place.  One of those that repeat within a batch speaks for the others: they are marked and dealt
+    out by their places, so that a frequent anchor costs its shard one row for each batch."""
     for batch in batches:
-        done = 0
+        done, found = 0, []
         for texts in slices(batch.column(1)):
             text, first, _, anchor = anchored_places(*text_bytes(texts))
-            yield pa.RecordBatch.from_arrays([pa.array(anchor), batch.column(0).take(pa.array(text + done)), pa.array(first)], ["anchor", "id", "first"])
+            found.append((text + done, first, anchor))
             done += len(texts)
+        if not found:
+            continue
+        text, first, anchor = map(np.concatenate, zip(*found))
+        names = batch.column(0).take(pa.array(text))
+        _, speakers, of, many = np.unique(anchor, return_index=True, return_inverse=True, return_counts=True)
+        place = names.to_numpy().astype(np.uint64) * np.uint64(MULTIPLIER) + first.astype(np.uint64)
+        key = mixed(place).view(np.int64)
+        key[speakers] = anchor[speakers]
+        yield pa.RecordBatch.from_arrays([pa.array(key), names, pa.array(first), pa.array(many[of] > 1)], ["key", "id", "first", "again"])
 
 
 def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text around the wanted anchors of each document."""
+    """The text around the wanted anchors of each document; documents come in corpus order.
+
+    A passage that this task has already cut repeats as a whole.  It goes on without its text and isn't dealt out by anchor,
+    so thousands of copies don't meet in one shard."""
+    seen: set[int] = set()
     for batch in batches:
         parts, held = [], 0
         for name, value, wanted in zip(*batch.columns):
@@ -79,8 +96,15 @@ def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data = np.frombuffer(raw, np.uint8)
             _, first, last, anchor = anchored_places(data, np.array([0, len(data)]))
             kept = np.isin(first, wanted.values.to_numpy())
-            anchor, first, last = anchor[kept], first[kept], last[kept]
-            parts.append((anchor, np.full(len(first), name.as_py()), first, [raw[a:b + LENGTH - 1] for a, b in zip(first, last)]))
+            anchor, first, end = anchor[kept], first[kept], last[kept] + LENGTH - 1
+            passages: list[bytes | None] = [raw[a:b] for a, b in zip(first, end)]
+            spread = mixed(np.uint64(name.as_py() & (1 << 64) - 1) + first.astype(np.uint64) * np.uint64(MULTIPLIER)).view(np.int64)
+            for i, (of, passage) in enumerate(zip(anchor.tolist(), passages)):
+                if (key := of << 64 | hash(passage) & (1 << 64) - 1) in seen:
+                    anchor[i], passages[i] = spread[i], None
+                elif len(seen) < REMEMBERED_PASSAGES:
+                    seen.add(key)
+            parts.append((anchor, np.full(len(first), name.as_py()), first, end, passages))
             held += len(raw)
             if held >= PASSAGE_BYTES:
                 yield _passages(parts)
@@ -90,9 +114,9 @@ def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _passages(parts: list[tuple]) -> pa.RecordBatch:
-    anchor, names, first, texts = zip(*parts)
-    return pa.RecordBatch.from_arrays([*(pa.array(np.concatenate(x), pa.int64()) for x in (anchor, names, first)),
-                                       pa.array([text for part in texts for text in part], pa.binary())], ["anchor", "id", "first", "passage"])
+    *numbers, texts = zip(*parts)
+    return pa.RecordBatch.from_arrays([*(pa.array(np.concatenate(x), pa.int64()) for x in numbers),
+                                       pa.array([text for part in texts for text in part], pa.binary())], ["anchor", "id", "first", "last", "passage"])
 
 
 def suffix_ranks(data: np.ndarray) -> np.ndarray:
@@ -113,8 +137,13 @@ def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of bytes that an earlier passage has; passages come sorted by anchor and corpus order."""
     carried, known, whole = None, np.zeros(0, np.uint64), set()
     for batch in batches:
+        whole_copies = batch.filter(batch.column(4).is_null())
+        yield pa.RecordBatch.from_arrays(whole_copies.columns[1:4], ["id", "start", "end"])
+        batch = batch.filter(batch.column(4).is_valid())
+        if not len(batch):
+            continue
         anchors, names, firsts = (batch.column(i).to_numpy() for i in range(3))
-        passages = batch.column(3).to_pylist()
+        passages = batch.column(4).to_pylist()
         if anchors[0] != carried:
             known, whole = np.zeros(0, np.uint64), set()
         rows, starts, ends, fresh = [], [], [], []
@@ -175,11 +204,11 @@ def repeated_runs(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
     """(id, runs) of every document with bytes to remove; runs (start, end) may overlap."""
     spark, folder = documents.sparkSession, run_folder(documents.sparkSession, "repeated-text")
     rows = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where(F.octet_length("text") >= LENGTH)
-    found = rows.mapInArrow(find_anchors, "anchor long, id long, first long")
-    repeated = found.selectExpr("id", "first", "count(*) over (partition by anchor) as n").where("n > 1")
+    found = rows.mapInArrow(find_anchors, "key long, id long, first long, again boolean")
+    repeated = found.selectExpr("id", "first", "again or count(*) over (partition by key) > 1 as repeated").where("repeated")
     wanted = repeated.groupBy("id").agg(F.collect_list("first").alias("wanted"))
-    passages = rows.join(wanted.hint("merge"), "id").select("id", "text", "wanted").mapInArrow(
-        cut_passages, "anchor long, id long, first long, passage binary")
+    passages = rows.join(wanted.hint("merge"), "id").select("id", "text", "wanted").sortWithinPartitions("id").mapInArrow(
+        cut_passages, "anchor long, id long, first long, last long, passage binary")
     shards = passages.repartition("anchor").sortWithinPartitions("anchor", "id", "first")
     shards.mapInArrow(find_repeats, "id long, start long, end long").write.parquet(f"{folder}/runs")
     return spark.read.parquet(f"{folder}/runs").groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
