@@ -2,102 +2,40 @@
 
 A window partitioned by a key puts every row of a key in one task.  Here
 the table is instead range-partitioned on (key, order): the boundaries fall
-anywhere, so a key holding a third of all rows spreads over many tasks.
-Each task computes its prefix aggregates locally (vectorized, with pandas);
-the only state that crosses task boundaries is a carry per partition, the
-aggregate of the partition's first key over earlier partitions.  Carries are
-derived from one summary row per partition, so what reaches the driver and
-is broadcast back is bounded by the number of partitions, not by the data.
+anywhere, so a key holding a third of all rows spreads over many ranges.
+Windows partitioned by (key, range) compute the aggregates within a range,
+and a carry adds what the key has in earlier ranges.  Only the first key of a
+range can have rows in an earlier one, so there are fewer carries than ranges
+and they are broadcast.
 
 Aggregates over strictly earlier rows of the same key: ``sum`` and ``min``
-(NULL inputs ignored, NULL when no earlier value) of numeric columns, and
-``last`` (the previous row's value, NULL for a key's first row).  NULL keys
-form one key.
+(NULL inputs ignored, NULL when no earlier value) and ``last`` (the previous
+row's value, NULL for a key's first row).  NULL keys form one key.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType, StructField, StructType
 
 from lakeledger.sources.tables import checkpoint_root
 
 AGGREGATES = ("sum", "min", "last")
-_PID = "_pid"
-_NULL_KEY = "\0null"
-_INTEGRAL = (LongType, IntegerType, ShortType, ByteType)
-
-
-def _missing(v) -> bool:
-    return v is None or (not isinstance(v, str) and pd.isna(v))
+_AT, _RANGE = "_at", "_range"
 
 
-def _combine(agg: str, earlier, later):
-    """Aggregate of two consecutive non-empty segments (``earlier`` first)."""
+def _within(agg: str, column: str) -> Column:
+    """The aggregate of a set of rows.  The last value is kept in a struct, which tells a NULL value from no row."""
     if agg == "last":
-        return later
-    if _missing(earlier):
-        return later
-    if _missing(later):
-        return earlier
-    return earlier + later if agg == "sum" else min(earlier, later)
+        return F.max_by(F.struct(F.col(column).alias("v")), _AT)
+    return F.sum(column) if agg == "sum" else F.min(column)
 
 
-def _segment(agg: str, values: pd.Series):
+def _across(agg: str, earlier: Column, later: Column) -> Column:
+    """The aggregate of two consecutive sets of rows from theirs; either may be NULL."""
     if agg == "last":
-        v = values.iloc[-1]
-        return None if _missing(v) else v
-    v = values.dropna()
-    if v.empty:
-        return None
-    return v.sum() if agg == "sum" else v.min()
-
-
-def _exclusive(agg: str, values: pd.Series, group: pd.Series, integral: bool) -> pd.Series:
-    """Per row: aggregate over the strictly earlier rows of its group within this partition.
-
-    Accumulates over NULL-filled values and counts the non-NULL earlier
-    values separately, so a NULL row neither breaks the running aggregate
-    nor turns the next row's result NULL.
-    """
-    by = lambda s: s.groupby(group, sort=False, dropna=False)
-    if integral:
-        values = values.astype("Int64")
-    if agg == "last":
-        return by(values).shift(1)
-    seen = by(by(values.notna().astype("int64")).cumsum()).shift(1)
-    if agg == "sum":
-        acc = by(by(values.fillna(0)).cumsum()).shift(1)
-    else:
-        top = np.iinfo("int64").max if integral else np.inf
-        acc = by(by(values.fillna(top)).cummin()).shift(1)
-    return acc.where(seen > 0)
-
-
-def _groups(part: pd.DataFrame, key: str) -> pd.Series:
-    return part[key].astype(object).where(part[key].notna(), _NULL_KEY)
-
-
-def _carries(summaries: list, specs: dict) -> dict[int, dict]:
-    """Carry per partition id from partition summaries, in one pass in partition order."""
-    carries: dict[int, dict] = {}
-    run_key, run = None, None
-    for s in sorted(summaries, key=lambda r: r[_PID]):
-        first = _NULL_KEY if s["first_null"] else s["first_key"]
-        last = _NULL_KEY if s["last_null"] else s["last_key"]
-        if run is not None and run_key == first:
-            carries[s[_PID]] = dict(run)
-        segment = {name: s[f"seg_{name}"] for name in specs}
-        if run is not None and run_key == first == last:
-            run = {name: _combine(agg, run[name], segment[name]) for name, (agg, _) in specs.items()}
-        else:
-            run_key, run = last, segment
-    return carries
+        return F.coalesce(later, earlier)["v"]
+    return F.coalesce(earlier + later, earlier, later) if agg == "sum" else F.least(earlier, later)
 
 
 def prefix_aggregates(df: DataFrame, key: str, order: list[Column], specs: dict[str, tuple[str, str]],
@@ -115,52 +53,20 @@ def prefix_aggregates(df: DataFrame, key: str, order: list[Column], specs: dict[
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordering = [F.col(key).asc_nulls_last(), *order]
     ranged = (df.repartitionByRange(n, *ordering).sortWithinPartitions(*ordering)
-              .withColumn(_PID, F.spark_partition_id()).checkpoint())
-    types = {f.name: f.dataType for f in ranged.schema.fields}
-
-    summary_schema = StructType(
-        [StructField(_PID, IntegerType()), StructField("first_key", types[key]), StructField("last_key", types[key]),
-         StructField("first_null", IntegerType()), StructField("last_null", IntegerType())]
-        + [StructField(f"seg_{name}", types[col]) for name, (_, col) in specs.items()])
-
-    integral = {name for name, (_, col) in specs.items() if isinstance(types[col], _INTEGRAL)}
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        part = pd.concat(frames, ignore_index=True)
-        groups = _groups(part, key)
-        tail = part[groups == groups.iloc[-1]]
-        row = {_PID: int(part[_PID].iloc[0]), "first_key": part[key].iloc[0], "last_key": part[key].iloc[-1],
-               "first_null": int(_missing(part[key].iloc[0])), "last_null": int(_missing(part[key].iloc[-1]))}
-        for name, (agg, col) in specs.items():
-            v = _segment(agg, tail[col])
-            row[f"seg_{name}"] = None if _missing(v) else (int(v) if name in integral else v)
-        yield pd.DataFrame([row], dtype=object)
-
-    summaries = ranged.mapInPandas(summarize, summary_schema).collect()
-    carry = spark.sparkContext.broadcast(_carries([r.asDict() for r in summaries], specs))
-    out_schema = StructType([f for f in ranged.schema.fields if f.name != _PID]
-                            + [StructField(name, types[col]) for name, (_, col) in specs.items()])
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        part = pd.concat(frames, ignore_index=True)
-        c = carry.value.get(int(part[_PID].iloc[0]))
-        groups = _groups(part, key)
-        first = (groups == groups.iloc[0]).to_numpy()
-        for name, (agg, col) in specs.items():
-            local = _exclusive(agg, part[col], groups, name in integral).astype(object)
-            local = local.where(local.notna(), None)
-            if c is not None:
-                if agg == "last":
-                    local.iloc[0] = c[name]
-                elif not _missing(c[name]):
-                    local[first] = [_combine(agg, c[name], v) for v in local[first]]
-            part[name] = local.astype("Int64") if name in integral else local
-        yield part.drop(columns=[_PID])
-
-    return ranged.mapInPandas(scan, out_schema)
+              .withColumn(_AT, F.monotonically_increasing_id()).withColumn(_RANGE, F.spark_partition_id()).checkpoint())
+
+    ranges = Window.partitionBy(key).orderBy(_RANGE)
+    before = ranges.rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(key, _RANGE).agg(*[_within(agg, c).alias(name) for name, (agg, c) in specs.items()],
+                                             F.max(_AT).alias(_AT))
+    over_ranges = {"sum": F.sum, "min": F.min, "last": F.last}
+    carries = (totals.select(F.col(key).alias("_key"), F.col(_RANGE).alias("_into"), F.row_number().over(ranges).alias("_nth"),
+                             *[over_ranges[agg](name).over(before).alias(f"_carry_{name}") for name, (agg, _) in specs.items()])
+               .where("_nth > 1").drop("_nth"))
+
+    earlier = Window.partitionBy(key, _RANGE).orderBy(_AT).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.select("*", *[_within(agg, c).over(earlier).alias(f"_local_{name}") for name, (agg, c) in specs.items()])
+    joined = local.join(F.broadcast(carries), F.col(key).eqNullSafe(F.col("_key")) & (F.col(_RANGE) == F.col("_into")), "left")
+    return joined.select(*df.columns, *[
+        _across(agg, F.col(f"_carry_{name}"), F.col(f"_local_{name}")).cast(df.schema[c].dataType).alias(name)
+        for name, (agg, c) in specs.items()])

@@ -2,8 +2,7 @@
 
 Sources are JDBC tables (the production case: each key range becomes one
 database query, so the copy runs as many parallel readers) or any DataFrame
-(a catalog table or a folder of files, where each range becomes a filter that
-skips row groups by their key statistics).  Bounds are measured live before
+(a catalog table or a folder of files, scanned once and written in key ranges).  Bounds are measured live before
 splitting.  A manifest copy records each finished table in a progress folder,
 so a restarted run skips finished tables and rewrites the unfinished one from
 scratch.
@@ -30,7 +29,7 @@ MANIFEST_TABLES = ("t_customer", "t_customer_install_info", "t_whitelist_old_cus
                    "t_record_contact", "t_record_file", "t_contact")
 KEYED_TABLES = tuple(t for t in MANIFEST_TABLES if t != "t_whitelist_old_customer")
 # A key range read from files should cover at least this many keys: narrower
-# ranges only add scans that skip the same row groups.
+# ranges only make small files.
 FILE_KEYS_PER_RANGE = 10_000
 
 

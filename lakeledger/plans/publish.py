@@ -15,6 +15,8 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import and_
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,8 +51,7 @@ def publish_snapshot(spark: SparkSession, df: DataFrame, target: str, staging: s
     per_partition = staged.groupBy(*PARTITIONS).count().collect()
     storage.overwrite_partitioned(staged, target, PARTITIONS, fmt)
     if table is not None:
-        values = (tuple(r[c] for c in PARTITIONS) for r in per_partition)
-        present = {v for v in values if None not in v}
+        present = {tuple(r[c] for c in PARTITIONS) for r in per_partition}
         catalog.register_partitions(spark, table, present, PARTITIONS)
         spark.catalog.refreshTable(table)
     storage.remove_own_folder(spark, staging)
@@ -105,25 +106,24 @@ def merge_database(spark: SparkSession, databases: dict[str, str], run_ts: datet
 
 def _in_partitions(values: set[tuple]) -> Column:
     """A predicate on the partition columns only, so the catalog prunes the listing."""
-    if not values:
-        return F.lit(False)
-    keys = [f"{y}/{m}/{d}" for y, m, d in sorted(values)]
-    return F.concat_ws("/", F.col("year").cast("string"), F.col("month"), F.col("day")).isin(*keys)
+    folders = ["/".join("" if v is None else str(v) for v in date) for date in values]
+    return F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in PARTITIONS]).isin(folders)
 
 
 def merge_changed_partitions(spark: SparkSession, table: str, log: DataFrame, lower: datetime | None,
                              upper: datetime | None, staging: str, key: str = "id",
-                             fmt: str = storage.DEFAULT_FORMAT, full_rewrite_share: float = 0.5) -> Published:
+                             fmt: str = storage.DEFAULT_FORMAT) -> Published:
     """Apply a change window to a partitioned catalog snapshot, rewriting only the dates it affects.
 
-    Affected dates are the old dates of every changed key plus the dates of
-    the new winners.  Their new content (untouched rows plus winners) is
-    staged, then those partitions are replaced; a date left without rows gets
-    an empty write and is dropped from the catalog.  The rest of the snapshot
-    is neither read in full nor rewritten: finding the old dates scans only
-    the key and partition columns.  When the window affects more than
-    ``full_rewrite_share`` of the listed dates, one staged rewrite of the
-    whole snapshot is cheaper and is published instead.
+    Affected dates are the old dates of every changed key, the NULL date
+    included, plus the dates of the new winners.  Their new content (untouched
+    rows plus winners) is staged, then those partitions are replaced; a date
+    left without rows gets an empty write and is dropped from the catalog.
+    The rest of the snapshot is neither read in full nor rewritten: finding
+    the old dates scans only the key and partition columns.
+
+    The keys of the snapshot must be unique; a snapshot that repeats keys
+    needs one full merge (:func:`publish_snapshot` of ``apply_changes``) first.
     """
     snapshot = spark.table(table)
     columns = snapshot.columns
@@ -136,30 +136,20 @@ def merge_changed_partitions(spark: SparkSession, table: str, log: DataFrame, lo
     changed_old = snapshot.join(keys, snapshot[key].eqNullSafe(keys["_k"]), "left_semi")
     untouched = snapshot.join(keys, snapshot[key].eqNullSafe(keys["_k"]), "left_anti").select(*columns)
     old_dates = catalog.partition_values(changed_old, PARTITIONS)
-    listed = catalog.listed_partitions(spark, table, PARTITIONS)
-    full = lambda rows: len(rows) > full_rewrite_share * max(1, len(listed))
-    if full(old_dates):
-        merged = cdc.apply_changes(changed_old, changes, None, None, key).select(*columns)
-        published = publish_snapshot(spark, untouched.unionByName(merged), target, f"{staging}/full", table, fmt)
-        storage.remove_own_folder(spark, staging)
-        return published
     merged = cdc.apply_changes(changed_old, changes, None, None, key).select(*columns)
     storage.overwrite(merged, f"{staging}/winners", fmt)
     winners = storage.read_folder(spark, f"{staging}/winners", merged.schema, fmt)
     affected = old_dates | catalog.partition_values(winners, PARTITIONS)
-    if full(affected):
-        published = publish_snapshot(spark, untouched.unionByName(winners), target, f"{staging}/full", table, fmt)
-        storage.remove_own_folder(spark, staging)
-        return published
     kept = untouched.where(_in_partitions(affected))
     storage.overwrite(kept.unionByName(winners), f"{staging}/partitions", fmt)
     fresh = storage.read_folder(spark, f"{staging}/partitions", merged.schema, fmt)
     storage.overwrite_present_partitions(fresh, target, PARTITIONS, fmt)
     filled = catalog.partition_values(fresh, PARTITIONS)
     data_schema = StructType([f for f in merged.schema.fields if f.name not in PARTITIONS])
-    for year, month, day in sorted(affected - filled):
-        storage.overwrite(spark.createDataFrame([], data_schema), f"{target}/year={year}/month={month}/day={day}",
-                          fmt)
+    for date in affected - filled:
+        folder = "/".join(f"{c}={catalog.NULL_PARTITION if v is None else v}" for c, v in zip(PARTITIONS, date))
+        storage.overwrite(spark.createDataFrame([], data_schema), f"{target}/{folder}", fmt)
+    listed = catalog.listed_partitions(spark, table, PARTITIONS)
     catalog.register_partitions(spark, table, (listed | filled) - (affected - filled), PARTITIONS)
     spark.catalog.refreshTable(table)
     storage.remove_own_folder(spark, staging)
@@ -169,13 +159,14 @@ def merge_changed_partitions(spark: SparkSession, table: str, log: DataFrame, lo
 
 def partition_row_counts(spark: SparkSession, table: str) -> DataFrame:
     """Partitions the catalog lists for ``table`` with the number of rows in each."""
-    listed = sorted(catalog.listed_partitions(spark, table, PARTITIONS))
+    listed = list(catalog.listed_partitions(spark, table, PARTITIONS))
     schema = StructType([StructField("year", IntegerType()), StructField("month", StringType()),
                          StructField("day", StringType())])
     parts = spark.createDataFrame(listed, schema)
     counts = spark.table(table).groupBy(*PARTITIONS).agg(F.count(F.lit(1)).alias("rows"))
-    return parts.join(counts, list(PARTITIONS), "left").select(
-        *PARTITIONS, F.coalesce(F.col("rows"), F.lit(0)).alias("rows"))
+    same = reduce(and_, [parts[c].eqNullSafe(counts[c]) for c in PARTITIONS])
+    return parts.join(counts, same, "left").select(
+        *[parts[c] for c in PARTITIONS], F.coalesce(F.col("rows"), F.lit(0)).alias("rows"))
 
 
 def run_daily_merges(spark: SparkSession, initial: DataFrame, log: DataFrame, run_times: list[datetime],

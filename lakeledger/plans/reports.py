@@ -100,20 +100,11 @@ def time_to_issue(loans: DataFrame, status_log: DataFrame) -> DataFrame:
 
 
 def status_transitions(status_log: DataFrame) -> DataFrame:
-    """Counts of consecutive status pairs within each loan's log.
-
-    Each row's predecessor comes from prefix aggregates over the log
-    range-partitioned by (loan, time, id), so a loan with a huge history is
-    spread over several tasks instead of one window partition.
-    """
-    rows = (status_log.where(F.col("loan_app_id").isNotNull())
-            .select("loan_app_id", "create_time", "id", "new_status", F.lit(1).cast("bigint").alias("_one")))
-    steps = prefix_aggregates(rows, "loan_app_id",
-                              [F.col("create_time").asc_nulls_last(), F.col("id").asc_nulls_last()],
-                              {"from_status": ("last", "new_status"), "_earlier": ("sum", "_one")})
-    return (steps.where(F.col("_earlier").isNotNull())
-            .groupBy("from_status", F.col("new_status").alias("to_status"))
-            .agg(F.count(F.lit(1)).alias("transitions")))
+    """Counts of consecutive status pairs within each loan's log."""
+    log = Window.partitionBy("loan_app_id").orderBy(F.col("create_time").asc_nulls_last(), F.col("id").asc_nulls_last())
+    steps = status_log.where(F.col("loan_app_id").isNotNull()).select(
+        F.lag("new_status").over(log).alias("from_status"), F.col("new_status").alias("to_status"), F.row_number().over(log).alias("nth"))
+    return steps.where("nth > 1").groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
 
 
 def daily_issue_volume(loans: DataFrame, status_log: DataFrame, schedule: Schedule = DEFAULT) -> DataFrame:

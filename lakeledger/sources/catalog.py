@@ -6,8 +6,6 @@ rows.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,7 +27,7 @@ def qualified(database: str, table: str) -> str:
 
 def _sql_literal(value) -> str:
     if value is None:
-        raise ValueError("NULL partition values cannot be registered")
+        return "NULL"
     if isinstance(value, (int,)):
         return str(value)
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -69,18 +67,15 @@ def listed_partitions(spark: SparkSession, name: str, by: tuple[str, ...]) -> se
 
 def partition_values(df: DataFrame, by: tuple[str, ...]) -> set[tuple]:
     """Distinct partition values present in ``df`` (a handful of dates, aggregated on the cluster)."""
-    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in by])
-    return {tuple(r) for r in df.select(*by).where(complete).distinct().collect()}
+    return {tuple(r) for r in df.select(*by).distinct().collect()}
 
 
 def register_partitions(spark: SparkSession, name: str, present: set[tuple],
                         by: tuple[str, ...] = ("year", "month", "day")) -> tuple[int, int]:
     """Make the catalog list exactly ``present``: add missing partitions
-    (idempotently) and drop those that no longer hold rows.  Partitions with
-    a NULL value are left as they are.  Returns (added, dropped)."""
-    listed = {v for v in listed_partitions(spark, name, by) if None not in v}
-    to_add = sorted(v for v in present - listed if None not in v)
-    to_drop = sorted(listed - present)
+    (idempotently) and drop those that no longer hold rows.  Returns (added, dropped)."""
+    listed = listed_partitions(spark, name, by)
+    to_add, to_drop = list(present - listed), list(listed - present)
     for i in range(0, len(to_add), _PARTITION_BATCH):
         specs = " ".join(partition_spec(by, v) for v in to_add[i:i + _PARTITION_BATCH])
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {specs}")

@@ -1,8 +1,9 @@
 """Sources copied by parallel key-range reads: JDBC tables and any DataFrame.
 
 A copy first measures the live key bounds (so stale hints cannot skew the
-splits), then reads ``n`` key ranges in parallel.  The first range also takes
-NULL keys and keys below the lower bound, the last range takes keys above the
+splits), then copies ``n`` key ranges in parallel: a database gets one query for
+each range, files are scanned once.  In queries the first range also takes NULL
+keys and keys below the lower bound and the last range takes keys above the
 upper bound, so every row is read exactly once whatever the bounds.  A source
 without a key, or with no non-NULL key, is read in one unsplit scan.
 """
@@ -10,7 +11,6 @@ without a key, or with no non-NULL key, is read in one unsplit scan.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,19 +67,19 @@ class JdbcSource:
     def read_all(self, spark: SparkSession) -> DataFrame:
         return self._reader(spark).option("dbtable", self.table).load()
 
-    def read_ranges(self, spark: SparkSession, predicates: list[str]) -> DataFrame:
+    def read_ranges(self, spark: SparkSession, lower: int, upper: int, n: int) -> DataFrame:
+        """One database query for each key range."""
         props = dict(self.properties)
         props.setdefault("fetchsize", str(self.fetch_size))
-        preds = [p.replace("`", '"') for p in predicates]
+        preds = [p.replace("`", '"') for p in key_range_predicates(self.key, lower, upper, n)]
         return spark.read.jdbc(self.url, self.table, predicates=preds, properties=props)
 
 
 @dataclass(frozen=True)
 class FrameSource:
-    """Any DataFrame (a catalog table, a folder of files) copied the same way.
+    """Any DataFrame (a catalog table, a folder of files), scanned once and dealt out by key range.
 
-    Each key range becomes a filter on the scan, which the file reader uses to
-    skip row groups whose key statistics lie outside the range.
+    Each file of the copy then holds one range, so later reads of a few keys skip the others.
     """
 
     table: str
@@ -97,9 +97,13 @@ class FrameSource:
     def read_all(self, spark: SparkSession) -> DataFrame:
         return self.frame
 
-    def read_ranges(self, spark: SparkSession, predicates: list[str]) -> DataFrame:
-        parts = [self.frame.where(F.expr(p)) for p in predicates]
-        return reduce(lambda a, b: a.unionByName(b), parts)
+    def read_ranges(self, spark: SparkSession, lower: int, upper: int, n: int) -> DataFrame:
+        if n <= 1:
+            return self.frame
+        stride = (upper - lower + 1) // n or 1
+        part = F.least(F.floor((F.col(self.key) - lower) / stride), F.lit(n - 1))
+        unkeyed = F.spark_partition_id() % n  # rows without a key stay spread as they are stored
+        return self.frame.repartitionById(n, F.coalesce(part, unkeyed).cast("int"))
 
 
 def has_key(source, spark: SparkSession) -> bool:
@@ -122,4 +126,4 @@ def ranged_read(spark: SparkSession, source, max_splits: int = 1000,
     if lo is None or hi is None:
         return source.read_all(spark), None, None, 1
     n = split_count(lo, hi, max_splits, min_keys_per_split)
-    return source.read_ranges(spark, key_range_predicates(source.key, lo, hi, n)), lo, hi, n
+    return source.read_ranges(spark, lo, hi, n), lo, hi, n

@@ -90,8 +90,7 @@ def test_partition_scoped_merge(spark, tmp_path):
          (day(20), 3, "insert", 99, "n", 2024, "01", "20")],
         "etldate timestamp, etlindex bigint, kind string, id bigint, v string, year int, month string, day string")
     out = publish.merge_changed_partitions(spark, table, log, utc(2024, 1, 19, 15),
-                                           utc(2024, 1, 20, 23, 59, 59, 999000), f"{root}/staging1",
-                                           full_rewrite_share=1.0)
+                                           utc(2024, 1, 20, 23, 59, 59, 999000), f"{root}/staging1")
     got = sorted((r.id, r.v, r.day) for r in spark.table(table).collect())
     assert got == [(1, "a", "10"), (2, "b", "20"), (3, "a", "12"), (99, "n", "20")]
     assert (out.rows, out.partitions) == (4, 3)
@@ -101,9 +100,23 @@ def test_partition_scoped_merge(spark, tmp_path):
     assert sorted(storage.list_files(spark, f"{path}/year=2024/month=01/day=12")) == untouched_files
 
 
-@pytest.mark.parametrize("share", [0.5, 10.0])
-def test_database_merge_paths_match_sql(spark, tables_dir, duck, share):
-    """Both the date-scoped rewrite and the full rewrite publish the merge result."""
+def test_merge_moves_a_row_out_of_the_null_date(spark, tmp_path):
+    root = str(tmp_path)
+    schema = "etldate timestamp, id bigint, v string, year int, month string, day string"
+    snap = spark.createDataFrame([(None, 1, "old", None, None, None), (utc(2024, 1, 5), 2, "kept", 2024, "01", "05")], schema)
+    catalog.ensure_database(spark, "null_date_test", f"{root}/db")
+    table = "null_date_test.snap"
+    publish.create_snapshot_table(spark, table, f"{root}/snap", snap.schema)
+    publish.publish_snapshot(spark, snap, f"{root}/snap", f"{root}/staging0", table)
+    assert spark.table(table).count() == 2
+    log = spark.createDataFrame([(utc(2024, 1, 20), 1, "update", 1, "new", 2024, "01", "20")],
+                                "etldate timestamp, etlindex bigint, kind string, id bigint, v string, year int, month string, day string")
+    publish.merge_changed_partitions(spark, table, log, None, None, f"{root}/staging1")
+    for rows in (spark.table(table), storage.read_folder(spark, f"{root}/snap", snap.schema)):
+        assert sorted((r.id, r.v) for r in rows.collect()) == [(1, "new"), (2, "kept")]
+
+
+def test_database_merge_matches_sql(spark, tables_dir, duck):
     from lakeledger.plans.merge import APPLY_CHANGES_SQL
     from lakeledger.plans.settings import DEFAULT
     from lakeledger.functions.timeparts import daily_run_window
@@ -119,8 +132,7 @@ def test_database_merge_paths_match_sql(spark, tables_dir, duck, share):
     publish.create_snapshot_table(spark, table, f"{root}/snap", loans.schema)
     publish.publish_snapshot(spark, loans, f"{root}/snap", f"{root}/staging0", table)
     lower, upper = daily_run_window(DEFAULT.run_ts)
-    publish.merge_changed_partitions(spark, table, t["t_loan_app_changes"], lower, upper, f"{root}/staging1",
-                                     full_rewrite_share=share)
+    publish.merge_changed_partitions(spark, table, t["t_loan_app_changes"], lower, upper, f"{root}/staging1")
     assert_same(spark.table(table), duck, APPLY_CHANGES_SQL)
 
 
