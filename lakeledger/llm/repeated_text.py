@@ -201,17 +201,23 @@ def kept_text(texts: pa.Array, runs: pa.Array) -> pa.Array:
 
 
 def repeated_runs(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(id, runs) of every document with bytes to remove; runs (start, end) may overlap."""
+    """(id, runs) of every document that is the first with its text; runs (start, end) of bytes to remove may overlap.
+
+    A text of ``LENGTH`` bytes or more that an earlier document has goes whole, so such documents are neither cut into
+    passages nor listed here.  Shorter texts aren't listed either."""
     spark, folder = documents.sparkSession, run_folder(documents.sparkSession, "repeated-text")
     rows = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where(F.octet_length("text") >= LENGTH)
+    rows.groupBy(F.sha2("text", 256)).agg(F.min("id").alias("id")).select("id").write.parquet(f"{folder}/firsts")
+    firsts = spark.read.parquet(f"{folder}/firsts")
     found = rows.mapInArrow(find_anchors, "key long, id long, first long, again boolean")
     repeated = found.selectExpr("id", "first", "again or count(*) over (partition by key) > 1 as repeated").where("repeated")
-    wanted = repeated.groupBy("id").agg(F.collect_list("first").alias("wanted"))
+    wanted = repeated.groupBy("id").agg(F.collect_list("first").alias("wanted")).join(firsts, "id")
     passages = rows.join(wanted.hint("merge"), "id").select("id", "text", "wanted").sortWithinPartitions("id").mapInArrow(
         cut_passages, "anchor long, id long, first long, last long, passage binary")
     shards = passages.repartition("anchor").sortWithinPartitions("anchor", "id", "first")
     shards.mapInArrow(find_repeats, "id long, start long, end long").write.parquet(f"{folder}/runs")
-    return spark.read.parquet(f"{folder}/runs").groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
+    runs = spark.read.parquet(f"{folder}/runs").groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
+    return firsts.join(runs, "id", "left").select("id", F.coalesce("runs", F.array().cast(runs.schema["runs"].dataType)).alias("runs"))
 
 
 def without_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -222,7 +228,9 @@ def without_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     """
     runs = repeated_runs(documents, doc_id, text)
     rows = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).join(runs.hint("merge"), "id", "left")
-    kept = rows.select(F.col("id").alias("doc_id"), kept_text("text", "runs").alias("k"))
+    size = F.octet_length("text").cast("long")
+    whole = F.when(size >= LENGTH, F.array(F.struct(F.lit(0).cast("long").alias("start"), size.alias("end"))))
+    kept = rows.select(F.col("id").alias("doc_id"), kept_text("text", F.coalesce("runs", whole)).alias("k"))
     return kept.select("doc_id", "k.n_bytes", "k.n_removed", "k.n_spans", F.col("k.kept").alias("kept_sha256"))
 
 
