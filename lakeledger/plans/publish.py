@@ -248,6 +248,21 @@ def run_snapshot_bootstrap(spark: SparkSession, tables_dir: str, folder: str | N
     return spark.table(table)
 
 
+def partition_sizes(spark: SparkSession, path: str, schema: StructType, fmt: str = storage.DEFAULT_FORMAT) -> DataFrame:
+    """Rows and stored bytes of every date partition of a published snapshot.  Each scan task counts its own files' rows."""
+    stored = storage.read_folder(spark, path, schema, fmt)
+    files = stored.groupBy(*PARTITIONS, "_metadata.file_path").agg(F.count("*").alias("rows"), F.max("_metadata.file_size").alias("bytes"))
+    return files.groupBy(*PARTITIONS).agg(F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes"))
+
+
+def run_snapshot_partition_sizes(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish the loans by date and size up the partitions."""
+    loans = Tables(spark, tables_dir)["t_loan_app"]
+    path = folder or run_folder(spark, "partition-sizes")
+    storage.overwrite_partitioned(loans, path, PARTITIONS)
+    return partition_sizes(spark, path, loans.schema)
+
+
 # --- The same results in plain SQL ---
 
 # Consecutive daily windows overlap, so running them in order equals one merge
