@@ -120,17 +120,34 @@ def _passages(parts: list[tuple]) -> pa.RecordBatch:
 
 
 def suffix_ranks(data: np.ndarray) -> np.ndarray:
-    """Equal for places that share their next LENGTH bytes, and ordered as those strings are."""
-    padded = np.concatenate((data, np.zeros(LENGTH, np.uint8)))
+    """Equal for places that share their next LENGTH bytes, and ordered as those strings are.
+
+    The rank of a suffix is the number of smaller ones.  So a group of equal ranks can be split without touching the others,
+    and a suffix that stands alone is never sorted again."""
+    padded = np.concatenate((data, np.zeros(8, np.uint8)))
     key = np.zeros(len(data), np.uint64)
     for i in range(8):
         key = key << np.uint64(8) | padded[i:i + len(data)]
-    rank, depth = np.unique(key, return_inverse=True)[1].astype(np.uint64), 8
-    while depth < LENGTH:
+    rank, group, depth = np.zeros(len(data) + LENGTH, np.uint64), np.arange(len(data)), 8
+    while True:
+        order = np.argsort(key)
+        group, key = group[order], key[order]
+        first = np.concatenate(([True], key[1:] != key[:-1]))[:len(key)]
+        begins = np.flatnonzero(first)
+        sizes = np.diff(np.append(begins, len(key)))
+        if depth == 8:
+            start = begins
+        else:  # a group keeps its rank; what is split off counts the members before it
+            old = key[begins] >> np.uint64(32)
+            heads = np.concatenate(([True], old[1:] != old[:-1]))[:len(old)]
+            start = old.astype(np.int64) + begins - np.repeat(begins[heads], np.diff(np.append(np.flatnonzero(heads), len(old))))
+        rank[group] = np.repeat(start, sizes).astype(np.uint64)
+        group = group[np.repeat(sizes > 1, sizes)]
+        if depth == LENGTH or not len(group):
+            return rank[:len(data)]
         step = min(depth, LENGTH - depth)
-        further = np.concatenate((rank[step:], np.zeros(step, np.uint64)))
-        rank, depth = np.unique(rank << np.uint64(32) | further, return_inverse=True)[1].astype(np.uint64), depth + step
-    return rank
+        key = rank[group] << np.uint64(32) | rank[group + step]
+        depth += step
 
 
 def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
