@@ -7,9 +7,9 @@ similarity.  The number of darts thrown depends on the size of the signature, ha
 
 Texts that agree in a whole band of places are candidates, and an exact comparison of their shingles decides.  Equal texts
 are folded into one representative first.  In every band each candidate is compared with the first of its group, which
-settles large groups of copies in one step per copy.  Where several classes remain in a group, each is compared with its
-next few neighbours, ordered so that texts which agree in a second band stand together; this repeats, with classes merged
-and neighbours changed, until a round links nothing new.  Every round is linear in the number of rows.
+settles large groups of copies in one step per copy.  Where a group still spans several classes, every text of it is
+compared with every text of the other classes.  Such groups are cut into cells of bounded size, and each pair of cells is
+compared on its own, so that a large group spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
@@ -28,10 +28,11 @@ from lakeledger.sources.tables import read_table, run_folder
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-NEIGHBOURS = 8
 COORDINATES, BANDS = 100, 20
 #: Darts per text beyond the COORDINATES * ln(COORDINATES) that fill every place on average.
 SPARE_DARTS = 6 * COORDINATES
+#: Weight units in a cell of a band group, and what a text counts for besides its own.
+CELL_UNITS, TEXT_UNITS = 1 << 18, 100
 
 
 def weight_units(pieces: Words) -> np.ndarray:
@@ -131,17 +132,10 @@ def duplicate_classes(documents: DataFrame, doc_id: str = "doc_id", text: str =
     tested = shared.where("rep != first").select(F.col("first").alias("a"), F.col("rep").alias("b")).distinct()
     _similar(tested, units).write.parquet(f"{folder}/links-0")
     links = spark.read.parquet(f"{folder}/links-0")
-    classes, round_ = _classes(links), 1
-    while True:
-        following = Window.partitionBy("band").orderBy(F.xxhash64("beside", F.lit(round_)), "rep").rowsBetween(1, NEIGHBOURS)
-        pairs = (_still_apart(shared, classes).select(F.col("rep").alias("a"), F.collect_list("rep").over(following).alias("next"))
-                 .select("a", F.explode("next").alias("b")).distinct())
-        _similar(pairs, units).write.parquet(f"{folder}/links-{round_}")
-        found = spark.read.parquet(f"{folder}/links-{round_}")
-        if found.isEmpty():
-            break
-        links, round_ = links.unionByName(found), round_ + 1
-        classes = _classes(links)
+    _still_apart(shared, _classes(links), units).write.parquet(f"{folder}/apart")
+    _links_across(spark.read.parquet(f"{folder}/apart"), units).write.parquet(f"{folder}/links-1")
+    links = links.unionByName(spark.read.parquet(f"{folder}/links-1"))
+    classes = _classes(links)
     linked = (links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
               .select(F.explode(F.array("a", "b")).alias("rep")).groupBy("rep").count())
     by_text = (texts.select("key", "rep").join(classes, "rep", "left").join(linked, "rep", "left")
@@ -155,12 +149,66 @@ def _classes(links: DataFrame) -> DataFrame:
     return connected_components(links, "a", "b", "rep", "class")
 
 
-def _still_apart(shared: DataFrame, classes: DataFrame) -> DataFrame:
-    """One representative of each class in every band group that spans several classes."""
-    members = (shared.join(classes, "rep", "left").groupBy("band", F.coalesce("class", "rep").alias("class"))
-               .agg(F.min("rep").alias("rep"), F.min_by("beside", "rep").alias("beside")))
-    several = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    return members.join(several, "band").select("band", "rep", "beside")
+def _still_apart(shared: DataFrame, classes: DataFrame, units: DataFrame) -> DataFrame:
+    """(band, rep, class, weight) of every text in the band groups that span several classes."""
+    members = shared.join(classes, "rep", "left").select("band", "rep", F.coalesce("class", "rep").alias("class"))
+    several = members.groupBy("band").agg((F.min("class") != F.max("class")).alias("several")).where("several").select("band")
+    weights = units.select(F.col("id").alias("rep"), (F.size("units") + TEXT_UNITS).cast("long").alias("weight"))
+    return members.join(several, "band").join(weights, "rep")
+
+
+def _links_across(apart: DataFrame, units: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all classes with similar texts in a common band group.
+
+    A class that fills a cell has cells of its own, which needn't be compared with each other; smaller ones share cells."""
+    classes = apart.groupBy("band", "class").agg(F.sum("weight").alias("weight")).withColumn(
+        "parts", F.when(F.col("weight") >= CELL_UNITS, F.ceil(F.col("weight") / CELL_UNITS)))
+    cells = classes.groupBy("band").agg(
+        F.ceil(F.coalesce(F.sum(F.when(F.col("parts").isNull(), F.col("weight"))), F.lit(0)) / CELL_UNITS).alias("mixed"),
+        F.collect_list(F.when(F.col("parts").isNotNull(), F.struct("class", "parts"))).alias("own"))
+    cells = cells.select("band", "mixed", F.expr("""concat(
+        transform(if(mixed > 0, sequence(1L, mixed), array()), p -> struct(cast(null as bigint) as owner, p as part)),
+        flatten(transform(own, o -> transform(sequence(1L, o.parts), p -> struct(o.class as owner, p as part)))))""").alias("cells"))
+    owned = classes.where("parts is not null").select("band", "class", "parts")
+    placed = apart.join(owned, ["band", "class"], "left").join(cells, "band").withColumn("cell", F.expr("""struct(
+        if(parts is null, null, class) as owner,
+        1L + if(parts is null, pmod(xxhash64(class), mixed), pmod(xxhash64(rep), parts)) as part)"""))
+    met = placed.select("band", "rep", "class", "cell", F.explode(F.expr(
+        "filter(cells, c -> cell.owner is null or not c.owner <=> cell.owner)")).alias("other"))
+    blocks = met.select("band", F.least("cell", "other").alias("low"), F.greatest("cell", "other").alias("high"), "rep", "class",
+                        (F.col("cell") <= F.col("other")).alias("is_low"))
+    held = blocks.join(units.select(F.col("id").alias("rep"), "units"), "rep")
+    return held.groupBy("band", "low", "high").applyInArrow(link_classes, "a long, b long").distinct()
+
+
+def link_classes(block: pa.Table) -> pa.Table:
+    """Compare the texts of two cells, or of one with itself.  Classes that a link connects count as one from then on."""
+    names, label, is_low = (block[name].to_numpy() for name in ("rep", "class", "is_low"))
+    label, lists = label.copy(), block["units"].combine_chunks()
+    row = np.repeat(np.arange(len(names)), lists.value_lengths().to_numpy())
+    held = np.unique(row.astype(np.uint64) << np.uint64(32) | lists.flatten().to_numpy().view(np.uint32))
+    sizes = np.bincount((held >> np.uint64(32)).astype(np.int64), minlength=len(names))
+    names_of_units, codes = np.unique(held & np.uint64(0xFFFFFFFF), return_inverse=True)
+    begins = np.concatenate(([0], np.cumsum(sizes)))
+    low = np.flatnonzero(is_low)
+    high = np.flatnonzero(~is_low) if 0 < len(low) < len(names) else np.arange(len(names))
+    wanted = codes[np.isin(np.repeat(np.arange(len(names)), sizes), high)]
+    at = np.cumsum(sizes[high]) - sizes[high]
+    marked, found = np.zeros(len(names_of_units), np.uint8), []
+    for i in low:
+        if (label[high] == label[i]).all():
+            continue
+        own = codes[begins[i]:begins[i + 1]]
+        marked[own] = 1
+        shared = np.add.reduceat(marked[wanted], at, dtype=np.int64)
+        marked[own] = 0
+        similar = (shared >= SIMILARITY * (sizes[i] + sizes[high] - shared)) & (label[high] != label[i])
+        if similar.any():
+            joined, first = np.unique(label[high[similar]], return_index=True)
+            found += [(names[i], b) for b in names[high[similar][first]]]
+            label[np.isin(label, joined)] = label[i]
+    a, b = np.array(found, np.int64).reshape(-1, 2).T
+    return pa.table({"a": np.ascontiguousarray(a), "b": np.ascontiguousarray(b)})
 
 
 def drop_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -57,6 +57,20 @@ def test_near_duplicates(documents, empty):
     assert near_duplicates.duplicate_classes(empty).count() == 0
 
 
+@pytest.mark.parametrize("cell_units", [near_duplicates.CELL_UNITS, 5000])
+def test_copies_unlike_each_other_meet_in_a_late_original(spark, monkeypatch, cell_units):
+    monkeypatch.setattr(near_duplicates, "CELL_UNITS", cell_units)
+    rng, original = random.Random(5), prose(50, 200).split()
+    copies = []
+    for i in range(300):
+        words = list(original)
+        for at in rng.sample(range(10, 190, 10), 4):
+            words[at] = f"changed{i}x{at}"
+        copies.append((i, " ".join(words)))
+    rows = near_duplicates.duplicate_classes(spark.createDataFrame([*copies, (1000, " ".join(original))], "doc_id long, text string")).collect()
+    assert len(rows) == 301 and {r.class_id for r in rows} == {0}
+
+
 @pytest.mark.parametrize("block_words", [2_000_000, 20])
 def test_benchmark_hits(spark, documents, empty, texts, block_words):
     words = texts[4].split()
