@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from lakeledger.sources.tables import read_table
+from lakeledger.sources.tables import read_table, run_folder
 
 ROLES = ("system", "user", "assistant")
 #: Speaker markers of each role, lower-cased.
@@ -24,7 +24,7 @@ MARKERS = {"system": ("system", "instructions", "context"),
 MARKER_TRUST = 0.98
 LENGTHS = 6
 FEATURES = 2 * LENGTHS
-#: Turns decoded together.  A longer conversation is decoded in stretches that also see the end of the one before.
+#: Turns decoded together.  A longer conversation is decoded in stretches that also see the ends of their neighbours.
 STRETCH, CONTEXT = 4096, 32
 
 
@@ -45,7 +45,7 @@ def line_feature(text: Column) -> Column:
 
 def learned(lines: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Log-probabilities of the first role, of each next role, and of each line feature by role, from marked lines."""
-    order = Window.partitionBy("conv", "stretch").orderBy("turn", "text")
+    order = Window.partitionBy("conv", "stretch").orderBy("row", "turn", "text")
     seen = (lines.where("not context").withColumn("before", F.coalesce(F.lag("marked").over(order), F.lit(len(ROLES))))
             .where("marked >= 0").groupBy("before", "marked", "feature").count().collect())
     follows, features = np.ones((len(ROLES) + 1, len(ROLES))), np.ones((len(ROLES), FEATURES))
@@ -71,6 +71,28 @@ def viterbi(first: np.ndarray, follows: np.ndarray, emitted: np.ndarray) -> np.n
     return path
 
 
+def in_stretches(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``row``, ``stretch`` and ``context``.  Conversations of up to STRETCH lines are one stretch; longer ones are
+    sorted over many tasks and cut by number of lines, whatever their turns say."""
+    spark, folder = lines.sparkSession, run_folder(lines.sparkSession, "chat-turns")
+    lines.groupBy("conv").count().where(F.col("count") > STRETCH).select(F.col("conv").alias("long")).write.parquet(f"{folder}/long")
+    long = F.broadcast(spark.read.parquet(f"{folder}/long"))
+    is_long, order = F.col("conv").eqNullSafe(F.col("long")), ("conv", "turn", "text", "tie")
+    (lines.join(long, is_long, "left_semi").withColumn("tie", F.monotonically_increasing_id()).repartitionByRange(*order)
+     .sortWithinPartitions(*order).drop("tie").withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows"))
+    rows = spark.read.parquet(f"{folder}/rows").withColumn("cell", F.floor(F.col("row") / STRETCH))
+    following = Window.partitionBy("of").orderBy("at")
+    cells = (rows.groupBy(F.col("conv").alias("of"), F.col("cell").alias("at")).agg(F.min("row").alias("low"), F.max("row").alias("high"))
+             .withColumns({"before": F.lag("at").over(following), "after": F.lead("at").over(following)}))
+    places = F.array(F.struct(F.col("cell").alias("stretch"), F.lit(False).alias("context")),
+                     F.struct(F.when(F.col("row") < F.col("low") + CONTEXT, F.col("before")).alias("stretch"), F.lit(True).alias("context")),
+                     F.struct(F.when(F.col("row") > F.col("high") - CONTEXT, F.col("after")).alias("stretch"), F.lit(True).alias("context")))
+    cut = (rows.join(F.broadcast(cells), F.col("conv").eqNullSafe(F.col("of")) & (F.col("cell") == F.col("at")))
+           .select(*lines.columns, "row", F.inline(F.filter(places, lambda place: place.stretch.isNotNull()))))
+    none = F.lit(None).cast("long")
+    return lines.join(long, is_long, "left_anti").select("*", none.alias("row"), none.alias("stretch"), F.lit(False).alias("context")).unionByName(cut)
+
+
 def canonical_turns(conversations: DataFrame, conv_id: str = "conv_id", turn: str = "turn", marker: str | None = "role",
                     text: str = "text") -> DataFrame:
     """(conv_id, turn, role, rendered) for every line.
@@ -79,36 +101,45 @@ def canonical_turns(conversations: DataFrame, conv_id: str = "conv_id", turn: st
     speaker and an end mark closes it.  A NULL text is an empty line, a NULL turn comes first, equal turns are ordered by
     text, and repeated rows stay.  Lines without a conversation id form one conversation.
     """
-    said = F.coalesce(F.col(text), F.lit(""))
-    stretch = F.floor(F.coalesce(turn, F.lit(0)) / STRETCH).cast("long")
-    near_end = F.pmod(F.coalesce(turn, F.lit(0)), F.lit(STRETCH)) >= STRETCH - CONTEXT
-    places = F.when(near_end, F.array(F.struct(stretch.alias("stretch"), F.lit(False).alias("context")),
-                                      F.struct((stretch + 1).alias("stretch"), F.lit(True).alias("context")))
-                    ).otherwise(F.array(F.struct(stretch.alias("stretch"), F.lit(False).alias("context"))))
-    lines = conversations.select(F.col(conv_id).alias("conv"), F.col(turn).alias("turn"), said.alias("text"),
-                                 marked_role(F.col(marker) if marker else F.lit(None).cast("string"), said).alias("marked"),
-                                 line_feature(said).alias("feature"), F.inline(places))
+    said, named = F.coalesce(F.col(text), F.lit("")), F.col(marker) if marker else F.lit(None).cast("string")
+    lines = in_stretches(conversations.select(F.col(conv_id).alias("conv"), F.col(turn).alias("turn"), said.alias("text"),
+                                              marked_role(named, said).alias("marked"),
+                                              line_feature(said).alias("feature")))
     first, follows, features = learned(lines)
     trust = np.log(np.full((len(ROLES), len(ROLES)), (1 - MARKER_TRUST) / 2) + np.eye(len(ROLES)) * (MARKER_TRUST - (1 - MARKER_TRUST) / 2))
+    by_marker = np.concatenate((np.zeros((1, len(ROLES))), trust))
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def roles(seen: pa.Array) -> pa.Array:
         paths = []
         for codes in seen:
             marked, feature = np.divmod(np.array(codes.as_py()), FEATURES)
-            by_marker = np.where(marked[:, None] > 0, trust[np.maximum(marked - 1, 0)], 0.0)
-            paths.append(viterbi(first, follows, by_marker + features.T[feature]))
+            paths.append(viterbi(first, follows, by_marker[marked] + features.T[feature]))
         return pa.array(paths, pa.list_(pa.int32()))
 
-    order = F.array_sort(F.collect_list(F.struct("turn", "text", "context", ((F.col("marked") + 1) * FEATURES + F.col("feature")).alias("code"))))
+    marked = F.col("marked") + 1
+    order = F.array_sort(F.collect_list(F.struct("row", "turn", "text", "context", (marked * FEATURES + F.col("feature")).alias("code"))))
     told = lines.groupBy("conv", "stretch").agg(order.alias("lines")).withColumn("roles", roles(F.col("lines.code")))
-    role = F.element_at(F.array(*map(F.lit, ROLES)), F.get("roles", F.col("i")) + 1)
-    starts = (F.col("i") == 0) | (F.get("roles", F.col("i") - 1) != F.get("roles", F.col("i")))
-    ends = F.get("roles", F.col("i") + 1).isNull() | (F.get("roles", F.col("i") + 1) != F.get("roles", F.col("i")))
-    rendered = F.concat(F.when(starts, F.concat(F.lit("<|"), role, F.lit("|>\n"))).otherwise(""), F.trim(F.col("line.text")), F.lit("\n"),
-                        F.when(ends, F.lit("<|end|>\n")).otherwise(""))
-    return (told.select("conv", "roles", F.posexplode("lines").alias("i", "line")).where("not line.context")
-            .select(F.col("conv").alias("conv_id"), F.col("line.turn").alias("turn"), role.alias("role"), rendered.alias("rendered")))
+    told = told.select("conv", "stretch", F.filter(F.arrays_zip("lines", "roles"), lambda line: ~line.lines.context).alias("own"))
+    folder = run_folder(conversations.sparkSession, "chat-turns")
+    told.where("stretch is not null").write.parquet(f"{folder}/told")
+    cut = conversations.sparkSession.read.parquet(f"{folder}/told")
+    following = Window.partitionBy("of").orderBy("at")
+    ends = (cut.select(F.col("conv").alias("of"), F.col("stretch").alias("at"), F.get("own.roles", F.lit(0)).alias("first"),
+                       F.element_at("own.roles", -1).alias("last"))
+            .select("of", "at", F.lag("last").over(following).alias("before"), F.lead("first").over(following).alias("after")))
+    cut = cut.join(F.broadcast(ends), F.col("conv").eqNullSafe(F.col("of")) & (F.col("stretch") == F.col("at"))).select("conv", "own", "before", "after")
+    none = F.lit(None).cast("int")
+    told = told.where("stretch is null").select("conv", "own", none.alias("before"), none.alias("after")).unionByName(cut)
+
+    told = told.select("conv", "before", "after", F.col("own.roles").alias("roles"), F.posexplode("own").alias("i", "line"))
+    spoken = F.col("line.roles")
+    role = F.element_at(F.array(*map(F.lit, ROLES)), spoken + 1)
+    before = F.when(F.col("i") == 0, F.col("before")).otherwise(F.get("roles", F.col("i") - 1))
+    after = F.coalesce(F.get("roles", F.col("i") + 1), "after")
+    rendered = F.concat(F.when(before.eqNullSafe(spoken), "").otherwise(F.concat(F.lit("<|"), role, F.lit("|>\n"))),
+                        F.trim(F.col("line.lines.text")), F.lit("\n"), F.when(after.eqNullSafe(spoken), "").otherwise("<|end|>\n"))
+    return told.select(F.col("conv").alias("conv_id"), F.col("line.lines.turn").alias("turn"), role.alias("role"), rendered.alias("rendered"))
 
 
 def run_canonical_turns(spark: SparkSession, tables_dir: str) -> DataFrame:

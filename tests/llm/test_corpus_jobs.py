@@ -153,3 +153,15 @@ def test_roles_are_recovered_without_markers(spark):
     rows = chat_turns.canonical_turns(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
     assert rows.count() == len(turns)
     assert rows.where("conv_id < 60").where(F.col("role") != F.when(F.col("turn") % 2 == 0, "user").otherwise("assistant")).isEmpty()
+
+
+def test_long_conversations_are_cut_by_lines_and_keep_their_marks(spark, monkeypatch):
+    monkeypatch.setattr(chat_turns, "STRETCH", 64)
+    # Made-up lines: one speaker throughout, without a conversation id, many of them without a turn.
+    turns = [(None, t if t >= 100 else None, "user", f"Line {t}") for t in range(500)]
+    lines = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    rows = [r.rendered for r in chat_turns.canonical_turns(lines).collect()]
+    assert len(rows) == 500
+    assert sum("<|user|>" in r for r in rows) == 1 and sum("<|end|>" in r for r in rows) == 1
+    cut = chat_turns.in_stretches(lines.selectExpr("conv_id as conv", "turn", "text"))
+    assert cut.groupBy("stretch").count().agg(F.max("count")).first()[0] <= 64 + 2 * chat_turns.CONTEXT
