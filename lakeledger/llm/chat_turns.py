@@ -1,8 +1,8 @@
 """Recover who speaks in chat transcripts and render the turns in one canonical form.
 
 Transcripts name speakers in many ways, or not at all.  A hidden Markov model has the roles as states and observes each
-line's speaker marker, whether it asks a question, and its length.  Markers are trusted but not blindly; what the other
-features say, and who speaks after whom, is learned by counting over all lines with a plain marker.  The Viterbi path then
+line's speaker marker, whether it asks a question, and its length.  A recorded speaker is certain, one read from the text is
+trusted but not blindly; what the other features say, and who speaks after whom, is learned by counting over all marked lines.  The Viterbi path then
 gives the most likely roles of a transcript as a whole.
 """
 
@@ -103,11 +103,12 @@ def canonical_turns(conversations: DataFrame, conv_id: str = "conv_id", turn: st
     """
     said, named = F.coalesce(F.col(text), F.lit("")), F.col(marker) if marker else F.lit(None).cast("string")
     lines = in_stretches(conversations.select(F.col(conv_id).alias("conv"), F.col(turn).alias("turn"), said.alias("text"),
-                                              marked_role(named, said).alias("marked"),
+                                              marked_role(named, said).alias("marked"), named.isNotNull().alias("recorded"),
                                               line_feature(said).alias("feature")))
     first, follows, features = learned(lines)
     trust = np.log(np.full((len(ROLES), len(ROLES)), (1 - MARKER_TRUST) / 2) + np.eye(len(ROLES)) * (MARKER_TRUST - (1 - MARKER_TRUST) / 2))
-    by_marker = np.concatenate((np.zeros((1, len(ROLES))), trust))
+    certain = np.where(np.eye(len(ROLES), dtype=bool), 0.0, -np.inf)
+    by_marker = np.concatenate((np.zeros((1, len(ROLES))), trust, certain))
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def roles(seen: pa.Array) -> pa.Array:
@@ -117,7 +118,7 @@ def canonical_turns(conversations: DataFrame, conv_id: str = "conv_id", turn: st
             paths.append(viterbi(first, follows, by_marker[marked] + features.T[feature]))
         return pa.array(paths, pa.list_(pa.int32()))
 
-    marked = F.col("marked") + 1
+    marked = F.col("marked") + 1 + F.when(F.col("recorded") & (F.col("marked") >= 0), len(ROLES)).otherwise(0)
     order = F.array_sort(F.collect_list(F.struct("row", "turn", "text", "context", (marked * FEATURES + F.col("feature")).alias("code"))))
     told = lines.groupBy("conv", "stretch").agg(order.alias("lines")).withColumn("roles", roles(F.col("lines.code")))
     told = told.select("conv", "stretch", F.filter(F.arrays_zip("lines", "roles"), lambda line: ~line.lines.context).alias("own"))

@@ -165,3 +165,10 @@ def test_long_conversations_are_cut_by_lines_and_keep_their_marks(spark, monkeyp
     assert sum("<|user|>" in r for r in rows) == 1 and sum("<|end|>" in r for r in rows) == 1
     cut = chat_turns.in_stretches(lines.selectExpr("conv_id as conv", "turn", "text"))
     assert cut.groupBy("stretch").count().agg(F.max("count")).first()[0] <= 64 + 2 * chat_turns.CONTEXT
+
+
+def test_recorded_speakers_stay(spark):
+    # Made-up chats that alternate strictly, but for one in which the user speaks twice.
+    turns = [(c, t, ("user", "assistant")[t % 2], "Fine.") for c in range(2000) for t in range(4)] + [(-1, 0, "user", "Fine."), (-1, 1, "user", "Fine.")]
+    rows = chat_turns.canonical_turns(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    assert [r.role for r in rows.where("conv_id = -1").collect()] == ["user", "user"]
