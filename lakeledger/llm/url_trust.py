@@ -2,8 +2,9 @@
 
 Rules give the first judgement.  Hosts whose pages they allow are seeds of trust, hosts whose pages they block are seeds of
 distrust, each in proportion to the share of the host's pages.  Trust follows links forward (good hosts seldom link to bad
-ones), distrust follows them backward (who links to bad hosts is suspect), both as personalised PageRank.  A host is
-blocked if its distrust reaches the threshold and exceeds its trust.
+ones) as personalised PageRank.  Distrust follows them backward: a host takes on the mean distrust of where its own links
+lead, damped, so it doesn't matter how many others link there too.  A host is blocked if its distrust reaches the threshold
+and exceeds its trust.
 """
 
 from __future__ import annotations
@@ -48,19 +49,17 @@ def longest_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...])
 
 
 def host_scores(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, tolerance: float = 1e-3) -> DataFrame:
-    """(host, trust, distrust) by personalised PageRank from ``seeds`` (host, trust, distrust) over ``links`` (source,
+    """(host, trust, distrust) spread from ``seeds`` (host, trust, distrust) over ``links`` (source,
     target, n).  Scores are in units of a seed that nothing links to."""
     checkpoint_root(seeds.sparkSession)
     out = links.groupBy("source").agg(F.sum("n").alias("out"))
-    into = links.groupBy("target").agg(F.sum("n").alias("into"))
-    edges = (links.join(out, "source").join(into, "target")
-             .select("source", "target", (F.col("n") / F.col("out")).alias("forward"), (F.col("n") / F.col("into")).alias("back")).checkpoint())
+    edges = links.join(out, "source").select("source", "target", (F.col("n") / F.col("out")).alias("share")).checkpoint()
     scores, moved = seeds.checkpoint(), edges.limit(1).count()
     while moved > tolerance:
         forward = edges.join(scores, F.col("source") == F.col("host")).select(
-            F.col("target").alias("host"), (damping * F.col("trust") * F.col("forward")).alias("trust"), F.lit(0.0).alias("distrust"))
+            F.col("target").alias("host"), (damping * F.col("trust") * F.col("share")).alias("trust"), F.lit(0.0).alias("distrust"))
         back = edges.join(scores, F.col("target") == F.col("host")).select(
-            F.col("source").alias("host"), F.lit(0.0).alias("trust"), (damping * F.col("distrust") * F.col("back")).alias("distrust"))
+            F.col("source").alias("host"), F.lit(0.0).alias("trust"), (damping * F.col("distrust") * F.col("share")).alias("distrust"))
         before = scores.select("host", F.col("trust").alias("trust_before"), F.col("distrust").alias("distrust_before"))
         now = seeds.unionByName(forward).unionByName(back).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
         change = F.greatest(F.abs(F.col("trust") - F.coalesce("trust_before", F.lit(0.0))),

@@ -137,7 +137,7 @@ def test_distrust_follows_links_backward(spark):
                                    (4, None, ""), (5, "no address", page)], "page_id long, url string, html string")
     rows = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in url_trust.judged_pages(pages).collect()}
     assert rows[1] == ("bad.net", "/a", "net/", "block") and rows[3] == ("fine.com", "/", None, "allow")
-    assert rows[2][:3] == ("links.com", "/a", None) and rows[4][:2] == ("", "")
+    assert rows[2] == ("links.com", "/a", None, "block") and rows[5][3] == "block" and rows[4][:2] == ("", "")
 
 
 def test_main_text():
