@@ -3,6 +3,7 @@
 Running text has many characters for each tag and few of them in links.  Every element gets that density, with linked text
 counted against it.  An article is the element whose children have the largest sum of densities: many dense paragraphs side
 by side.  Only elements at least as dense as the thinnest one between the page's body and its densest element compete.
+An article in several parts keeps those beside or around that element which are as dense, with their headings.
 Elements that say what they are (menus, adverts, forms, comments, ...) are left out before.
 """
 
@@ -34,6 +35,7 @@ widget""".split())
 #: An element that the start of another one of these ends.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
         "option": {"option"}}
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 SCOPES = set("table ul ol dl html body article section div".split())
 
 
@@ -124,7 +126,7 @@ def _article(elements: list[Element], pieces: list[tuple[Element, int, str]]) ->
     whole = best
     while whole and whole.name not in ("article", "main"):
         whole = whole.parent
-    inside = {id(whole or best)}
+    inside = {id(whole)} if whole else _parts(best, kept, thinnest.density())
     for element in elements:
         if id(element.parent) in inside:
             inside.add(id(element))
@@ -135,6 +137,19 @@ def _article(elements: list[Element], pieces: list[tuple[Element, int, str]]) ->
     return "\n\n".join(text for parts in blocks.values() if (text := " ".join("".join(parts).split())))
 
 
+def _parts(best: Element, kept: list[Element], least: float) -> set[int]:
+    """``best`` and, at each level above it, the elements beside it that are dense enough, with the headings among them."""
+    inside, children = {id(best)}, {}
+    for element in kept:
+        children.setdefault(id(element.parent), []).append(element)
+    while best.parent:
+        beside = [e for e in children[id(best.parent)] if e is not best]
+        if any(e.density() >= least and e.name not in HEADINGS for e in beside):
+            inside.update(id(e) for e in beside if e.density() >= least or e.name in HEADINGS)
+        best = best.parent
+    return inside
+
+
 @F.arrow_udf(StringType())
 def extracted(pages: pa.Array) -> pa.Array:
     return pa.array((main_text(page.as_py()) for page in pages), pa.string())

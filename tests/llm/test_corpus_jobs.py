@@ -147,6 +147,13 @@ def test_main_text():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<script>x") == ""
 
 
+def test_main_text_in_several_sections():
+    parts = [[prose(10 * i + j, 40) for j in range(3)] for i in range(2)]
+    sections = "".join(f"<section><h2>Part {i}</h2>" + "".join(f"<p>{p}</p>" for p in part) + "</section>" for i, part in enumerate(parts))
+    page = f"<body><div><a href=/>Home</a> <a href=/x>More</a></div><div><h1>Title</h1>{sections}</div><div>Imprint</div></body>"
+    assert main_text.main_text(page).split("\n\n") == ["Title", "Part 0", *parts[0], "Part 1", *parts[1]]
+
+
 def test_roles_are_recovered_without_markers(spark):
     turns = [(c, t, None if c % 3 == 0 and t == 1 else ("user", "assistant")[t % 2], "Why is that?" if t % 2 == 0 else "Because it is so.")
              for c in range(60) for t in range(4)] + [(99, None, None, None)]
