@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 HEAD_KEYS = 1 << 19
 #: Different keys that a task sums up before it passes them on.
-HELD_KEYS = 1 << 21
+HELD_KEYS = 1 << 20
 
 
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
