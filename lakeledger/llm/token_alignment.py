@@ -21,22 +21,25 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeledger.llm.tallies import Head, summed, tally, with_rare
-from lakeledger.llm.words import slices
+from lakeledger.llm.words import slices, text_bytes
 from lakeledger.sources.tables import read_table, run_folder
 
 CHUNK_BYTES = 1 << 16
 #: Fragments of one text that a task composes at a time.
 FAN_IN = 16
 REMEMBERED = 400_000
-#: Links handled at once, and bits of a token id in a pair.
-LINKS_AT_ONCE, ID_BITS = 1 << 20, 24
+#: Tokens handled at once, and bits of a token id in a pair.
+TOKENS_AT_ONCE, ID_BITS = 1 << 18, 24
 CUT = re.compile(r"(?<=\S) (?=\S)")
 FRAGMENT = "a binary, b binary, a_sizes binary, b_sizes binary"
 IDS = np.dtype("<u4")
+#: Marks the last token of a group.
+LAST = np.uint32(1 << 31)
 
 
 class Fragment(NamedTuple):
@@ -66,13 +69,16 @@ def compose(parts: list[Fragment]) -> Fragment:
     return Fragment(a, b, np.add.reduceat(a_sizes, starts).astype(IDS), np.add.reduceat(b_sizes, starts).astype(IDS))
 
 
-def closed(whole: Fragment) -> Fragment:
-    """The groups of a whole text: its start and end are cuts, so nothing is open."""
-    used = whole.a_sizes > 0
-    return Fragment(whole.a, whole.b, whole.a_sizes[used], whole.b_sizes[used])
-
-
-NOTHING = Fragment(*(np.zeros(0, IDS),) * 4)
+def closed(whole: Fragment | None) -> tuple[bytes, bytes]:
+    """Ids of a whole text with the last of each group marked: its start and end are cuts, so nothing is open."""
+    if whole is None:
+        return b"", b""
+    sides = []
+    for ids, sizes in ((whole.a, whole.a_sizes), (whole.b, whole.b_sizes)):
+        ids = ids.copy()
+        ids[np.cumsum(sizes[sizes > 0]) - 1] |= LAST
+        sides.append(ids.tobytes())
+    return tuple(sides)
 
 
 def byte_of_character() -> dict[str, int]:
@@ -156,8 +162,8 @@ def chunk_borders(ends: np.ndarray, size: int) -> list[int]:
 
 def align(documents: DataFrame, tokenizers: tuple[str, str], doc_id: str = "doc_id", text: str = "text",
           chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """(doc_id, row, a, b, a_sizes, b_sizes) of every document: token ids of both tokenizers as little-endian 32-bit integers,
-    and how many tokens of each every group holds.  :func:`groups` unpacks them.
+    """(doc_id, row, a, b) of every document: token ids of both tokenizers as little-endian 32-bit integers, whose highest bit
+    marks the last token of a group.  :func:`groups` unpacks them.
 
     ``tokenizers`` names a tokenizers file and a sentencepiece model, readable by all executors.  A NULL or empty text, and
     one that a tokenizer changes, has no tokens.  Repeated rows all stay; ``row`` tells them apart.
@@ -174,10 +180,9 @@ def align(documents: DataFrame, tokenizers: tuple[str, str], doc_id: str = "doc_
                 texts = [pair.stretches(text) if text else [] for text in part.to_pylist()]
                 pair.learn(texts)
                 found = [pair.tokens(stretches) if stretches else None for stretches in texts]
-                aligned = [closed(fragment(*tokens)) if tokens else NOTHING for tokens in found]
-                columns = [pa.array([x.tobytes() for x in column], pa.binary()) for column in zip(*aligned)]
+                columns = [pa.array(side, pa.binary()) for side in zip(*(closed(tokens and fragment(*tokens)) for tokens in found))]
                 same = [batch[name].slice(done, len(part)) for name in ("doc_id", "row")]
-                yield pa.RecordBatch.from_arrays([*same, *columns], ["doc_id", "row", *Fragment._fields])
+                yield pa.RecordBatch.from_arrays([*same, *columns], ["doc_id", "row", "a", "b"])
                 done += len(part)
 
     def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,7 +224,7 @@ def align(documents: DataFrame, tokenizers: tuple[str, str], doc_id: str = "doc_
                         names=["doc_id", "row", "chunk", *Fragment._fields])
 
     key = f"doc_id {documents.schema[doc_id].dataType.simpleString()}, row long"
-    rows.where(size <= chunk_bytes).mapInArrow(whole, f"{key}, {FRAGMENT}").write.option("compression", "zstd").parquet(f"{folder}/short")
+    rows.where(size <= chunk_bytes).mapInArrow(whole, f"{key}, a binary, b binary").write.option("compression", "zstd").parquet(f"{folder}/short")
     rows.where(size > chunk_bytes).mapInArrow(ranges, f"{key}, chunk long, after long, upto long, part string").write.parquet(f"{folder}/ranges")
     ranged = spark.read.parquet(f"{folder}/ranges")
     parts = ranged.repartition("row", "chunk").mapInArrow(pieces, f"{key}, chunk long, {FRAGMENT}")
@@ -232,30 +237,36 @@ def align(documents: DataFrame, tokenizers: tuple[str, str], doc_id: str = "doc_
 
     def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [Fragment(*(np.frombuffer(x, IDS) for x in text)) if None not in text else NOTHING
-                     for text in zip(*(batch[name].to_pylist() for name in Fragment._fields))]
-            columns = [pa.array([x.tobytes() for x in column], pa.binary()) for column in zip(*map(closed, texts))]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row"], *columns], ["doc_id", "row", *Fragment._fields])
+            for i, text in enumerate(zip(*(batch[name] for name in Fragment._fields))):
+                whole = Fragment(*(np.frombuffer(x.as_buffer(), IDS) for x in text)) if text[0].is_valid else None
+                sides = [pa.array([side], pa.binary()) for side in closed(whole)]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(i, 1), batch["row"].slice(i, 1), *sides], ["doc_id", "row", "a", "b"])
 
-    parts.select("doc_id", "row", *Fragment._fields).mapInArrow(finished, f"{key}, {FRAGMENT}").write.parquet(f"{folder}/long")
+    parts.select("doc_id", "row", *Fragment._fields).mapInArrow(finished, f"{key}, a binary, b binary").write.parquet(f"{folder}/long")
     return spark.read.parquet(f"{folder}/short", f"{folder}/long")
 
 
 def portions(batch: pa.RecordBatch) -> Iterator[tuple[int, int, Fragment, np.ndarray]]:
-    """Neighbouring documents of a batch put together, with about LINKS_AT_ONCE links, and the number of groups of each."""
-    texts = [Fragment(*(np.frombuffer(x, IDS) for x in text)) for text in zip(*(batch[name].to_pylist() for name in Fragment._fields))]
-    weights = np.cumsum([text.a_sizes.astype(np.int64) @ text.b_sizes for text in texts])
+    """Neighbouring documents of a batch put together, about TOKENS_AT_ONCE tokens, and the number of groups of each."""
+    tokens = np.cumsum(sum(pc.binary_length(batch[side]).to_numpy(zero_copy_only=False).astype(np.int64) for side in "ab")) // IDS.itemsize
     first = 0
-    while first < len(texts):
-        before = weights[first - 1] if first else 0
-        last = min(max(int(np.searchsorted(weights, before + LINKS_AT_ONCE, "right")), first + 1), first + (1 << (64 - 2 * ID_BITS)))
-        yield first, last, Fragment(*map(np.concatenate, zip(*texts[first:last]))), np.array([len(t.a_sizes) for t in texts[first:last]])
+    while first < len(batch):
+        before = tokens[first - 1] if first else 0
+        last = min(max(int(np.searchsorted(tokens, before + TOKENS_AT_ONCE, "right")), first + 1), first + (1 << (64 - 2 * ID_BITS)))
+        ids, sizes = [], []
+        for side in "ab":
+            marked, starts = text_bytes(batch[side].slice(first, last - first))
+            marked = marked.view(IDS)
+            ends = np.flatnonzero(marked & LAST) + 1
+            ids.append(marked & ~LAST)
+            sizes.append(np.diff(ends, prepend=0))
+        yield first, last, Fragment(*ids, *sizes), np.diff(np.searchsorted(ends, starts // IDS.itemsize, "right"))
         first = last
 
 
 def linked_pairs(found: Fragment, n_groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All different pairs of ids linked in each document, ascending: pair, document and number of links."""
-    a_sizes, b_sizes = found.a_sizes.astype(np.int64), found.b_sizes.astype(np.int64)
+    a_sizes, b_sizes = found.a_sizes, found.b_sizes
     links = a_sizes * b_sizes
     group = np.repeat(np.arange(len(links)), links)
     inside = np.arange(len(group)) - np.repeat(np.cumsum(links) - links, links)
@@ -280,7 +291,7 @@ def pair_counts(alignments: DataFrame) -> DataFrame:
             yield summed(keys, np.ones(len(keys), np.int64))
 
     spark, folder = alignments.sparkSession, run_folder(alignments.sparkSession, "pair-counts")
-    tally(alignments.select(*Fragment._fields), pairs).write.parquet(folder)
+    tally(alignments.select("a", "b"), pairs).write.parquet(folder)
     counts = spark.read.parquet(folder)
     a = F.shiftright("key", ID_BITS)
     most = counts.groupBy(a.alias("a")).agg(F.max("count").alias("most"))  # at most one row for each id of A's vocabulary
@@ -289,7 +300,7 @@ def pair_counts(alignments: DataFrame) -> DataFrame:
 
 def group_texts(found: Fragment, n_groups: np.ndarray) -> list[bytes]:
     """The groups of each document as text: ``a1,a2|b1;a3|b2,b3``, in order."""
-    a_sizes, b_sizes = found.a_sizes.astype(np.int64), found.b_sizes.astype(np.int64)
+    a_sizes, b_sizes = found.a_sizes, found.b_sizes
     after = np.cumsum(a_sizes + b_sizes)
     ids = np.zeros(len(found.a) + len(found.b), np.int64)
     of_a = np.repeat(np.tile([True, False], len(a_sizes)), np.stack([a_sizes, b_sizes], 1).ravel())
@@ -346,14 +357,15 @@ def groups(alignments: DataFrame) -> DataFrame:
     """(doc_id, group, a, b) for each group in order: its number from 0 and its token ids in both tokenizers."""
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, text in enumerate(zip(*(batch[name].to_pylist() for name in Fragment._fields))):
-                a, b, a_sizes, b_sizes = (np.frombuffer(x, IDS).astype(np.int32) for x in text)
-                lists = [pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32), ids) for sizes, ids in ((a_sizes, a), (b_sizes, b))]
-                doc = pa.array([batch["doc_id"][i].as_py()] * len(a_sizes), batch["doc_id"].type)
-                yield pa.RecordBatch.from_arrays([doc, pa.array(np.arange(len(a_sizes))), *lists], ["doc_id", "group", "a", "b"])
+            for first, last, found, n_groups in portions(batch):
+                bounds = [np.concatenate(([0], np.cumsum(sizes))).astype(np.int32) for sizes in (found.a_sizes, found.b_sizes)]
+                lists = [pa.ListArray.from_arrays(ends, ids.astype(np.int32)) for ends, ids in zip(bounds, (found.a, found.b))]
+                document = np.repeat(np.arange(first, last), n_groups)
+                number = np.arange(len(document)) - np.repeat(np.cumsum(n_groups) - n_groups, n_groups)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(document)), pa.array(number), *lists], ["doc_id", "group", "a", "b"])
 
     kind = alignments.schema["doc_id"].dataType.simpleString()
-    return alignments.select("doc_id", *Fragment._fields).mapInArrow(unpacked, f"doc_id {kind}, group long, a array<int>, b array<int>")
+    return alignments.select("doc_id", "a", "b").mapInArrow(unpacked, f"doc_id {kind}, group long, a array<int>, b array<int>")
 
 
 def run_token_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

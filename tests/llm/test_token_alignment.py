@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from lakeledger.llm import token_alignment
-from lakeledger.llm.token_alignment import IDS, Fragment, TokenizerPair, align, alignment_summary, closed, compose, fragment, groups, pair_counts
+from lakeledger.llm.token_alignment import IDS, TokenizerPair, align, alignment_summary, closed, compose, fragment, groups, pair_counts
 
 TOKENIZERS = tuple(os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
 SIGNS = ["a", "the", "Unbelievable", "token", "  ", " ", " ", " ", "\n", "\t", "é", "ß", "漢字", "🙂", "don't", "12345", "...", "<|endoftext|>", "<s>", " ", "́"]
@@ -78,11 +78,9 @@ def test_fragments_compose_in_any_order():
     for after in range(0, 400, 9):
         in_a, in_b = ((ends > after) & (ends <= after + 9) for ends in (a_ends, b_ends))
         parts.append(fragment(a[in_a], b[in_b], a_ends[in_a], b_ends[in_b]))
-    same = lambda left, right: all(np.array_equal(x, y) for x, y in zip(left, right))
     whole = closed(fragment(a, b, a_ends, b_ends))
-    assert same(closed(compose(parts)), whole)
-    assert same(closed(compose([compose(parts[:7]), compose([compose(parts[7:8]), compose(parts[8:])])])), whole)
-    assert isinstance(whole, Fragment)
+    assert closed(compose(parts)) == whole
+    assert closed(compose([compose(parts[:7]), compose([compose(parts[7:8]), compose(parts[8:])])])) == whole
 
 
 def test_repeated_rows_and_empty_table(spark):
