@@ -1,18 +1,17 @@
-"""Publishing snapshots: staged rewrites, partition registration, the daily database merge.
+"""Publishing snapshots: the daily database merge, resumable series of merges, and the way back.
 
-A merge reads the snapshot it replaces, so every publish goes through a
-staging folder unique to the run and table: the new snapshot is written there
-in full, then the target is replaced from it, then the catalog is told which
-partitions exist now (new ones added, emptied ones dropped), and only then is
-the staging folder removed.  A failure before the replace leaves the old
-snapshot whole; a failure during it leaves the staged copy to recover from.
-
-One writer per table is assumed: plain files offer no transactional commit.
+A merge reads the snapshot it replaces.  The database merge therefore writes
+the dates it changes as a new version and switches the catalog to it
+(``sources/releases``); no file in use is overwritten, and an earlier version
+can be made current again.  A plain folder is replaced through a staging
+folder unique to the run and table (:func:`publish_snapshot`).
 """
 
 from __future__ import annotations
 
 import json
+import uuid
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
@@ -28,6 +27,7 @@ from lakeledger.operators import cdc
 from lakeledger.operators.joins import broadcast_if_small
 from lakeledger.plans.merge import merge_sql
 from lakeledger.sources import catalog, storage
+from lakeledger.sources.releases import Draft, Releases, new_database
 from lakeledger.sources.tables import Tables, run_folder
 
 PARTITIONS = cdc.PARTITIONS
@@ -85,9 +85,10 @@ def merge_database(spark: SparkSession, databases: dict[str, str], run_ts: datet
     ``databases`` maps a log database to its snapshot database; the snapshot
     of log table ``x`` is ``snapshot_name(x)``.  Payload columns are matched
     by name and a schema mismatch fails that table.  Only the dates a window
-    affects are rewritten (:func:`merge_changed_partitions`).  Tables are
-    processed one after another; the first failure stops the run and is
-    raised.
+    affects are rewritten (:func:`merge_changed_partitions`).  A snapshot that
+    is still a plain catalog table comes under releases first, without being
+    copied.  Tables are processed one after another; the first failure stops
+    the run, is raised, and leaves that table's snapshot as it was.
     """
     lower, upper = daily_run_window(run_ts, lookback_hours)
     report = []
@@ -95,12 +96,13 @@ def merge_database(spark: SparkSession, databases: dict[str, str], run_ts: datet
         for entry in sorted(spark.catalog.listTables(log_db), key=lambda t: t.name):
             if entry.tableType == "VIEW" or entry.isTemporary:
                 continue
-            snap_table = catalog.qualified(snap_db, snapshot_name(entry.name))
-            spark.catalog.refreshTable(snap_table)
+            name = snapshot_name(entry.name)
+            releases = Releases(spark, snap_db)
+            releases.adopt(name, PARTITIONS)
             log = spark.table(catalog.qualified(log_db, entry.name))
-            staging = f"{staging_root.rstrip('/')}/{snap_db}.{snapshot_name(entry.name)}"
-            published = merge_changed_partitions(spark, snap_table, log, lower, upper, staging)
-            report.append((snapshot_name(entry.name), published.rows, published.partitions))
+            staging = f"{staging_root.rstrip('/')}/{snap_db}.{name}-{uuid.uuid4().hex[:12]}"
+            published = merge_changed_partitions(releases, name, log, lower, upper, staging)
+            report.append((name, published.rows, published.partitions))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
@@ -110,60 +112,56 @@ def _in_partitions(values: set[tuple]) -> Column:
     return F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in PARTITIONS]).isin(folders)
 
 
-def merge_changed_partitions(spark: SparkSession, table: str, log: DataFrame, lower: datetime | None,
-                             upper: datetime | None, staging: str, key: str = "id",
-                             fmt: str = storage.DEFAULT_FORMAT) -> Published:
-    """Apply a change window to a partitioned catalog snapshot, rewriting only the dates it affects.
+def merge_changed_partitions(releases: Releases, name: str, log: DataFrame, lower: datetime | None, upper: datetime | None,
+                             staging: str, key: str = "id") -> Published:
+    """Apply a change window to a released snapshot, writing only the dates it affects.
 
     Affected dates are the old dates of every changed key, the NULL date
     included, plus the dates of the new winners.  Their new content (untouched
-    rows plus winners) is staged, then those partitions are replaced; a date
-    left without rows gets an empty write and is dropped from the catalog.
-    The rest of the snapshot is neither read in full nor rewritten: finding
-    the old dates scans only the key and partition columns.
+    rows plus winners) is written once, as part of the next version; every
+    other date is shared with the version before.  A date left without rows
+    isn't in the new version.  The rest of the snapshot is neither read in full
+    nor rewritten: finding the old dates scans only the key and partition
+    columns.
 
     The keys of the snapshot must be unique; a snapshot that repeats keys
-    needs one full merge (:func:`publish_snapshot` of ``apply_changes``) first.
+    needs one full merge (``apply_changes``) first.
     """
-    snapshot = spark.table(table)
-    columns = snapshot.columns
+    spark, snapshot = releases.spark, releases.read(name)
     payload = cdc.matched_payload(snapshot, log, key)
-    target = catalog.table_location(spark, table)
-    storage.overwrite(cdc.change_window(log, lower, upper).select("etldate", "etlindex", "kind", *payload),
-                      f"{staging}/changes", fmt)
-    changes = storage.read_folder(spark, f"{staging}/changes", fmt=fmt)
+    storage.overwrite(cdc.change_window(log, lower, upper).select("etldate", "etlindex", "kind", *payload), f"{staging}/changes")
+    changes = storage.read_folder(spark, f"{staging}/changes")
     keys = broadcast_if_small(changes.select(F.col(key).alias("_k")).distinct())
     changed_old = snapshot.join(keys, snapshot[key].eqNullSafe(keys["_k"]), "left_semi")
-    untouched = snapshot.join(keys, snapshot[key].eqNullSafe(keys["_k"]), "left_anti").select(*columns)
-    old_dates = catalog.partition_values(changed_old, PARTITIONS)
-    merged = cdc.apply_changes(changed_old, changes, None, None, key).select(*columns)
-    storage.overwrite(merged, f"{staging}/winners", fmt)
-    winners = storage.read_folder(spark, f"{staging}/winners", merged.schema, fmt)
-    affected = old_dates | catalog.partition_values(winners, PARTITIONS)
-    kept = untouched.where(_in_partitions(affected))
-    storage.overwrite(kept.unionByName(winners), f"{staging}/partitions", fmt)
-    fresh = storage.read_folder(spark, f"{staging}/partitions", merged.schema, fmt)
-    storage.overwrite_present_partitions(fresh, target, PARTITIONS, fmt)
-    filled = catalog.partition_values(fresh, PARTITIONS)
-    data_schema = StructType([f for f in merged.schema.fields if f.name not in PARTITIONS])
-    for date in affected - filled:
-        folder = "/".join(f"{c}={catalog.NULL_PARTITION if v is None else v}" for c, v in zip(PARTITIONS, date))
-        storage.overwrite(spark.createDataFrame([], data_schema), f"{target}/{folder}", fmt)
-    listed = catalog.listed_partitions(spark, table, PARTITIONS)
-    catalog.register_partitions(spark, table, (listed | filled) - (affected - filled), PARTITIONS)
-    spark.catalog.refreshTable(table)
+    merged = cdc.apply_changes(changed_old, changes, None, None, key).select(*snapshot.columns)
+    storage.overwrite(merged, f"{staging}/winners")
+    winners = storage.read_folder(spark, f"{staging}/winners", merged.schema)
+    replace_rows(releases, name, keys, winners, catalog.partition_values(changed_old, PARTITIONS), key)
     storage.remove_own_folder(spark, staging)
-    published = spark.table(table)
-    return Published(published.count(), len(catalog.listed_partitions(spark, table, PARTITIONS)))
+    published = releases.latest()["datasets"][name]
+    return Published(published["rows"], len(published["partitions"]))
+
+
+def replace_rows(releases: Releases, name: str, keys: DataFrame, winners: DataFrame, old_dates: set[tuple], key: str = "id",
+                 draft: Draft | None = None) -> None:
+    """The next version of a snapshot: ``winners`` instead of all rows whose key is in ``keys``, which lie in ``old_dates``.
+
+    With ``draft`` it becomes part of that release, otherwise of one of its own.
+    """
+    snapshot = releases.read(name)
+    affected = old_dates | catalog.partition_values(winners, PARTITIONS)
+    kept = (snapshot.where(_in_partitions(affected))
+            .join(keys.toDF("_k"), F.col(key).eqNullSafe(F.col("_k")), "left_anti").select(*snapshot.columns))
+    with nullcontext(draft) if draft else releases.draft() as target:
+        target.replace_partitions(name, kept.unionByName(winners), affected)
 
 
-def partition_row_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Partitions the catalog lists for ``table`` with the number of rows in each."""
-    listed = list(catalog.listed_partitions(spark, table, PARTITIONS))
+def partition_row_counts(releases: Releases, name: str) -> DataFrame:
+    """Partitions that catalog readers of a released snapshot see, with the number of rows in each."""
     schema = StructType([StructField("year", IntegerType()), StructField("month", StringType()),
                          StructField("day", StringType())])
-    parts = spark.createDataFrame(listed, schema)
-    counts = spark.table(table).groupBy(*PARTITIONS).agg(F.count(F.lit(1)).alias("rows"))
+    parts = releases.spark.createDataFrame(list(releases.partitions(name)), schema)
+    counts = releases.spark.table(catalog.qualified(releases.database, name)).groupBy(*PARTITIONS).agg(F.count(F.lit(1)).alias("rows"))
     same = reduce(and_, [parts[c].eqNullSafe(counts[c]) for c in PARTITIONS])
     return parts.join(counts, same, "left").select(
         *[parts[c] for c in PARTITIONS], F.coalesce(F.col("rows"), F.lit(0)).alias("rows"))
@@ -230,6 +228,25 @@ def run_apply_changes_daily_series(spark: SparkSession, tables_dir: str, folder:
                             f"{root}/state")
 
 
+# Runs after this one turned out faulty.
+LAST_GOOD_RUN = datetime.fromisoformat("2020-06-28T16:30:00+00:00")
+
+
+def run_rollback_snapshot(spark: SparkSession, tables_dir: str, last_good: datetime = LAST_GOOD_RUN) -> DataFrame:
+    """Publish five daily merges of the loans, return to the version of ``last_good`` and list what readers then see."""
+    t, root = Tables(spark, tables_dir), run_folder(spark, "rollback")
+    releases = new_database(spark, root)
+    with releases.draft() as draft:
+        draft.write("t_loan_app", t["t_loan_app"], PARTITIONS)
+    versions = {}
+    for run_ts in [SERIES_FIRST_RUN + timedelta(days=i) for i in range(SERIES_RUNS)]:
+        lower, upper = daily_run_window(run_ts)
+        merge_changed_partitions(releases, "t_loan_app", t["t_loan_app_changes"], lower, upper, f"{root}/staging-{run_ts:%Y%m%d}")
+        versions[run_ts] = releases.latest()["number"]
+    releases.return_to(versions[last_good])
+    return partition_row_counts(releases, "t_loan_app")
+
+
 # The raw copy of the loans started at this instant.
 BOOTSTRAP_COPY_STARTED = datetime.fromisoformat("2020-06-26T00:00:00+00:00")
 LOAN_COLUMNS = ("id", "customer_id", "create_time", "loan_type", "status", "amount", "credential_no", "update_time")
@@ -271,6 +288,10 @@ APPLY_CHANGES_DAILY_SERIES_SQL = merge_sql(
     "date_trunc('millisecond', etldate) > TIMESTAMPTZ '2020-06-25 15:00:00+00' "
     "AND date_trunc('millisecond', etldate) < TIMESTAMPTZ '2020-06-30 23:59:59.999+00'")
 
+ROLLBACK_SNAPSHOT_SQL = "SELECT year, month, day, count(*) AS rows FROM (" + merge_sql(
+    "date_trunc('millisecond', etldate) > TIMESTAMPTZ '2020-06-25 15:00:00+00' "
+    "AND date_trunc('millisecond', etldate) < TIMESTAMPTZ '2020-06-28 23:59:59.999+00'") + ") GROUP BY year, month, day"
+
 SNAPSHOT_BOOTSTRAP_SQL = """
 SELECT TIMESTAMPTZ '2020-06-26 00:00:00+00' AS etldate, id, customer_id, create_time, loan_type, status, amount,
   credential_no, update_time, 2020 AS year, '06' AS month, '26' AS day

@@ -53,6 +53,18 @@ def partition_spec(by: tuple[str, ...], values) -> str:
     return "PARTITION (" + ", ".join(f"{quote_ident(c)}={_sql_literal(v)}" for c, v in zip(by, values)) + ")"
 
 
+def partition_folder(by: tuple[str, ...], values) -> str:
+    """The folder of a partition under the table's own: ``year=2020/month=06``."""
+    return "/".join(f"{c}={NULL_PARTITION if v is None else v}" for c, v in zip(by, values))
+
+
+def add_partitions(spark: SparkSession, name: str, by: tuple[str, ...], folders: dict[tuple, str]) -> None:
+    """List partitions that each have a folder of their own, anywhere."""
+    specs = [f"{partition_spec(by, values)} LOCATION '{folder}'" for values, folder in folders.items()]
+    for i in range(0, len(specs), _PARTITION_BATCH):
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(specs[i:i + _PARTITION_BATCH])}")
+
+
 def listed_partitions(spark: SparkSession, name: str, by: tuple[str, ...]) -> set[tuple]:
     """Partition values the catalog lists for a table, typed like the partition columns."""
     table = spark.table(name)

@@ -7,8 +7,9 @@ from lakeledger.functions.timeparts import utc
 from lakeledger.operators import cdc
 from lakeledger.plans import publish
 from lakeledger.sources import catalog, storage
+from lakeledger.sources.releases import Releases
 from lakeledger.sources.tables import Tables, run_folder
-from tests.oracle import assert_same
+from tests.oracle import assert_same, connect, data_dir
 
 
 def test_snapshot_bootstrap(spark, tables_dir, duck):
@@ -71,7 +72,7 @@ def test_staged_overwrite_keeps_target_when_query_fails(spark, tmp_path):
 
 
 def test_partition_scoped_merge(spark, tmp_path):
-    """Only affected dates are rewritten; an emptied date disappears from the catalog and from disk."""
+    """Only affected dates are written; an emptied date disappears from the catalog, and the version before stays readable."""
     from lakeledger.functions.timeparts import with_date_partitions
 
     root = str(tmp_path)
@@ -89,14 +90,15 @@ def test_partition_scoped_merge(spark, tmp_path):
         [(day(20), 1, "delete", 14, None, 2024, "01", "20"), (day(20), 2, "update", 2, "b", 2024, "01", "20"),
          (day(20), 3, "insert", 99, "n", 2024, "01", "20")],
         "etldate timestamp, etlindex bigint, kind string, id bigint, v string, year int, month string, day string")
-    out = publish.merge_changed_partitions(spark, table, log, utc(2024, 1, 19, 15),
+    releases = Releases(spark, "scoped_test")
+    releases.adopt("snap", cdc.PARTITIONS)
+    out = publish.merge_changed_partitions(releases, "snap", log, utc(2024, 1, 19, 15),
                                            utc(2024, 1, 20, 23, 59, 59, 999000), f"{root}/staging1")
     got = sorted((r.id, r.v, r.day) for r in spark.table(table).collect())
     assert got == [(1, "a", "10"), (2, "b", "20"), (3, "a", "12"), (99, "n", "20")]
     assert (out.rows, out.partitions) == (4, 3)
-    assert catalog.listed_partitions(spark, table, cdc.PARTITIONS) == {
-        (2024, "01", "10"), (2024, "01", "12"), (2024, "01", "20")}
-    assert storage.read_folder(spark, path, snap.schema).count() == 4
+    assert releases.partitions("snap") == {(2024, "01", "10"), (2024, "01", "12"), (2024, "01", "20")}
+    assert releases.read("snap", 1).exceptAll(snap).isEmpty() and releases.read("snap", 1).count() == 4
     assert sorted(storage.list_files(spark, f"{path}/year=2024/month=01/day=12")) == untouched_files
 
 
@@ -111,9 +113,11 @@ def test_merge_moves_a_row_out_of_the_null_date(spark, tmp_path):
     assert spark.table(table).count() == 2
     log = spark.createDataFrame([(utc(2024, 1, 20), 1, "update", 1, "new", 2024, "01", "20")],
                                 "etldate timestamp, etlindex bigint, kind string, id bigint, v string, year int, month string, day string")
-    publish.merge_changed_partitions(spark, table, log, None, None, f"{root}/staging1")
-    for rows in (spark.table(table), storage.read_folder(spark, f"{root}/snap", snap.schema)):
-        assert sorted((r.id, r.v) for r in rows.collect()) == [(1, "new"), (2, "kept")]
+    releases = Releases(spark, "null_date_test")
+    releases.adopt("snap", cdc.PARTITIONS)
+    publish.merge_changed_partitions(releases, "snap", log, None, None, f"{root}/staging1")
+    assert sorted((r.id, r.v) for r in spark.table(table).collect()) == [(1, "new"), (2, "kept")]
+    assert releases.partitions("snap") == {(2024, "01", "05"), (2024, "01", "20")}
 
 
 def test_database_merge_matches_sql(spark, tables_dir, duck):
@@ -132,7 +136,9 @@ def test_database_merge_matches_sql(spark, tables_dir, duck):
     publish.create_snapshot_table(spark, table, f"{root}/snap", loans.schema)
     publish.publish_snapshot(spark, loans, f"{root}/snap", f"{root}/staging0", table)
     lower, upper = daily_run_window(DEFAULT.run_ts)
-    publish.merge_changed_partitions(spark, table, t["t_loan_app_changes"], lower, upper, f"{root}/staging1")
+    releases = Releases(spark, db)
+    releases.adopt("t_loan_app", cdc.PARTITIONS)
+    publish.merge_changed_partitions(releases, "t_loan_app", t["t_loan_app_changes"], lower, upper, f"{root}/staging1")
     assert_same(spark.table(table), duck, APPLY_CHANGES_SQL)
 
 
@@ -144,3 +150,9 @@ def test_records_are_written_once_and_whole(spark, tmp_path):
         storage.write_text_file(spark, f"{folder}/run-20240102.json", '{"a": 3}')
     assert storage.latest_record(spark, folder, "run-") == '{"a": 2}'
     assert not [n for n in storage.list_files(spark, folder) if n.startswith("_")]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rollback_returns_to_an_earlier_version(spark, scale):
+    folder = data_dir(scale)
+    assert_same(publish.run_rollback_snapshot(spark, folder), connect(folder), publish.ROLLBACK_SNAPSHOT_SQL)
