@@ -155,6 +155,15 @@ REPORT_SCHEMA = StructType([StructField("table_name", StringType()), StructField
                             StructField("columns_written", IntegerType())])
 
 
+def guest_copy(name: str, rule: ExportRule, tables: Tables | dict) -> DataFrame:
+    """The guest copy of one table; an error if it would hold a denied column."""
+    copy = rule.build(tables)
+    leaked = sorted(set(rule.denied) & set(copy.columns))
+    if leaked:
+        raise RuntimeError(f"guest copy of {name} would hold denied columns {leaked}")
+    return copy
+
+
 def deidentify_tables(spark: SparkSession, tables: Tables | dict, rules: dict[str, ExportRule], root: str,
                       fmt: str = storage.DEFAULT_FORMAT, only: tuple[str, ...] | None = None) -> DataFrame:
     """Write one guest copy per rule to ``<root>/<table>`` and report what was written.
@@ -173,10 +182,7 @@ def deidentify_tables(spark: SparkSession, tables: Tables | dict, rules: dict[st
     report = []
     for name, rule in rules.items():
         path = f"{root.rstrip('/')}/{name}"
-        copy = rule.build(tables)
-        leaked = sorted(set(rule.denied) & set(copy.columns))
-        if leaked:
-            raise RuntimeError(f"guest copy of {name} would hold denied columns {leaked}")
+        copy = guest_copy(name, rule, tables)
         report.append((name, storage.overwrite_counted(copy, path, fmt), len(copy.columns)))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
