@@ -11,7 +11,10 @@ scratch.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -48,7 +51,31 @@ def key_bounds_profile(tables: dict[str, DataFrame], key: str = "id") -> DataFra
     return rows
 
 
-def ingest_table(spark: SparkSession, source, target: str, max_splits: int = 1000, min_keys_per_split: int = 1,
+def even_key_ranges(tables: dict[str, DataFrame], ranges: int = 1000, key: str = "id") -> DataFrame:
+    """At most ``ranges`` key ranges of each table, with about equal numbers of rows, and the exact number in each.
+
+    One pass finds quantiles of the keys, a second counts between them.  A range exceeds an equal share by a tenth at most,
+    unless a single key has more rows.  Bounds are keys of the table, both inclusive.  NULL keys are in no range.
+    """
+    found = reduce(DataFrame.unionByName, [t.select(F.lit(name).alias("table_name"), F.col(key).cast("long").alias("key"))
+                                           for name, t in tables.items()]).where(F.col("key").isNotNull())
+    shares = [i / ranges for i in range(1, ranges)]
+    cuts = {name: np.unique(keys) for name, keys in found.groupBy("table_name").agg(
+        F.percentile_approx("key", shares, 20 * ranges)).collect()}
+
+    @F.arrow_udf("int")
+    def range_of(names: pa.Array, keys: pa.Array) -> pa.Array:
+        names, keys = names.dictionary_encode(), keys.to_numpy(zero_copy_only=False)
+        numbers, of = np.zeros(len(keys), np.int32), names.indices.to_numpy()
+        for i, name in enumerate(names.dictionary.to_pylist()):
+            numbers[of == i] = np.searchsorted(cuts[name], keys[of == i]) + 1
+        return pa.array(numbers)
+
+    return (found.withColumn("range_no", range_of("table_name", "key")).groupBy("table_name", "range_no")
+            .agg(F.min("key").alias("lower_id"), F.max("key").alias("upper_id"), F.count("*").alias("rows")))
+
+
+def ingest_table(spark: SparkSession, source, target: str, max_splits: int | None = 1000, min_keys_per_split: int = 1,
                  fmt: str = storage.DEFAULT_FORMAT) -> tuple[str, int, int | None, int | None]:
     """Copy one source table into ``target`` (replacing it) and return (name, rows, min key, max key).
 
@@ -60,7 +87,7 @@ def ingest_table(spark: SparkSession, source, target: str, max_splits: int = 100
     return source.name, rows, lo, hi
 
 
-def ingest_manifest(spark: SparkSession, sources: list, root: str, progress: str, max_splits: int = 1000,
+def ingest_manifest(spark: SparkSession, sources: list, root: str, progress: str, max_splits: int | None = 1000,
                     fmt: str = storage.DEFAULT_FORMAT, min_keys_per_split: int = 1) -> DataFrame:
     """Copy every source to ``<root>/<table>``, one after another, and report per table.
 
@@ -104,19 +131,23 @@ def run_key_bounds_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return key_bounds_profile({n: t[n] for n in KEYED_TABLES})
 
 
+def run_even_key_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return even_key_ranges({n: t[n] for n in KEYED_TABLES})
+
+
 def run_ingest_table(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Copy the loan status log by key ranges and return the written copy."""
     source = folder_sources(spark, tables_dir, ["t_loan_app_status_log"])[0]
     path = target or run_folder(spark, "ingest_table")
-    ingest_table(spark, source, path, max_splits=spark.sparkContext.defaultParallelism,
-                 min_keys_per_split=FILE_KEYS_PER_RANGE)
+    ingest_table(spark, source, path, max_splits=None, min_keys_per_split=FILE_KEYS_PER_RANGE)
     return storage.read_folder(spark, path, source.frame.schema)
 
 
 def run_ingest_manifest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     base = root or run_folder(spark, "ingest_manifest")
     return ingest_manifest(spark, folder_sources(spark, tables_dir), f"{base}/tables", f"{base}/progress",
-                           max_splits=spark.sparkContext.defaultParallelism, min_keys_per_split=FILE_KEYS_PER_RANGE)
+                           max_splits=None, min_keys_per_split=FILE_KEYS_PER_RANGE)
 
 
 # --- The same results in plain SQL ---

@@ -79,7 +79,8 @@ class JdbcSource:
 class FrameSource:
     """Any DataFrame (a catalog table, a folder of files), scanned once and dealt out by key range.
 
-    Each file of the copy then holds one range, so later reads of a few keys skip the others.
+    Ranges hold about equal numbers of rows, however unevenly the keys are spread.  Each file of the copy then holds one
+    range, so later reads of a few keys skip the others.
     """
 
     table: str
@@ -100,10 +101,8 @@ class FrameSource:
     def read_ranges(self, spark: SparkSession, lower: int, upper: int, n: int) -> DataFrame:
         if n <= 1:
             return self.frame
-        stride = (upper - lower + 1) // n or 1
-        part = F.least(F.floor((F.col(self.key) - lower) / stride), F.lit(n - 1))
-        unkeyed = F.spark_partition_id() % n  # rows without a key stay spread as they are stored
-        return self.frame.repartitionById(n, F.coalesce(part, unkeyed).cast("int"))
+        # Rows without a key are all equal; where they are stored tells them apart, so they spread over several ranges.
+        return self.frame.repartitionByRange(n, self.key, F.spark_partition_id())
 
 
 def has_key(source, spark: SparkSession) -> bool:
@@ -114,16 +113,26 @@ def has_key(source, spark: SparkSession) -> bool:
     return source.key in frame.columns
 
 
-def ranged_read(spark: SparkSession, source, max_splits: int = 1000,
+#: A key range copied from files holds about this many rows.
+ROWS_PER_RANGE = 2_000_000
+
+
+def ranged_read(spark: SparkSession, source, max_splits: int | None = 1000,
                 min_keys_per_split: int = 1) -> tuple[DataFrame, int | None, int | None, int]:
     """Read a source in key ranges sized from its live bounds.
 
-    Returns (frame, min_key, max_key, number of ranges).
+    ``max_splits`` limits the number of ranges, as a database limits its
+    connections.  Without it a table of files gets as many ranges as its rows
+    need, and at least one for each core.  Returns (frame, min_key, max_key,
+    number of ranges).
     """
     if not has_key(source, spark):
         return source.read_all(spark), None, None, 1
     lo, hi = source.bounds(spark)
     if lo is None or hi is None:
         return source.read_all(spark), None, None, 1
+    if max_splits is None:
+        rows = source.frame.count() if isinstance(source, FrameSource) else 0
+        max_splits = max(-(-rows // ROWS_PER_RANGE), spark.sparkContext.defaultParallelism)
     n = split_count(lo, hi, max_splits, min_keys_per_split)
     return source.read_ranges(spark, lo, hi, n), lo, hi, n

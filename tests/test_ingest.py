@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from lakeledger.plans import ingest
-from lakeledger.sources import storage
+from lakeledger.sources import ranged, storage
 from lakeledger.sources.ranged import FrameSource, key_range_predicates, ranged_read, split_count
 from tests.oracle import assert_same
 
@@ -60,3 +61,42 @@ def test_split_count_caps_and_spans():
     assert split_count(1, 10 ** 9, 1000) == 1000
     assert split_count(5, 5, 1000) == 1
     assert split_count(1, 1000, 1000, min_keys_per_split=100) == 10
+
+
+def test_ranges_stay_even_when_keys_crowd(spark):
+    """90 % of the rows in 1 % of the key span."""
+    crowded = [*range(1_000_000, 1_009_000), *range(0, 1_000_000, 1000)]
+    frame, _, _, n = ranged_read(spark, FrameSource("t", _ids(spark, crowded)), max_splits=8)
+    sizes = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
+    assert n == 8 and max(sizes) <= 2 * len(crowded) / 8
+
+
+def test_number_of_ranges_grows_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(ranged, "ROWS_PER_RANGE", 50)
+    assert ranged_read(spark, FrameSource("t", _ids(spark, range(1000))), max_splits=None)[3] == 20
+    assert ranged_read(spark, FrameSource("t", _ids(spark, range(2000))), max_splits=None)[3] == 40
+
+
+def _check_ranges(rows, keys, ranges):
+    share = -(-len(keys) // ranges)
+    assert len(rows) <= ranges and [row.range_no for row in rows] == list(range(1, len(rows) + 1))
+    assert sum(row.rows for row in rows) == len(keys) and max(row.rows for row in rows) <= 2 * share
+    for row, after in zip(rows, [*rows[1:], None]):
+        assert row.rows == sum(row.lower_id <= key <= row.upper_id for key in keys)
+        assert after is None or row.upper_id < after.lower_id
+
+
+def test_even_key_ranges(spark):
+    tables = {"crowded": [*range(10 ** 15, 10 ** 15 + 2700), *range(0, 10 ** 15, 10 ** 13)], "few": [5, -7, 2 ** 62], "empty": []}
+    found = ingest.even_key_ranges({name: _ids(spark, keys) for name, keys in tables.items()}, ranges=40).orderBy("range_no").collect()
+    for name in ("crowded", "few"):
+        _check_ranges([row for row in found if row.table_name == name], tables[name], 40)
+    assert {row.table_name for row in found} == {"crowded", "few"}
+
+
+def test_even_key_ranges_of_all_tables(spark, tables_dir, duck):
+    found = ingest.run_even_key_ranges(spark, tables_dir).orderBy("range_no").collect()
+    for name in ingest.KEYED_TABLES:
+        keys = [key for key, in duck.execute(f"SELECT id FROM {name}").fetchall()]
+        rows = [row for row in found if row.table_name == name]
+        assert len(rows) <= 1000 and sum(row.rows for row in rows) == len(keys) and max(row.rows for row in rows) <= 2 * -(-len(keys) // 1000)
