@@ -11,10 +11,12 @@ scratch.
 from __future__ import annotations
 
 import json
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -88,16 +90,20 @@ def ingest_table(spark: SparkSession, source, target: str, max_splits: int | Non
 
 
 def ingest_manifest(spark: SparkSession, sources: list, root: str, progress: str, max_splits: int | None = 1000,
-                    fmt: str = storage.DEFAULT_FORMAT, min_keys_per_split: int = 1) -> DataFrame:
-    """Copy every source to ``<root>/<table>``, one after another, and report per table.
+                    fmt: str = storage.DEFAULT_FORMAT, min_keys_per_split: int = 1, at_once: int = 4) -> DataFrame:
+    """Copy every source to ``<root>/<table>``, ``at_once`` at a time, and report per table in the order given.
+
+    Small tables don't fill a cluster, and the last tasks of a large one leave
+    it idle; copies that run side by side use those cores.  With Spark's fair
+    scheduler each copy has a pool of its own.
 
     After a table's copy succeeds, its report row is recorded under
     ``progress``; a rerun skips recorded tables and rewrites any other from
-    scratch, so no table is missing or copied twice.  A failure stops the
-    run; tables before it are complete, the failing one is rewritten next time.
+    scratch, so no table is missing or copied twice.  After a failure no
+    further copy starts, those under way are completed, and the error is raised.
     """
-    report = []
-    for source in sources:
+    def copy(source) -> tuple:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", source.name)
         record = f"{progress.rstrip('/')}/{source.name}.json"
         saved = storage.read_text_file(spark, record)
         if saved:
@@ -107,8 +113,16 @@ def ingest_manifest(spark: SparkSession, sources: list, root: str, progress: str
                                               min_keys_per_split, fmt)
             entry = {"table_name": name, "rows_copied": rows, "min_id": lo, "max_id": hi}
             storage.write_text_file(spark, record, json.dumps(entry))
-        report.append((entry["table_name"], entry["rows_copied"], entry["min_id"], entry["max_id"]))
-    return spark.createDataFrame(report, REPORT_SCHEMA)
+        return entry["table_name"], entry["rows_copied"], entry["min_id"], entry["max_id"]
+
+    with ThreadPoolExecutor(at_once) as pool:
+        copies = [pool.submit(inheritable_thread_target(spark)(copy), source) for source in sources]
+        if wait(copies, return_when=FIRST_EXCEPTION).not_done:
+            pool.shutdown(wait=True, cancel_futures=True)
+        failed = [c.exception() for c in copies if not c.cancelled() and c.exception()]
+        if failed:
+            raise failed[0]
+    return spark.createDataFrame([c.result() for c in copies], REPORT_SCHEMA)
 
 
 def folder_sources(spark: SparkSession, tables_dir: str, names=MANIFEST_TABLES) -> list[FrameSource]:

@@ -5,10 +5,10 @@ The refreshable mart is stored partitioned by a customer bucket
 those owning a loan that was inserted, deleted or changed (old and new owner
 both count).  Their rows are recomputed from inputs restricted to them (a
 semi-join on the customer, then on their loans; the touched set is
-broadcast when its counted size allows), merged with the untouched
-rows of the same buckets, staged, and the touched buckets are replaced; every
-other bucket keeps its files.  A failure before the replace leaves the
-previous mart whole.
+broadcast when its counted size allows) and written, with the untouched
+rows of the same buckets, as the next version of the mart, which shares every
+other bucket with the version before.  Readers change over to the whole new
+version at once (``sources/releases``).
 """
 
 from __future__ import annotations
@@ -23,17 +23,19 @@ from lakeledger.plans.merge import snapshot_diff
 from lakeledger.plans.settings import DEFAULT, Schedule
 from lakeledger.functions.timeparts import daily_run_window
 from lakeledger.sources import storage
+from lakeledger.sources.releases import Releases, new_database
 from lakeledger.sources.tables import Tables, run_folder
 
-BUCKET = "_bucket"
+BUCKET, MART = "_bucket", "t_customer_detail"
 
 
 def with_bucket(df: DataFrame, buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(F.col("customer_id"), F.lit(buckets)))
 
 
-def publish_bucketed_mart(mart: DataFrame, path: str, buckets: int) -> None:
-    storage.overwrite_partitioned(with_bucket(mart, buckets), path, (BUCKET,))
+def publish_bucketed_mart(releases: Releases, mart: DataFrame, buckets: int) -> None:
+    with releases.draft() as draft:
+        draft.write(MART, with_bucket(mart, buckets), (BUCKET,))
 
 
 def touched_customers(old_loans: DataFrame, new_loans: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
@@ -69,23 +71,22 @@ def restricted_tables(t: Tables | dict, loans: DataFrame, customers: DataFrame)
     }
 
 
-def refresh_mart(spark: SparkSession, t: Tables | dict, old_loans: DataFrame, new_loans: DataFrame, path: str,
-                 staging: str, buckets: int, schedule: Schedule = DEFAULT,
+def refresh_mart(releases: Releases, t: Tables | dict, old_loans: DataFrame, new_loans: DataFrame, staging: str,
+                 buckets: int, schedule: Schedule = DEFAULT,
                  candidates: DataFrame | None = None) -> DataFrame:
-    """Recompute the touched customers' rows and replace only their buckets; return the whole mart."""
+    """Recompute the touched customers' rows, publish the mart with only their buckets rewritten, and return it whole."""
+    spark = releases.spark
     touched = touched_customers(old_loans, new_loans, candidates)
     storage.overwrite(touched, f"{staging}/touched")
     touched = broadcast_if_small(storage.read_folder(spark, f"{staging}/touched", touched.schema))
     fresh = with_bucket(customer_detail(restricted_tables(t, new_loans, touched), schedule), buckets)
-    current = storage.read_folder(spark, path, fresh.schema)
-    hit = with_bucket(touched, buckets).select(BUCKET).distinct()
-    kept = (current.join(hit, BUCKET, "left_semi")
+    hit = {row[0] for row in with_bucket(touched, buckets).select(BUCKET).distinct().collect()}  # no more than there are buckets
+    kept = (releases.read(MART).where(F.col(BUCKET).isin(hit))
             .join(touched.withColumnRenamed("customer_id", "_t"), F.col("customer_id") == F.col("_t"), "left_anti"))
-    storage.overwrite(kept.unionByName(fresh), f"{staging}/buckets")
-    replacement = storage.read_folder(spark, f"{staging}/buckets", fresh.schema)
-    storage.overwrite_present_partitions(replacement, path, (BUCKET,))
+    with releases.draft() as draft:
+        draft.replace_partitions(MART, kept.unionByName(fresh), {(bucket,) for bucket in hit})
     storage.remove_own_folder(spark, staging)
-    return storage.read_folder(spark, path, fresh.schema).drop(BUCKET)
+    return releases.read(MART).drop(BUCKET)
 
 
 def run_customer_detail_incremental(spark: SparkSession, tables_dir: str, buckets: int = 64,
@@ -93,12 +94,12 @@ def run_customer_detail_incremental(spark: SparkSession, tables_dir: str, bucket
     """Build the mart, merge the day's loan changes, then refresh only the customers they touched."""
     t = Tables(spark, tables_dir)
     root = folder or run_folder(spark, "mart_refresh")
-    publish_bucketed_mart(customer_detail(t, schedule), f"{root}/mart", buckets)
+    releases = new_database(spark, root)
+    publish_bucketed_mart(releases, customer_detail(t, schedule), buckets)
     lower, upper = daily_run_window(schedule.run_ts, schedule.lookback_hours)
     old_loans = t["t_loan_app"]
     new_loans = cdc.apply_changes(old_loans, t["t_loan_app_changes"], lower, upper)
     storage.overwrite(new_loans, f"{root}/t_loan_app")
     new_loans = storage.read_folder(spark, f"{root}/t_loan_app", new_loans.schema)
     window_keys = cdc.change_window(t["t_loan_app_changes"], lower, upper).select("id")
-    return refresh_mart(spark, t, old_loans, new_loans, f"{root}/mart", f"{root}/staging", buckets, schedule,
-                        window_keys)
+    return refresh_mart(releases, t, old_loans, new_loans, f"{root}/staging", buckets, schedule, window_keys)

@@ -100,3 +100,15 @@ def test_even_key_ranges_of_all_tables(spark, tables_dir, duck):
         keys = [key for key, in duck.execute(f"SELECT id FROM {name}").fetchall()]
         rows = [row for row in found if row.table_name == name]
         assert len(rows) <= 1000 and sum(row.rows for row in rows) == len(keys) and max(row.rows for row in rows) <= 2 * -(-len(keys) // 1000)
+
+
+def test_one_failing_table_leaves_finished_ones_recorded(spark, tmp_path):
+    good = [FrameSource(name, _ids(spark, range(10))) for name in ("a", "b", "c")]
+    broken = FrameSource("x", _ids(spark, range(10)).withColumn("v", F.raise_error("broken")))
+    folders = f"{tmp_path}/tables", f"{tmp_path}/progress"
+    with pytest.raises(Exception, match="broken"):
+        ingest.ingest_manifest(spark, [*good, broken], *folders)
+    recorded = {name for name in storage.list_files(spark, folders[1]) if name.endswith(".json")}
+    assert "x.json" not in recorded
+    report = ingest.ingest_manifest(spark, [*good, FrameSource("x", _ids(spark, [7]))], *folders).collect()
+    assert [tuple(row) for row in report] == [("a", 10, 0, 9), ("b", 10, 0, 9), ("c", 10, 0, 9), ("x", 1, 7, 7)]
