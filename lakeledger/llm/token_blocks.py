@@ -5,7 +5,8 @@ each has, and all their token ids packed in as many bits as the vocabulary needs
 the position of any token known, so a reader unpacks a whole block at once with numpy, or only the bytes of one document.
 Parquet carries the bytes, so the store lives wherever Spark can write, and its statistics find the block of a document.
 
-Words are encoded once per task and remembered, since no token spans white space.
+If the tokenizer drops white space and case, words are encoded once and remembered by their Python worker from task to task.
+Any other tokenizer gets whole texts.
 """
 
 from __future__ import annotations
@@ -48,9 +49,9 @@ def unpack(packed: bytes, bits: int, first: int, count: int) -> np.ndarray:
 
 
 class WordEncoder:
-    """Token ids of texts by a tokenizer that never joins text across white space, such as a BPE with word ends.
+    """Token ids of texts, word by word if the tokenizer never joins text across white space, such as a BPE with word ends.
 
-    Capitals A-Z don't matter to the tokenizer.  Punctuation that ends a word is a token of its own kind and is looked up
+    Capitals A-Z must not matter to it either.  Punctuation that ends a word is a token of its own kind and is looked up
     apart, so "word" and "word," share an entry.  A text with the start of a special token's string goes whole.
     """
 
@@ -64,6 +65,8 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.bits = int(self.tokenizer.get_vocab_size() - 1).bit_length()
         self.known: dict[bytes, bytes] = {}
+        whole, apart = self.encoded(["Ab cd,\n\tab 1"]), self.encoded(["ab", "cd", ",", "ab", "1"])
+        self.by_word = b"".join(whole) == b"".join(apart) and '"behavior":"Removed"' in self.tokenizer.to_str()
 
     def encoded(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -83,7 +86,7 @@ class WordEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         raw = text.encode()
-        if self.special in raw:
+        if self.special in raw or not self.by_word:
             return np.frombuffer(self.encoded([text])[0], "<u4")
         words = raw.lower().split()
         try:
@@ -94,6 +97,16 @@ class WordEncoder:
         return np.frombuffer(ids, "<u4")
 
 
+_encoders: dict[str, WordEncoder] = {}
+
+
+def encoder_of(path: str) -> WordEncoder:
+    """The encoder with all its words, kept from task to task of a Python worker."""
+    if path not in _encoders:
+        _encoders[path] = WordEncoder(path)
+    return _encoders[path]
+
+
 def write_token_blocks(documents: DataFrame, folder: str, tokenizer: str, doc_id: str = "doc_id", text: str = "text",
                        end_id: int = END_ID, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """Write a token store of ``documents`` in ascending order of their ids and return it as read back.
@@ -104,7 +117,7 @@ def write_token_blocks(documents: DataFrame, folder: str, tokenizer: str, doc_id
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, part, block = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, block = encoder_of(tokenizer), TaskContext.get().partitionId(), 0
         names: list[int | None] = []
         held: list[np.ndarray] = []
 
