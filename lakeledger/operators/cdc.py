@@ -161,9 +161,3 @@ def apply_changes(snapshot: DataFrame, log: DataFrame, lower: datetime | None, u
         return shape(untouched).unionByName(shape(winners))
     winners = alive(latest_per_key(merge_candidates(snapshot, changes, payload), key, ORIGIN))
     return shape(winners)
-
-
-def state_rows(snapshot: DataFrame, payload: list[str]) -> DataFrame:
-    """Snapshot rows in the form a keyed merge state keeps them (sequence 0, kind insert)."""
-    return (snapshot.select("etldate", F.lit(0).cast("bigint").alias("etlindex"), F.lit(INSERT).alias("kind"),
-                            *payload, F.lit(SNAPSHOT_ORIGIN).alias(ORIGIN)))

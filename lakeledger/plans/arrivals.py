@@ -18,7 +18,7 @@ from lakeledger.operators import cdc
 from lakeledger.operators.joins import broadcast_if_small
 from lakeledger.plans.publish import replace_rows
 from lakeledger.sources import catalog, storage
-from lakeledger.sources.releases import Releases, new_database
+from lakeledger.sources.releases import Releases, database_in
 from lakeledger.sources.tables import Tables, run_folder
 
 DAY = "arrival"
@@ -103,7 +103,7 @@ def arrival_report(releases: Releases, name: str) -> DataFrame:
 def run_apply_arrived_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the loan change log day by day as it arrived."""
     t, root = Tables(spark, tables_dir), run_folder(spark, "arrivals")
-    releases = new_database(spark, root)
+    releases = database_in(spark, root)
     start(releases, "t_loan_app", t["t_loan_app"], t["t_loan_app_changes"])
     apply_arrivals(releases, "t_loan_app", t["t_loan_app_changes"], f"{root}/staging")
     return arrival_report(releases, "t_loan_app")

@@ -23,7 +23,7 @@ from lakeledger.plans.merge import snapshot_diff
 from lakeledger.plans.settings import DEFAULT, Schedule
 from lakeledger.functions.timeparts import daily_run_window
 from lakeledger.sources import storage
-from lakeledger.sources.releases import Releases, new_database
+from lakeledger.sources.releases import Releases, database_in
 from lakeledger.sources.tables import Tables, run_folder
 
 BUCKET, MART = "_bucket", "t_customer_detail"
@@ -94,7 +94,7 @@ def run_customer_detail_incremental(spark: SparkSession, tables_dir: str, bucket
     """Build the mart, merge the day's loan changes, then refresh only the customers they touched."""
     t = Tables(spark, tables_dir)
     root = folder or run_folder(spark, "mart_refresh")
-    releases = new_database(spark, root)
+    releases = database_in(spark, root)
     publish_bucketed_mart(releases, customer_detail(t, schedule), buckets)
     lower, upper = daily_run_window(schedule.run_ts, schedule.lookback_hours)
     old_loans = t["t_loan_app"]

@@ -13,7 +13,7 @@ from lakeledger.operators import cdc
 from lakeledger.plans.mart import customer_detail
 from lakeledger.plans.privacy import default_rules, guest_copy
 from lakeledger.plans.settings import DEFAULT, Schedule
-from lakeledger.sources.releases import Releases, new_database
+from lakeledger.sources.releases import Releases, database_in
 from lakeledger.sources.tables import Tables, run_folder
 
 LOANS, MART, GUEST = "t_loan_app", "t_customer_detail", "guest"
@@ -51,4 +51,4 @@ def refresh_warehouse(releases: Releases, tables: Tables | dict, schedule: Sched
 
 def run_nightly_refresh(spark: SparkSession, tables_dir: str, schedule: Schedule = DEFAULT) -> DataFrame:
     """The nightly run over a folder of tables, published in a new database."""
-    return refresh_warehouse(new_database(spark, run_folder(spark, "nightly")), Tables(spark, tables_dir), schedule)
+    return refresh_warehouse(database_in(spark, run_folder(spark, "nightly")), Tables(spark, tables_dir), schedule)

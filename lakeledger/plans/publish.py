@@ -27,7 +27,7 @@ from lakeledger.operators import cdc
 from lakeledger.operators.joins import broadcast_if_small
 from lakeledger.plans.merge import merge_sql
 from lakeledger.sources import catalog, storage
-from lakeledger.sources.releases import Draft, Releases, new_database
+from lakeledger.sources.releases import Draft, Releases, database_in
 from lakeledger.sources.tables import Tables, run_folder
 
 PARTITIONS = cdc.PARTITIONS
@@ -235,7 +235,7 @@ LAST_GOOD_RUN = datetime.fromisoformat("2020-06-28T16:30:00+00:00")
 def run_rollback_snapshot(spark: SparkSession, tables_dir: str, last_good: datetime = LAST_GOOD_RUN) -> DataFrame:
     """Publish five daily merges of the loans, return to the version of ``last_good`` and list what readers then see."""
     t, root = Tables(spark, tables_dir), run_folder(spark, "rollback")
-    releases = new_database(spark, root)
+    releases = database_in(spark, root)
     with releases.draft() as draft:
         draft.write("t_loan_app", t["t_loan_app"], PARTITIONS)
     versions = {}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeledger.functions.timeparts import utc
 from lakeledger.operators.joins import broadcast_if_small
 from lakeledger.sources import storage
-from lakeledger.sources.releases import Releases, new_database
+from lakeledger.sources.releases import Releases, database_in
 from lakeledger.sources.tables import Tables, run_folder
 
 #: Tables that hold data about a customer, and the column that names the customer.
@@ -53,7 +53,7 @@ def run_purge_dormant_customers(spark: SparkSession, tables_dir: str, inactive_b
     """Purge the customers of a folder of tables into a new database."""
     tables, root = Tables(spark, tables_dir), run_folder(spark, "retention")
     storage.overwrite(dormant_customers(tables, inactive_before), f"{root}/dormant")
-    return purge_customers(new_database(spark, root), tables, storage.read_folder(spark, f"{root}/dormant"))
+    return purge_customers(database_in(spark, root), tables, storage.read_folder(spark, f"{root}/dormant"))
 
 
 _DORMANT_SQL = """

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
+import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -102,11 +103,14 @@ class Releases:
         return json.loads(saved)
 
     def read(self, name: str, number: int | None = None) -> DataFrame:
-        """One dataset as of a release, by default the latest; several read from one release belong together."""
+        """One dataset as of a release, by default the latest; several read from one release belong together.
+
+        Columns that start with an underscore only arrange the storage: they are here, but catalog readers don't see them.
+        """
         release = self.latest() if number is None else self.release(number)
         dataset = release["datasets"][name]
         self._define(dataset)
-        return self.spark.table(self._version(dataset)).select(*self._columns(dataset))
+        return self.spark.table(self._version(dataset)).select(*self._columns(dataset, True))
 
     def partitions(self, name: str) -> set[tuple]:
         """Partitions that the catalog lists for the latest version of a dataset."""
@@ -196,8 +200,9 @@ class Releases:
             catalog.add_partitions(self.spark, table, by, {tuple(part["values"]): part["folder"] for part in dataset["partitions"]})
 
     @staticmethod
-    def _columns(dataset: dict) -> list[str]:
-        return [catalog.quote_ident(field["name"]) for field in dataset["schema"]["fields"]]
+    def _columns(dataset: dict, all_of_them: bool = False) -> list[str]:
+        names = [field["name"] for field in dataset["schema"]["fields"]]
+        return [catalog.quote_ident(name) for name in names if all_of_them or not name.startswith("_")]
 
     def _view(self, dataset: dict) -> str:
         return f"SELECT {', '.join(self._columns(dataset))} FROM {self._version(dataset)}"
@@ -214,8 +219,8 @@ class Releases:
         self.spark.sql(f"CREATE OR REPLACE VIEW {catalog.qualified(self.database, name)} AS {self._view(dataset)}")
 
 
-def new_database(spark: SparkSession, folder: str) -> Releases:
-    """An empty database with releases in ``folder``, named after it."""
-    name = "lakeledger_" + folder.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
+def database_in(spark: SparkSession, folder: str) -> Releases:
+    """The database whose releases are in ``folder``, named after it; created if it doesn't exist."""
+    name = f"lakeledger_{zlib.crc32(folder.rstrip('/').encode()):08x}"
     catalog.ensure_database(spark, name, f"{folder}/{name}.db")
     return Releases(spark, name)

@@ -1,23 +1,19 @@
 """Keep a snapshot current by merging a change-log stream, one micro-batch at a time.
 
-The merge state is a table in the shared folder holding, per key, the
-winning row under the merge order, deletes included (tombstones) together
-with their sequence, so a late change older than a delete cannot revive the
-key.  The state is the published table: the snapshot is its rows whose
-winner is not a delete.  It is partitioned by key range (``id`` div
-``range_width``); change logs mostly touch recent keys, so a batch rewrites
-only the ranges it touches, and a touched range never becomes empty because
-its tombstones stay.  Each batch
-
-1. picks the batch's winner per key (partial window limits before the shuffle),
-2. merges them with the state rows of the touched ranges,
-3. stages the merged ranges, then replaces those ranges of the state in one
-   write (dynamic partition overwrite).
+The winner of each key over everything that has arrived is a streaming
+aggregate.  Spark keeps it in its state store, deletes included, so a late
+change older than a delete cannot revive the key, and hands each batch only
+the keys that it touched.  Their winners replace those keys' rows in the
+snapshot, which is published as a release (``sources/releases``): a batch
+writes only the key ranges it touches (change logs mostly touch recent keys),
+and readers of the catalog table always see a whole snapshot without any
+deleted key.
 
 Structured Streaming's checkpoint records which input files each batch
-consumed, so a restart neither skips nor re-reads input; a batch replayed
-after a failure is harmless because picking the maximum under a total order
-is idempotent.
+consumed, so a restart neither skips nor re-reads input.  A batch replayed
+after a failure publishes the same winners again, which is harmless.
+For many keys choose the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``), which keeps them on disk.
 """
 
 from __future__ import annotations
@@ -29,12 +25,10 @@ from pyspark.sql.types import StructType
 from lakeledger.functions.timeparts import with_date_partitions
 from lakeledger.operators import cdc
 from lakeledger.operators.joins import broadcast_if_small
-from lakeledger.sources import storage
+from lakeledger.sources import catalog, storage
+from lakeledger.sources.releases import Releases, database_in
 
-RANGE = "_range"
-# Up to this many touched key ranges are listed in the state filter, which
-# prunes the state's partitions at planning time; more are matched by a join.
-LISTED_RANGES_LIMIT = 10_000
+SNAPSHOT, FIRST, RANGE = "snapshot", "first_release", "_range"
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1,
@@ -46,90 +40,69 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
     return reader.load(path)
 
 
-def key_range(key: str, width: int):
-    return F.floor(F.col(key) / F.lit(width)).cast("bigint")
+def newest_by_key(log: DataFrame, payload: list[str], key: str = "id") -> DataFrame:
+    """The winning change of each key so far, as a streaming aggregate; changes without a time don't count.
+
+    Times decide, then sequences (NULL as 0), then a delete beats other kinds; remaining ties go by the row's content, as in
+    ``cdc.winner_order``.
+    """
+    order = F.struct((-F.unix_micros("etldate")).alias("age"), (-F.coalesce("etlindex", F.lit(0))).alias("before"),
+                     (~F.col("kind").eqNullSafe(cdc.DELETE)).alias("stays"), "etldate", "etlindex", "kind", *payload)
+    return log.where(F.col("etldate").isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.min(order).alias("newest")).select(
+        "newest.etldate", "newest.etlindex", "newest.kind", *(f"newest.{c}" for c in payload))
 
 
 class StreamingMerge:
-    """Merge state and published snapshot of one keyed table, kept in ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str, snapshot_schema: StructType, key: str = "id",
-                 range_width: int = 1_000_000, fmt: str = storage.DEFAULT_FORMAT):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.key = key
-        self.width = range_width
-        self.fmt = fmt
-        self.payload = cdc.payload_columns(snapshot_schema.names)
-        self.snapshot_columns = ["etldate", *self.payload, *cdc.PARTITIONS]
-        self.state_path = f"{self.root}/state"
-        self.state_schema: StructType | None = None
-
-    def _as_state(self, candidates: DataFrame) -> DataFrame:
-        return candidates.withColumn(RANGE, key_range(self.key, self.width))
-
-    def seed(self, snapshot: DataFrame) -> None:
-        """Start the state from a snapshot, unless a complete state already exists."""
-        state = self._as_state(cdc.state_rows(snapshot, self.payload))
-        self.state_schema = state.schema
-        if storage.path_exists(self.spark, f"{self.state_path}/_SUCCESS"):
-            return
-        storage.overwrite_partitioned(state, self.state_path, (RANGE,), self.fmt)
-
-    def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch of changes (rows with NULL change time are ignored)."""
-        cols = ["etldate", "etlindex", "kind", *self.payload]
-        changes = (batch.where(F.col("etldate").isNotNull()).select(*cols)
-                   .withColumn(cdc.ORIGIN, F.lit(cdc.CHANGE_ORIGIN)))
-        winners = self._as_state(cdc.latest_per_key(changes, self.key, cdc.ORIGIN)).select(
-            *self.state_schema.names)
-        staging = f"{self.root}/staging/batch-{batch_id}"
-        storage.overwrite(winners, f"{staging}/winners", self.fmt)
-        winners = storage.read_folder(self.spark, f"{staging}/winners", winners.schema, self.fmt)
-        ranges = winners.select(RANGE).distinct()
-        count = ranges.count()
-        if count == 0:
-            storage.remove_own_folder(self.spark, staging)
-            return
-        state = storage.read_folder(self.spark, self.state_path, self.state_schema, self.fmt)
-        if count <= LISTED_RANGES_LIMIT:
-            touched = [r[0] for r in ranges.collect()]
-            in_touched = F.col(RANGE).isin(*[t for t in touched if t is not None])
-            if None in touched:
-                in_touched = in_touched | F.col(RANGE).isNull()
-            current = state.where(in_touched)
-        else:
-            hit = broadcast_if_small(ranges.withColumnRenamed(RANGE, "_hit"))
-            current = state.join(hit, state[RANGE].eqNullSafe(hit["_hit"]), "left_semi")
-        merged = cdc.latest_per_key(current.unionByName(winners), self.key, cdc.ORIGIN)
-        storage.overwrite(merged, f"{staging}/merged", self.fmt)
-        merged = storage.read_folder(self.spark, f"{staging}/merged", winners.schema, self.fmt)
-        storage.overwrite_present_partitions(merged, self.state_path, (RANGE,), self.fmt)
-        storage.remove_own_folder(self.spark, staging)
-
-    def snapshot(self) -> DataFrame:
-        """The published snapshot: state rows whose winner is not a delete, with date partitions."""
-        state = storage.read_folder(self.spark, self.state_path, self.state_schema, self.fmt)
-        return with_date_partitions(cdc.alive(state).select(
-            "etldate", *self.payload, *[F.lit(None).alias(p) for p in cdc.PARTITIONS]))
-
-
-def apply_changes_stream(spark: SparkSession, snapshot: DataFrame, log_path: str, log_schema: StructType,
-                         root: str, files_per_batch: int = 1, range_width: int = 1_000_000,
-                         source_format: str = "parquet", file_filter: str | None = None) -> DataFrame:
+    """The published snapshot of one keyed table, kept current from batches of winning changes."""
+
+    def __init__(self, releases: Releases, snapshot: DataFrame, staging: str, key: str = "id", range_width: int = 1_000_000):
+        self.releases, self.staging, self.key = releases, staging, key
+        self.range = F.floor(F.col(key) / range_width).cast("long")
+        self.payload = cdc.payload_columns(snapshot.columns)
+        self.columns = ["etldate", *self.payload, *cdc.PARTITIONS]
+        if SNAPSHOT not in releases.latest()["datasets"]:
+            with releases.draft() as draft:
+                draft.write(SNAPSHOT, snapshot.select(*self.columns).withColumn(RANGE, self.range), (RANGE,))
+                draft.notes[FIRST] = draft.number
+
+    def publish_batch(self, winners: DataFrame, batch_id: int) -> None:
+        """Put the winners of the touched keys into the snapshot, unless the row that a key started with is newer."""
+        spark, key, folder = self.releases.spark, self.key, f"{self.staging}/batch-{batch_id}"
+        storage.overwrite(winners, folder)
+        winners = storage.read_folder(spark, folder, winners.schema)
+        touched = broadcast_if_small(winners.select(F.col(key).alias("_k")))
+        of_touched = lambda rows: rows.join(touched, F.col(key).eqNullSafe(F.col("_k")), "left_semi")
+        first = of_touched(self.releases.read(SNAPSHOT, self.releases.latest()["notes"][FIRST])).select(
+            F.col(key).alias("_first"), F.col("etldate").alias("_since"))
+        older = F.col(key).eqNullSafe(F.col("_first")) & (
+            (F.col("_since") > F.col("etldate")) | ((F.col("_since") == F.col("etldate")) & (F.col("etlindex") < 0)))
+        applied = winners.join(first, older, "left_anti")
+        rows = with_date_partitions(cdc.alive(applied).select("etldate", *self.payload, *[F.lit(None).alias(p) for p in cdc.PARTITIONS]))
+        ranges = catalog.partition_values(applied.withColumn(RANGE, self.range), (RANGE,))
+        if ranges:
+            current, changed = self.releases.read(SNAPSHOT), applied.select(F.col(key).alias("_c"))
+            in_ranges = F.coalesce(F.col(RANGE).cast("string"), F.lit("none")).isin([str("none" if r is None else r) for r, in ranges])
+            kept = current.where(in_ranges).join(changed, F.col(key).eqNullSafe(F.col("_c")), "left_anti")
+            with self.releases.draft() as draft:
+                draft.replace_partitions(SNAPSHOT, kept.unionByName(rows.withColumn(RANGE, self.range)), ranges)
+        storage.remove_own_folder(spark, folder)
+
+
+def apply_changes_stream(spark: SparkSession, snapshot: DataFrame, log_path: str, log_schema: StructType, root: str,
+                         files_per_batch: int = 1, range_width: int = 1_000_000, source_format: str = "parquet", file_filter: str | None = None) -> DataFrame:
     """Merge every change file under ``log_path`` into ``snapshot`` as a stream and return the result.
 
     Runs with an available-now trigger: all input present at start is
     consumed in batches of ``files_per_batch`` files, then the query stops.
-    Calling it again continues from the checkpoint with any new files.
-    ``file_filter`` (a glob on file names) picks the log's files in a shared
-    folder.
+    Calling it again with the same ``root`` continues from the checkpoint with
+    any new files.  ``file_filter`` (a glob on file names) picks the log's files
+    in a shared folder.
     """
-    merge = StreamingMerge(spark, root, snapshot.schema, range_width=range_width)
-    merge.seed(snapshot)
+    releases = database_in(spark, root)
+    merge = StreamingMerge(releases, snapshot, f"{root.rstrip('/')}/staging", range_width=range_width)
     stream = file_stream(spark, log_path, log_schema, files_per_batch, source_format, file_filter)
-    query = (stream.writeStream.foreachBatch(merge.merge_batch)
+    query = (newest_by_key(stream, merge.payload).writeStream.outputMode("update").foreachBatch(merge.publish_batch)
              .option("checkpointLocation", f"{root.rstrip('/')}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return merge.snapshot()
+    return spark.table(catalog.qualified(releases.database, SNAPSHOT))

@@ -10,14 +10,14 @@ from lakeledger.functions.timeparts import utc
 from lakeledger.plans import arrivals, mart, nightly, retention
 from lakeledger.plans.merge import APPLY_CHANGES_SQL
 from lakeledger.sources import catalog, storage
-from lakeledger.sources.releases import Releases, new_database
+from lakeledger.sources.releases import Releases, database_in
 from lakeledger.sources.tables import Tables, run_folder
 from tests.oracle import assert_same, connect, data_dir, rows_of_sql
 
 
 @pytest.fixture()
 def releases(spark):
-    return new_database(spark, run_folder(spark, "releases-test"))
+    return database_in(spark, run_folder(spark, "releases-test"))
 
 
 def shown(releases, name):

@@ -44,15 +44,26 @@ def test_many_batches_any_order_and_restart(spark, tables_dir, duck, tmp_path):
     assert_same(out, duck, merge_sql("etldate IS NOT NULL"))
 
 
-def test_many_touched_ranges_use_a_join(spark, tables_dir, duck, monkeypatch):
-    from lakeledger.streaming import changes
-
-    monkeypatch.setattr(changes, "LISTED_RANGES_LIMIT", 0)
-    t = Tables(spark, tables_dir)
-    out = apply_changes_stream(spark, t["t_loan_app"], tables_dir, t["t_loan_app_changes"].schema,
-                               run_folder(spark, "stream-join"), range_width=1000,
-                               file_filter="t_loan_app_changes.parquet")
-    assert_same(out, duck, merge_sql("etldate IS NOT NULL"))
+def test_batch_writes_only_its_key_ranges_and_old_changes_revive_nothing(spark, tmp_path):
+    """Made-up changes: a delete, then in a later batch an older update of the same key and a change of another."""
+    from lakeledger.functions.timeparts import utc
+    from lakeledger.sources.releases import database_in
+
+    shape = "etldate timestamp, id long, v string, year int, month string, day string"
+    snapshot = spark.createDataFrame([(utc(2024, 1, d), d, "a", 2024, "01", f"{d:02d}") for d in (1, 2, 3, 20)], shape)
+    log = "etldate timestamp, etlindex long, kind string, id long, v string"
+    batch = lambda *rows: spark.createDataFrame(rows, log).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+    root = run_folder(spark, "stream-dates")
+    merged = lambda: apply_changes_stream(spark, snapshot, f"{tmp_path}/in", spark.createDataFrame([], log).schema, root, range_width=2, file_filter="*.parquet")
+    batch((utc(2024, 1, 10), 5, "delete", 1, None), (utc(2024, 1, 10), 6, "update", 20, "too old"))
+    assert sorted((row.id, row.v) for row in merged().collect()) == [(2, "a"), (3, "a"), (20, "a")]
+    batch((utc(2024, 1, 9), 4, "update", 1, "late"), (utc(2024, 1, 11), 7, "update", 2, "b"), (None, 8, "update", 3, "no time"))
+    assert sorted((row.id, row.v) for row in merged().collect()) == [(2, "b"), (3, "a"), (20, "a")]
+    releases = database_in(spark, root)
+    folders = lambda number: {tuple(p["values"]): p["folder"] for p in releases.release(number)["datasets"]["snapshot"]["partitions"]}
+    first, last = folders(1), folders(releases.latest()["number"])
+    assert last[(10,)] == first[(10,)] and last[(1,)] != first[(1,)] and (0,) not in last
+    assert spark.table(f"{releases.database}.snapshot").count() == 3
 
 
 def test_range_emptied_by_deletes_and_empty_snapshot(spark, tmp_path):
