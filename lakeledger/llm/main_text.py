@@ -4,7 +4,7 @@ Running text has many characters for each tag and few of them in links.  Every e
 counted against it.  An article is the element whose children have the largest sum of densities: many dense paragraphs side
 by side.  Only elements at least as dense as the thinnest one between the page's body and its densest element compete.
 An article in several parts keeps those beside or around that element which are as dense, with their headings.
-Elements that say what they are (menus, adverts, forms, comments, ...) are left out before.
+Elements that say what they are (menus, adverts, forms, comments, ...) are left out before, but not those around the article.
 """
 
 from __future__ import annotations
@@ -22,16 +22,19 @@ from lakeledger.sources.tables import read_table
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-RAW = set("script style title textarea noscript iframe template svg math".split())
+RAW = set("script style title textarea noscript iframe template svg annotation annotation-xml".split())
 RAW_ENDS = {name: re.compile(rf"</{name}\b[^>]*>", re.I) for name in RAW}
 BLOCKS = set("""address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer
 form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 #: Elements that never belong to an article.
-ASIDE = set("head nav footer aside form menu button select dialog".split())
-#: Words in a class, id or role that mark the same.
-ASIDE_NAMES = set("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus
-footer masthead menu nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsored subscribe
-widget""".split())
+ASIDE = set("head nav footer aside menu button select dialog".split())
+#: Words in a class, id or role that mark readers' comments, which can be longer than the article.
+COMMENT_NAMES = set("comment comments disqus".split())
+#: Words there that mark other things beside the article, unless the element holds most of the page's text.
+ASIDE_NAMES = set("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs cookie cookies consent footer masthead menu nav
+navbar navigation newsletter notice popup promo related share sharing sidebar social sponsored subscribe widget""".split())
+#: Words that turn a name into a state of the page: "has-sidebar" is no sidebar, "comments-closed" no comment.
+STATES = set("has no with without open closed enabled disabled".split())
 #: An element that the start of another one of these ends.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
         "option": {"option"}}
@@ -40,11 +43,12 @@ SCOPES = set("table ul ol dl html body article section div".split())
 
 
 class Element:
-    __slots__ = ("name", "parent", "skipped", "chars", "tags", "linked", "links", "below")
+    __slots__ = ("name", "parent", "skipped", "doubtful", "in_link", "prose", "chars", "tags", "linked", "links", "below")
 
-    def __init__(self, name: str, parent: Element | None, skipped: bool):
-        self.name, self.parent, self.skipped = name, parent, skipped
-        self.chars = self.tags = self.linked = self.links = 0
+    def __init__(self, name: str, parent: Element | None, skipped: bool = False, doubtful: bool = False):
+        self.name, self.parent, self.skipped, self.doubtful = name, parent, skipped, doubtful
+        self.in_link = name == "a" or parent is not None and parent.in_link
+        self.prose = self.chars = self.tags = self.linked = self.links = 0
         self.below = 0.0  # sum of the densities of its children
 
     def density(self) -> float:
@@ -52,37 +56,69 @@ class Element:
         return (self.chars - self.linked) / (1 + self.tags + self.links)
 
 
-def _is_aside(name: str, attributes: str, parent: Element) -> bool:
-    if parent.skipped or name in ASIDE:
-        return True
-    if name == "header":  # of the page, not of the article
-        while parent and parent.name not in ("article", "main"):
-            parent = parent.parent
-        return parent is None
-    if name in ("html", "body", "article", "main") or "=" not in attributes:
-        return False
-    return any(not ASIDE_NAMES.isdisjoint(re.split(r"[\s_-]+", "".join(found).lower())) for found in NAMES.findall(attributes))
+class OpenElements:
+    """The elements that are open at a place of the page.  Finding the one that a tag ends takes no walk over the others."""
+
+    def __init__(self, root: Element):
+        self.stack, self.depths, self.scopes = [root], {}, [0]
+
+    def push(self, element: Element) -> None:
+        self.depths.setdefault(element.name, []).append(len(self.stack))
+        if element.name in SCOPES:
+            self.scopes.append(len(self.stack))
+        self.stack.append(element)
+
+    def nearest(self, names: set[str]) -> int:
+        """Depth of the innermost open element with one of these names, or 0."""
+        return max((self.depths[name][-1] for name in names if self.depths.get(name)), default=0)
+
+    def close(self, depth: int) -> None:
+        """End the element at ``depth`` and all inside it; 0 ends nothing."""
+        while 0 < depth < len(self.stack):
+            name = self.stack.pop().name
+            self.depths[name].pop()
+            if name in SCOPES:
+                self.scopes.pop()
+
+
+def _named_after(attributes: str) -> set[str]:
+    """The words of all classes, ids and roles that say what the element is."""
+    names = [name for found in NAMES.findall(attributes) for name in "".join(found).lower().split()] if "=" in attributes else ()
+    return {word for name in names if STATES.isdisjoint(words := re.split("[_-]+", name)) for word in words}
+
+
+def _element(name: str, attributes: str, opened: OpenElements) -> Element:
+    parent = opened.stack[-1]
+    if parent.skipped or name in ASIDE or name == "header" and not opened.nearest({"article", "main"}):  # of the page
+        return Element(name, parent, skipped=True)
+    if name in ("html", "body", "article", "main"):
+        return Element(name, parent)
+    words = _named_after(attributes)
+    return Element(name, parent, not COMMENT_NAMES.isdisjoint(words), name == "form" or not ASIDE_NAMES.isdisjoint(words))
 
 
 def main_text(page: str | None) -> str:
-    """Paragraphs of the article, in page order, separated by an empty line; '' if there is none."""
+    """Paragraphs of the article, in page order, separated by an empty line; '' if there is none.
+
+    The time grows with the length of the page, also where its tags don't match."""
     if not page:
         return ""
-    here = root = Element("", None, False)
-    elements, pieces, block, at = [root], [], 0, 0
-    while tag := TAG.search(page, at):
+    root = Element("", None)
+    opened, elements, pieces, block, at = OpenElements(root), [root], [], 0, 0
+    last = page.rfind(">") + 1  # no tag ends after it
+    while tag := TAG.search(page, at, last):
+        here = opened.stack[-1]
         if tag.start() > at and not here.skipped:
             pieces.append((here, block, page[at:tag.start()]))
         at = tag.end()
         name = (tag[2] or tag[5] or "").lower()
         if not name:
+            if tag[0].startswith("<!--") and not tag[0].endswith("-->"):
+                at = len(page)
             continue
         block += name in BLOCKS
         if tag[1] or tag[4]:
-            found = here
-            while found and found.name != name:
-                found = found.parent
-            here = found.parent if found and found.parent else here
+            opened.close(opened.nearest({name}))
             continue
         if name in VOID:
             here.tags += 1
@@ -93,20 +129,34 @@ def main_text(page: str | None) -> str:
             end = RAW_ENDS[name].search(page, at)
             at = end.end() if end else len(page)
             continue
-        ended, found = ENDS.get(name, ()), here
-        if name in BLOCKS and not ended:
-            ended = {"p"}
-        while found and found.name not in ended and found.name not in SCOPES:
-            found = found.parent
-        if found and found.name in ended:
-            here = found.parent
-        here = Element(name, here, _is_aside(name, tag[3] or tag[6] or "", here))
-        elements.append(here)
-    if at < len(page) and not here.skipped:
-        pieces.append((here, block, page[at:]))
+        ended = opened.nearest(ENDS.get(name) or ({"p"} if name in BLOCKS else set()))
+        if ended > opened.scopes[-1]:
+            opened.close(ended)
+        elements.append(_element(name, tag[3] or tag[6] or "", opened))
+        opened.push(elements[-1])
+    if at < len(page) and not opened.stack[-1].skipped:
+        pieces.append((opened.stack[-1], block, page[at:]))
+    _settle_doubts(elements, pieces)
     return _article(elements, [(e, b, html.unescape(text)) for e, b, text in pieces if not e.skipped])
 
 
+def _settle_doubts(elements: list[Element], pieces: list[tuple[Element, int, str]]) -> None:
+    """Skip the elements that are named like things beside the article.
+
+    Where no article element is left without them, one that holds most of the page's text is a wrapper and stays."""
+    for element, _, text in pieces:
+        element.prose += 0 if element.in_link else len(text.strip())
+    for element in reversed(elements[1:]):
+        element.parent.prose += element.prose
+    beside = {id(elements[0]): False}
+    for element in elements[1:]:
+        beside[id(element)] = beside[id(element.parent)] or element.doubtful or element.skipped
+    marked = any(e.name in ("article", "main") and e.prose and not beside[id(e)] for e in elements)
+    for element in elements[1:]:
+        wrapper = not marked and 2 * element.prose > elements[0].prose
+        element.skipped = element.skipped or element.parent.skipped or element.doubtful and not wrapper
+
+
 def _article(elements: list[Element], pieces: list[tuple[Element, int, str]]) -> str:
     for element, _, text in pieces:
         element.chars += len(text.strip())
