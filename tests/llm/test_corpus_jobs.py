@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 import zlib
 
 import numpy as np
@@ -170,7 +171,7 @@ def test_long_conversations_are_cut_by_lines_and_keep_their_marks(spark, monkeyp
     rows = [r.rendered for r in chat_turns.canonical_turns(lines).collect()]
     assert len(rows) == 500
     assert sum("<|user|>" in r for r in rows) == 1 and sum("<|end|>" in r for r in rows) == 1
-    cut = chat_turns.in_stretches(lines.selectExpr("conv_id as conv", "turn", "text"))
+    cut = chat_turns.in_stretches(lines.selectExpr("conv_id as conv", "turn", "0 as part", "text"))
     assert cut.groupBy("stretch").count().agg(F.max("count")).first()[0] <= 64 + 2 * chat_turns.CONTEXT
 
 
@@ -179,3 +180,59 @@ def test_recorded_speakers_stay(spark):
     turns = [(c, t, ("user", "assistant")[t % 2], "Fine.") for c in range(2000) for t in range(4)] + [(-1, 0, "user", "Fine."), (-1, 1, "user", "Fine.")]
     rows = chat_turns.canonical_turns(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
     assert [r.role for r in rows.where("conv_id = -1").collect()] == ["user", "user"]
+
+
+def test_transcripts_in_one_text_are_split_and_other_speakers_keep_their_names(spark):
+    # Made-up chats.
+    turns = [(1, 0, None, "User: Hi there\nand hello\n**Assistant:** Good day: how can I help?\nUser: Tea: green"),
+             (2, 0, "user", "What's the time?\nAssistant: is a word"), (2, 1, " Tool ", "12:30"), (2, 2, "clock", "12:31"), (2, 3, "", "Assistant: Half past twelve.")]
+    rows = chat_turns.canonical_turns(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    told = {(r.conv_id, r.turn, r.part): (r.role, r.rendered) for r in rows.collect()}
+    assert told == {(1, 0, 0): ("user", "<|user|>\nHi there\nand hello\n<|end|>\n"),
+                    (1, 0, 1): ("assistant", "<|assistant|>\nGood day: how can I help?\n<|end|>\n"),
+                    (1, 0, 2): ("user", "<|user|>\nTea: green\n<|end|>\n"),
+                    (2, 0, 0): ("user", "<|user|>\nWhat's the time?\nAssistant: is a word\n<|end|>\n"),
+                    (2, 1, 0): ("tool", "<|tool|>\n12:30\n<|end|>\n"), (2, 2, 0): ("clock", "<|clock|>\n12:31\n<|end|>\n"),
+                    (2, 3, 0): ("assistant", "<|assistant|>\nHalf past twelve.\n<|end|>\n")}
+
+
+def test_most_hidden_speakers_come_back(spark):
+    # Made-up chats in which short questions get long answers; every third speaker is hidden.
+    rng = random.Random(3)
+    turns = []
+    for c in range(400):
+        asks = True
+        for t in range(8):
+            turns.append((c, t, "user" if asks else "assistant", "Why is that?" if asks and rng.random() < 0.8 else prose(8 * c + t, 6 if asks else 40)))
+            asks = not asks if rng.random() < 0.85 else asks
+    hidden = {(c, t) for c, t, _, _ in turns if rng.random() < 1 / 3}
+    given = [(c, t, None if (c, t) in hidden else role, text) for c, t, role, text in turns]
+    rows = chat_turns.canonical_turns(spark.createDataFrame(given, "conv_id long, turn long, role string, text string"))
+    told, truth = {(r.conv_id, r.turn): r.role for r in rows.collect()}, {(c, t): role for c, t, role, _ in turns}
+    assert all(told[key] == truth[key] for key in truth.keys() - hidden)
+    assert sum(told[key] == truth[key] for key in hidden) >= 0.95 * len(hidden)
+
+
+PARAGRAPHS = "".join(f"<p>{prose(900 + i, 40)}</p>" for i in range(3))
+
+
+@pytest.mark.parametrize("wrapper", ['<div class="content has-sidebar">%s</div>', '<div class="no-comments post">%s</div>', "<form action=x>%s</form>",
+                                     '<div class="entry share-open">%s</div>', '<div class="social"><article>%s</article></div>'])
+def test_wrappers_of_an_article_stay(wrapper):
+    page = f"<body><nav><a href=/>Home</a></nav>{wrapper % PARAGRAPHS}<div class=sidebar><p>Offers of the day</p></div></body>"
+    assert main_text.main_text(page).split("\n\n") == [prose(900 + i, 40) for i in range(3)]
+
+
+def test_inline_mathematics_stays():
+    page = "<article><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds.</p></article>"
+    assert main_text.main_text(page) == "So x=2 holds."
+
+
+def test_time_of_broken_markup_grows_with_its_length():
+    def seconds(page):
+        began = time.process_time()
+        main_text.main_text(page)
+        return time.process_time() - began
+
+    for start, again in (("", "</b>"), ("<b>" * 50_000, "</i>"), ("<ul><li><ul>" + "<b>" * 50_000, "<li>x</li>"), ("", "<a")):
+        assert seconds(start + again * 100_000) < 10
