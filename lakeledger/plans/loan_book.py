@@ -89,18 +89,22 @@ def loan_events(loans: DataFrame, status_log: DataFrame) -> DataFrame:
     return reached_steps.unionByName(opened)
 
 
+def went_overdue(status_log: DataFrame) -> DataFrame:
+    """(loan_app_id, went_overdue): true if the loan ever was overdue, false if it was only disbursed, else NULL."""
+    seen = status_log.groupBy("loan_app_id").agg(F.max(F.col("new_status") == "OVERDUE").alias("overdue"),
+                                                 F.max(F.col("new_status") == "CURRENT").alias("issued"))
+    return seen.select("loan_app_id", F.when(F.col("overdue"), True).when(F.col("issued"), False).alias("went_overdue"))
+
+
 def application_features(loans: DataFrame, status_log: DataFrame) -> DataFrame:
     """For every loan, the customer's history as known when it was applied for, and whether the loan went overdue."""
     asked = loans.select("customer_id", F.col("create_time").alias("at"), F.col("id").alias("loan_app_id"))
     history = known_before(asked, loan_events(loans, status_log), HISTORY)
     applied = loans.where("customer_id is not null and create_time is not null").select("customer_id", F.col("create_time").alias("at")).distinct()
     earlier = prefix_aggregates(applied, "customer_id", [F.col("at").asc()], {"last_apply_time": ("last", "at")})
-    outcome = status_log.groupBy("loan_app_id").agg(F.max(F.col("new_status") == "OVERDUE").alias("overdue"),
-                                                    F.max(F.col("new_status") == "CURRENT").alias("issued"))
-    went_overdue = F.when(F.col("overdue"), True).when(F.col("issued"), False)
-    return (history.join(earlier, ["customer_id", "at"], "left").join(outcome, "loan_app_id", "left")
+    return (history.join(earlier, ["customer_id", "at"], "left").join(went_overdue(status_log), "loan_app_id", "left")
             .select("loan_app_id", "customer_id", F.col("at").alias("apply_time"), "prior_loans", "last_apply_time", "prior_issued",
-                    "prior_issued_amount", "prior_overdue", "prior_paid_off", "open_loans", went_overdue.alias("went_overdue")))
+                    "prior_issued_amount", "prior_overdue", "prior_paid_off", "open_loans", "went_overdue"))
 
 
 def collection_roll_rates(status_log: DataFrame, schedule: Schedule = DEFAULT) -> DataFrame:

@@ -2,12 +2,13 @@
 
 import pytest
 
-from lakeledger.plans import fraud, loan_book, publish
+from lakeledger.plans import fraud, loan_book, loan_mart, publish
 from lakeledger.sources.tables import Tables
 from tests.oracle import assert_same, connect, data_dir
 
 JOBS = [(loan_book.run_loan_history, loan_book.LOAN_HISTORY_SQL), (loan_book.run_application_features, loan_book.APPLICATION_FEATURES_SQL),
-        (loan_book.run_collection_roll_rates, loan_book.COLLECTION_ROLL_RATES_SQL)]
+        (loan_book.run_collection_roll_rates, loan_book.COLLECTION_ROLL_RATES_SQL),
+        (loan_mart.run_loan_detail, loan_mart.LOAN_DETAIL_SQL)]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
