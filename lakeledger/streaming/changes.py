@@ -14,6 +14,12 @@ consumed, so a restart neither skips nor re-reads input.  A batch replayed
 after a failure publishes the same winners again, which is harmless.
 For many keys choose the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``), which keeps them on disk.
+
+Every batch has a fixed cost (state of all partitions, a release), so batches
+are cut by size: many small files make no more batches than a few large ones.
+A batch that touches all key ranges rewrites the whole snapshot, so a merge
+takes at least as many bytes at once as the snapshot holds; rewriting then
+stays in proportion to the log.
 """
 
 from __future__ import annotations
@@ -29,12 +35,21 @@ from lakeledger.sources import catalog, storage
 from lakeledger.sources.releases import Releases, database_in
 
 SNAPSHOT, FIRST, RANGE = "snapshot", "first_release", "_range"
+# Size of the files that a micro-batch takes, unless the caller sets a number of files.
+BATCH_BYTES = 1 << 30
+
 
+def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None,
+                source_format: str = "parquet", file_filter: str | None = None, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
+    """A stream of the files in folder ``path`` (optionally only names matching ``file_filter``).
 
-def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1,
-                source_format: str = "parquet", file_filter: str | None = None) -> DataFrame:
-    """A stream of the files in folder ``path`` (optionally only names matching ``file_filter``)."""
-    reader = spark.readStream.format(source_format).schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    A micro-batch takes ``files_per_batch`` files if that is given, else files of about ``bytes_per_batch`` together.
+    """
+    reader = spark.readStream.format(source_format).schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
     return reader.load(path)
@@ -65,6 +80,11 @@ class StreamingMerge:
                 draft.write(SNAPSHOT, snapshot.select(*self.columns).withColumn(RANGE, self.range), (RANGE,))
                 draft.notes[FIRST] = draft.number
 
+    def stored_bytes(self) -> int:
+        """Size of the snapshot as it was first stored."""
+        first = self.releases.release(self.releases.latest()["notes"][FIRST])
+        return storage.folder_bytes(self.releases.spark, first["datasets"][SNAPSHOT]["folder"])
+
     def publish_batch(self, winners: DataFrame, batch_id: int) -> None:
         """Put the winners of the touched keys into the snapshot, unless the row that a key started with is newer."""
         spark, key, folder = self.releases.spark, self.key, f"{self.staging}/batch-{batch_id}"
@@ -89,18 +109,19 @@ class StreamingMerge:
 
 
 def apply_changes_stream(spark: SparkSession, snapshot: DataFrame, log_path: str, log_schema: StructType, root: str,
-                         files_per_batch: int = 1, range_width: int = 1_000_000, source_format: str = "parquet", file_filter: str | None = None) -> DataFrame:
+                         files_per_batch: int | None = None, range_width: int = 1_000_000, source_format: str = "parquet", file_filter: str | None = None) -> DataFrame:
     """Merge every change file under ``log_path`` into ``snapshot`` as a stream and return the result.
 
     Runs with an available-now trigger: all input present at start is
-    consumed in batches of ``files_per_batch`` files, then the query stops.
+    consumed in batches, then the query stops.  A batch takes ``files_per_batch``
+    files if that is given, else files as large as the snapshot, 1 GB at least.
     Calling it again with the same ``root`` continues from the checkpoint with
     any new files.  ``file_filter`` (a glob on file names) picks the log's files
     in a shared folder.
     """
     releases = database_in(spark, root)
     merge = StreamingMerge(releases, snapshot, f"{root.rstrip('/')}/staging", range_width=range_width)
-    stream = file_stream(spark, log_path, log_schema, files_per_batch, source_format, file_filter)
+    stream = file_stream(spark, log_path, log_schema, files_per_batch, source_format, file_filter, max(BATCH_BYTES, merge.stored_bytes()))
     query = (newest_by_key(stream, merge.payload).writeStream.outputMode("update").foreachBatch(merge.publish_batch)
              .option("checkpointLocation", f"{root.rstrip('/')}/_checkpoint")
              .trigger(availableNow=True).start())

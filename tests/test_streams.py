@@ -114,3 +114,15 @@ def test_tables_of_several_files(spark, tables_dir, tmp_path):
         whole, parts = job(spark, tables_dir), job(spark, str(tmp_path))
         assert whole.count() == parts.count() > 0
         assert whole.exceptAll(parts).isEmpty()
+
+
+@pytest.mark.parametrize("name, table", [("apply_changes_stream", "t_loan_app_changes")])
+def test_small_files_share_a_batch(spark, tables_dir, tmp_path, name, table):
+    """A table of many small files is consumed in one batch, as one of a single file is."""
+    from lakeledger.sources.tables import read_table
+
+    read_table(spark, tables_dir, "t_loan_app").write.parquet(f"{tmp_path}/t_loan_app.parquet")
+    read_table(spark, tables_dir, table).repartition(12).write.parquet(f"{tmp_path}/{table}.parquet")
+    root = run_folder(spark, "small-files")
+    assert getattr(streams, f"run_{name}")(spark, str(tmp_path), root).count() > 0
+    assert storage.list_files(spark, f"{root}/_checkpoint/commits") == ["0"]
