@@ -4,7 +4,8 @@ Both are streaming aggregations whose result is small (one row per day and
 kind, or per day): Spark's state store keeps the running aggregates, the
 checkpoint makes a restart neither lose nor double count input, and each
 micro-batch replaces the published result with the complete current one, so
-late rows update the days they belong to.
+late rows update the days they belong to.  Batches are cut by size
+(``file_stream``), unless the caller sets a number of files.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ def disbursements_per_day(status_log: DataFrame, offset_hours: int = 7) -> DataF
 
 
 def run_streaming_aggregate(spark: SparkSession, source_path: str, schema: StructType, aggregate, root: str,
-                            files_per_batch: int = 1, source_format: str = "parquet",
+                            files_per_batch: int | None = None, source_format: str = "parquet",
                             file_filter: str | None = None) -> DataFrame:
     """Run ``aggregate`` over every file under ``source_path`` as a stream; return the published result."""
     out = f"{root.rstrip('/')}/result"
