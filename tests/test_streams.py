@@ -116,7 +116,7 @@ def test_tables_of_several_files(spark, tables_dir, tmp_path):
         assert whole.exceptAll(parts).isEmpty()
 
 
-@pytest.mark.parametrize("name, table", [("apply_changes_stream", "t_loan_app_changes"),
+@pytest.mark.parametrize("name, table", [("apply_changes_stream", "t_loan_app_changes"), ("change_monitor_stream", "t_loan_app_changes"),
                                          ("current_transitions_stream", "t_loan_app_status_log")])
 def test_small_files_share_a_batch(spark, tables_dir, tmp_path, name, table):
     """A table of many small files is consumed in one batch, as one of a single file is."""
