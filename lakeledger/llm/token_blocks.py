@@ -5,14 +5,16 @@ each has, and all their token ids packed in as many bits as the vocabulary needs
 the position of any token known, so a reader unpacks a whole block at once with numpy, or only the bytes of one document.
 Parquet carries the bytes, so the store lives wherever Spark can write, and its statistics find the block of a document.
 
-If the tokenizer drops white space and case, words are encoded once and remembered by their Python worker from task to task.
+If the tokenizer drops white space and case, a task encodes each word once.  It forgets the words at its end, because its
+Python worker lives on through other jobs and would hold their memory; only the tokenizer stays there.
+New words of a text are encoded together, as one text that is cut at the tokens that end a word.
 Any other tokenizer gets whole texts.
 """
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from itertools import accumulate
@@ -51,12 +53,12 @@ def unpack(packed: bytes, bits: int, first: int, count: int) -> np.ndarray:
 class WordEncoder:
     """Token ids of texts, word by word if the tokenizer never joins text across white space, such as a BPE with word ends.
 
-    Capitals A-Z must not matter to it either.  Punctuation that ends a word is a token of its own kind and is looked up
-    apart, so "word" and "word," share an entry.  A text with the start of a special token's string goes whole.
+    Capitals A-Z must not matter to it either.  Punctuation that ends a word must be apart from its letters.  A text with the
+    start of a special token's string goes whole.
     """
 
     special = b"<|"
-    ending = re.compile(rb"(?<=[a-z])[.,!?;:]+$")
+    punctuation = b".,!?;:"
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -66,7 +68,11 @@ class WordEncoder:
         self.bits = int(self.tokenizer.get_vocab_size() - 1).bit_length()
         self.known: dict[bytes, bytes] = {}
         whole, apart = self.encoded(["Ab cd,\n\tab 1"]), self.encoded(["ab", "cd", ",", "ab", "1"])
-        self.by_word = b"".join(whole) == b"".join(apart) and '"behavior":"Removed"' in self.tokenizer.to_str()
+        settings = self.tokenizer.to_str()
+        self.by_word = b"".join(whole) == b"".join(apart) and '"behavior":"Removed"' in settings
+        suffix = json.loads(settings)["model"].get("end_of_word_suffix")
+        self.is_last = np.zeros(1 << self.bits, bool)
+        self.is_last[[i for entry, i in self.tokenizer.get_vocab().items() if suffix and entry.endswith(suffix)]] = True
 
     def encoded(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -75,14 +81,24 @@ class WordEncoder:
         """Remember the ids of ``words``, and forget all others when there are too many."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        parts = {}
-        for word in [word for word in words if word not in self.known]:
-            end = self.ending.search(word)
-            parts[word] = (word[:end.start()], word[end.start():]) if end else (word,)
-        fresh = list({part for pair in parts.values() for part in pair if part not in self.known})
-        self.known.update(zip(fresh, self.encoded([part.decode() for part in fresh])))
-        for word, pair in parts.items():
-            self.known[word] = b"".join(self.known[part] for part in pair)
+        plain, parts, others = [], [], []
+        for word in words:
+            if word not in self.known:
+                letters = word.rstrip(self.punctuation)
+                if letters.decode().isalpha():
+                    plain.append(word)
+                    parts.append(1 if len(letters) == len(word) else 2)
+                else:
+                    others.append(word)
+        if plain:
+            ids = np.frombuffer(self.encoded([b" ".join(plain).decode()])[0], "<u4")
+            lasts, upto = np.flatnonzero(self.is_last[ids]), np.cumsum(parts)
+            if len(lasts) == upto[-1]:
+                ends, raw = (4 * (lasts[upto - 1] + 1)).tolist(), ids.tobytes()
+                self.known.update(zip(plain, [raw[start:end] for start, end in zip([0, *ends], ends)]))
+            else:  # some letter isn't one to the tokenizer
+                others += plain
+        self.known.update(zip(others, self.encoded([word.decode() for word in others])))
 
     def encode(self, text: str) -> np.ndarray:
         raw = text.encode()
@@ -101,7 +117,7 @@ _encoders: dict[str, WordEncoder] = {}
 
 
 def encoder_of(path: str) -> WordEncoder:
-    """The encoder with all its words, kept from task to task of a Python worker."""
+    """The encoder, kept from task to task of a Python worker."""
     if path not in _encoders:
         _encoders[path] = WordEncoder(path)
     return _encoders[path]
@@ -139,6 +155,7 @@ def write_token_blocks(documents: DataFrame, folder: str, tokenizer: str, doc_id
                     names, held, size, block = [], [], 0, block + 1
         if held:
             yield made()
+        encoder.known.clear()
 
     ordered = (documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
                .repartitionByRange("id").sortWithinPartitions("id", "text"))

@@ -20,3 +20,18 @@ def test_same_ids_as_whole_texts(name, by_word):
     for _ in range(3000):
         text = "".join(rng.choices(PARTS, k=rng.randint(0, 12)))
         assert np.array_equal(encoder.encode(text), tokenizer.encode(text, add_special_tokens=False).ids), text
+
+
+def test_workers_forget_words_after_a_task(spark, tmp_path):
+    import pyarrow as pa
+
+    from lakeledger.llm import token_blocks
+
+    def remembered(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"encoders": [len(token_blocks._encoders)], "words": [sum(len(e.known) for e in token_blocks._encoders.values())]})
+
+    documents = spark.range(64).selectExpr("id as doc_id", "concat('some made up words ', id) as text")
+    token_blocks.write_token_blocks(documents, f"{tmp_path}/tokens", os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rows = spark.range(0, 64, 1, 16).mapInArrow(remembered, "encoders long, words long").collect()
+    assert any(row.encoders for row in rows) and not any(row.words for row in rows)
