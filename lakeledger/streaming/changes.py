@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from lakeledger.functions.timeparts import with_date_partitions
@@ -37,6 +38,8 @@ from lakeledger.sources.releases import Releases, database_in
 SNAPSHOT, FIRST, RANGE = "snapshot", "first_release", "_range"
 # Size of the files that a micro-batch takes, unless the caller sets a number of files.
 BATCH_BYTES = 1 << 30
+# Bytes of a micro-batch for each partition of the merge's state.
+STATE_BYTES = 1 << 24
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None,
@@ -55,6 +58,23 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
     return reader.load(path)
 
 
+def consume_available(spark: SparkSession, writer: DataStreamWriter, root: str, state_partitions: int) -> None:
+    """Run a stream with state over all input present at start, continuing from the checkpoint under ``root``.
+
+    Every task that updates state reports figures of all state partitions to Spark's driver, so this traffic grows with the
+    square of their number.  There are at most ``state_partitions``, fewer if the session shuffles into fewer.  The number
+    is fixed when the checkpoint is made.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(usual), state_partitions))
+    try:  # the stream takes a copy of the settings as it starts
+        query = writer.option("checkpointLocation", f"{root.rstrip('/')}/_checkpoint").trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(setting, usual)
+    query.awaitTermination()
+
+
 def newest_by_key(log: DataFrame, payload: list[str], key: str = "id") -> DataFrame:
     """The winning change of each key so far, as a streaming aggregate; changes without a time don't count.
 
@@ -121,9 +141,8 @@ def apply_changes_stream(spark: SparkSession, snapshot: DataFrame, log_path: str
     """
     releases = database_in(spark, root)
     merge = StreamingMerge(releases, snapshot, f"{root.rstrip('/')}/staging", range_width=range_width)
-    stream = file_stream(spark, log_path, log_schema, files_per_batch, source_format, file_filter, max(BATCH_BYTES, merge.stored_bytes()))
-    query = (newest_by_key(stream, merge.payload).writeStream.outputMode("update").foreachBatch(merge.publish_batch)
-             .option("checkpointLocation", f"{root.rstrip('/')}/_checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    batch_bytes = max(BATCH_BYTES, merge.stored_bytes())
+    stream = file_stream(spark, log_path, log_schema, files_per_batch, source_format, file_filter, batch_bytes)
+    writer = newest_by_key(stream, merge.payload).writeStream.outputMode("update").foreachBatch(merge.publish_batch)
+    consume_available(spark, writer, root, batch_bytes // STATE_BYTES)
     return spark.table(catalog.qualified(releases.database, SNAPSHOT))

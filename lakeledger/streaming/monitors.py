@@ -5,7 +5,8 @@ kind, or per day): Spark's state store keeps the running aggregates, the
 checkpoint makes a restart neither lose nor double count input, and each
 micro-batch replaces the published result with the complete current one, so
 late rows update the days they belong to.  Batches are cut by size
-(``file_stream``), unless the caller sets a number of files.
+(``file_stream``), unless the caller sets a number of files.  The state is as
+small as the result, so it stays in few partitions however large the input is.
 """
 
 from __future__ import annotations
@@ -16,9 +17,10 @@ from pyspark.sql.types import StructType
 
 from lakeledger.functions.timeparts import offset_date, utc_midnight_micros
 from lakeledger.sources import storage
-from lakeledger.streaming.changes import file_stream
+from lakeledger.streaming.changes import consume_available, file_stream
 
 CURRENT = "CURRENT"
+STATE_PARTITIONS = 16
 
 
 def change_monitor(changes: DataFrame) -> DataFrame:
@@ -47,10 +49,7 @@ def run_streaming_aggregate(spark: SparkSession, source_path: str, schema: Struc
         storage.overwrite(batch, out)
 
     result = aggregate(stream)
-    query = (result.writeStream.outputMode("complete").foreachBatch(publish)
-             .option("checkpointLocation", f"{root.rstrip('/')}/_checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    consume_available(spark, result.writeStream.outputMode("complete").foreachBatch(publish), root, STATE_PARTITIONS)
     if not storage.path_exists(spark, out):
         return spark.createDataFrame([], result.schema)
     return storage.read_folder(spark, out, result.schema, storage.DEFAULT_FORMAT)

@@ -127,3 +127,17 @@ def test_small_files_share_a_batch(spark, tables_dir, tmp_path, name, table):
     root = run_folder(spark, "small-files")
     assert getattr(streams, f"run_{name}")(spark, str(tmp_path), root).count() > 0
     assert storage.list_files(spark, f"{root}/_checkpoint/commits") == ["0"]
+
+
+@pytest.mark.parametrize("name, most", [("apply_changes_stream", 64), ("change_monitor_stream", 16), ("current_transitions_stream", 16)])
+def test_state_stays_in_few_partitions(spark, tables_dir, name, most):
+    """Sessions that shuffle large tables into many partitions don't spread the running state over all of them."""
+    root, setting = run_folder(spark, "few-partitions"), "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, 100)
+    try:
+        assert getattr(streams, f"run_{name}")(spark, tables_dir, root).count() > 0
+        assert spark.conf.get(setting) == "100"
+    finally:
+        spark.conf.set(setting, usual)
+    assert len([part for part in storage.list_files(spark, f"{root}/_checkpoint/state/0") if part.isdigit()]) == most
