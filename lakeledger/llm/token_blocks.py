@@ -7,7 +7,8 @@ Parquet carries the bytes, so the store lives wherever Spark can write, and its
 
 If the tokenizer drops white space and case, a task encodes each word once.  It forgets the words at its end, because its
 Python worker lives on through other jobs and would hold their memory; only the tokenizer stays there.
-New words of a text are encoded together, as one text that is cut at the tokens that end a word.
+New words of a text are encoded together, as one text that is cut at the tokens that end a word.  Punctuation after a word is
+encoded apart, so that a word is new only once whatever marks follow it.
 Any other tokenizer gets whole texts.
 """
 
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 import zlib
 from collections.abc import Iterator
 from itertools import accumulate
@@ -58,7 +60,7 @@ class WordEncoder:
     """
 
     special = b"<|"
-    punctuation = b".,!?;:"
+    punctuation = string.punctuation.encode()
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -67,7 +69,8 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.bits = int(self.tokenizer.get_vocab_size() - 1).bit_length()
         self.known: dict[bytes, bytes] = {}
-        whole, apart = self.encoded(["Ab cd,\n\tab 1"]), self.encoded(["ab", "cd", ",", "ab", "1"])
+        self.letters: dict[str, bool] = {}
+        whole, apart = self.encoded([f"Ab cd{string.punctuation}\n\tab 1"]), self.encoded(["ab", "cd", string.punctuation, "ab", "1"])
         settings = self.tokenizer.to_str()
         self.by_word = b"".join(whole) == b"".join(apart) and '"behavior":"Removed"' in settings
         suffix = json.loads(settings)["model"].get("end_of_word_suffix")
@@ -77,28 +80,37 @@ class WordEncoder:
     def encoded(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def only_letters(self, word: str) -> bool:
+        """Whether all characters are letters to the tokenizer, after its own clean-up: they make one word, apart from marks after it."""
+        for c in set(word).difference(self.letters):
+            letters, mark, both = self.encoded([c + c, ".", c + c + "."])
+            self.letters[c] = both == letters + mark and np.count_nonzero(self.is_last[np.frombuffer(letters, "<u4")]) == 1
+        return all(map(self.letters.__getitem__, word))
+
     def learn(self, words: set[bytes]) -> None:
         """Remember the ids of ``words``, and forget all others when there are too many."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        plain, parts, others = [], [], []
-        for word in words:
-            if word not in self.known:
-                letters = word.rstrip(self.punctuation)
-                if letters.decode().isalpha():
-                    plain.append(word)
-                    parts.append(1 if len(letters) == len(word) else 2)
-                else:
-                    others.append(word)
+        letters_of, others = {}, []
+        for word in words.difference(self.known):
+            letters = word.rstrip(self.punctuation)
+            if letters.isalpha() or letters and self.only_letters(letters.decode()):
+                letters_of[word] = letters
+            else:
+                others.append(word)
+        plain = list(set(letters_of.values()).difference(self.known))
+        ended = [(word, letters, word[len(letters):]) for word, letters in letters_of.items() if len(letters) < len(word)]
+        others += {marks for _, _, marks in ended}.difference(self.known, others)
         if plain:
             ids = np.frombuffer(self.encoded([b" ".join(plain).decode()])[0], "<u4")
-            lasts, upto = np.flatnonzero(self.is_last[ids]), np.cumsum(parts)
-            if len(lasts) == upto[-1]:
-                ends, raw = (4 * (lasts[upto - 1] + 1)).tolist(), ids.tobytes()
+            lasts = np.flatnonzero(self.is_last[ids])
+            if len(lasts) == len(plain):
+                ends, raw = (4 * (lasts + 1)).tolist(), ids.tobytes()
                 self.known.update(zip(plain, [raw[start:end] for start, end in zip([0, *ends], ends)]))
-            else:  # some letter isn't one to the tokenizer
+            else:  # no token tells that a word ends
                 others += plain
         self.known.update(zip(others, self.encoded([word.decode() for word in others])))
+        self.known.update((word, self.known[letters] + self.known[marks]) for word, letters, marks in ended)
 
     def encode(self, text: str) -> np.ndarray:
         raw = text.encode()

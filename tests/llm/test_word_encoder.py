@@ -22,6 +22,24 @@ def test_same_ids_as_whole_texts(name, by_word):
         assert np.array_equal(encoder.encode(text), tokenizer.encode(text, add_special_tokens=False).ids), text
 
 
+def test_words_are_encoded_once_whatever_marks_follow():
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder.encode("madeup, inventé!")
+    seen, encoded = [], encoder.encoded
+    encoder.encoded = lambda texts: seen.extend(texts) or encoded(texts)
+    text = "madeup! inventé, Madeup"
+    assert np.array_equal(encoder.encode(text), encoder.tokenizer.encode(text, add_special_tokens=False).ids)
+    assert not seen
+
+
+@pytest.mark.parametrize("letter", ["é", "É", "İ", "\u0958", "\ufb1d", "\U00010d50", "漢", "ª", "ⅷ", "²", "e\u0301", "ǅ", "Σ"])
+def test_marks_after_unusual_letters(letter):
+    """Letters that the tokenizer's clean-up takes apart, or that are newer than its tables, alone first and then with marks."""
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for text in (letter, f"a{letter}", f"{letter}... a{letter}?! {letter}a{letter}, {letter}'s"):
+        assert np.array_equal(encoder.encode(text), encoder.tokenizer.encode(text, add_special_tokens=False).ids), text
+
+
 def test_workers_forget_words_after_a_task(spark, tmp_path):
     import pyarrow as pa
 
