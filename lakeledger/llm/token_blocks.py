@@ -7,8 +7,8 @@ Parquet carries the bytes, so the store lives wherever Spark can write, and its
 
 If the tokenizer drops white space and case, a task encodes each word once.  It forgets the words at its end, because its
 Python worker lives on through other jobs and would hold their memory; only the tokenizer stays there.
-New words of a text are encoded together, as one text that is cut at the tokens that end a word.  Punctuation after a word is
-encoded apart, so that a word is new only once whatever marks follow it.
+Texts are split and their words looked up many texts at a time.  The new words are encoded together, as one text that is cut at
+the tokens that end a word.  Punctuation after a word is encoded apart, so that a word is new only once whatever marks follow it.
 Any other tokenizer gets whole texts.
 """
 
@@ -19,18 +19,26 @@ import os
 import string
 import zlib
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeledger.llm.words import slices, text_bytes
 from lakeledger.sources.tables import read_table, run_folder
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 END_ID = 1
 BLOCK_TOKENS = 1 << 20
 REMEMBERED_WORDS = 1_000_000
+JOINED_WORDS = 512
+SLICE_BYTES = 1 << 22
 BLOCKS = "part int, block int, doc_ids array<bigint>, lengths array<int>, bits int, packed binary"
 
 
@@ -59,8 +67,7 @@ class WordEncoder:
     start of a special token's string goes whole.
     """
 
-    special = b"<|"
-    punctuation = string.punctuation.encode()
+    special = "<|"
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -68,61 +75,101 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.bits = int(self.tokenizer.get_vocab_size() - 1).bit_length()
-        self.known: dict[bytes, bytes] = {}
-        self.letters: dict[str, bool] = {}
+        self.letters = {chr(i): chr(i) in string.ascii_lowercase for i in range(128)}
+        self.forget()
         whole, apart = self.encoded([f"Ab cd{string.punctuation}\n\tab 1"]), self.encoded(["ab", "cd", string.punctuation, "ab", "1"])
         settings = self.tokenizer.to_str()
         self.by_word = b"".join(whole) == b"".join(apart) and '"behavior":"Removed"' in settings
         suffix = json.loads(settings)["model"].get("end_of_word_suffix")
         self.is_last = np.zeros(1 << self.bits, bool)
         self.is_last[[i for entry, i in self.tokenizer.get_vocab().items() if suffix and entry.endswith(suffix)]] = True
+        self.for_ascii = without_clean_up(self.tokenizer)
+
+    def forget(self) -> None:
+        self.known = pa.array([], pa.large_string())  # letters or marks of words
+        self.known_ids = pa.array([], pa.large_binary())
 
-    def encoded(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encoded(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)]
 
-    def only_letters(self, word: str) -> bool:
-        """Whether all characters are letters to the tokenizer, after its own clean-up: they make one word, apart from marks after it."""
-        for c in set(word).difference(self.letters):
+    def after_letters(self, words: pa.Array) -> pa.Array:
+        """What follows the letters that a word starts with.
+
+        Letters are what the tokenizer takes for letters after its own clean-up: they make one word, apart from marks after it.
+        """
+        for c in set("".join(joined(words.filter(pc.invert(pc.string_is_ascii(words)))))).difference(self.letters):
             letters, mark, both = self.encoded([c + c, ".", c + c + "."])
             self.letters[c] = both == letters + mark and np.count_nonzero(self.is_last[np.frombuffer(letters, "<u4")]) == 1
-        return all(map(self.letters.__getitem__, word))
-
-    def learn(self, words: set[bytes]) -> None:
-        """Remember the ids of ``words``, and forget all others when there are too many."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        letters_of, others = {}, []
-        for word in words.difference(self.known):
-            letters = word.rstrip(self.punctuation)
-            if letters.isalpha() or letters and self.only_letters(letters.decode()):
-                letters_of[word] = letters
-            else:
-                others.append(word)
-        plain = list(set(letters_of.values()).difference(self.known))
-        ended = [(word, letters, word[len(letters):]) for word, letters in letters_of.items() if len(letters) < len(word)]
-        others += {marks for _, _, marks in ended}.difference(self.known, others)
-        if plain:
-            ids = np.frombuffer(self.encoded([b" ".join(plain).decode()])[0], "<u4")
-            lasts = np.flatnonzero(self.is_last[ids])
-            if len(lasts) == len(plain):
-                ends, raw = (4 * (lasts + 1)).tolist(), ids.tobytes()
-                self.known.update(zip(plain, [raw[start:end] for start, end in zip([0, *ends], ends)]))
+        return pc.utf8_ltrim(words, characters="".join(c for c, is_letter in self.letters.items() if is_letter))
+
+    def learn(self, new: pa.Array) -> None:
+        """Remember the ids of ``new`` letters and marks."""
+        only_letters = pc.equal(self.after_letters(new), "")
+        is_ascii = pc.string_is_ascii(new)
+        others = [new.filter(pc.invert(only_letters))]
+        for chosen, tokenizer in ((pc.and_(only_letters, is_ascii), self.for_ascii), (pc.and_not(only_letters, is_ascii), self.tokenizer)):
+            words = new.filter(chosen)
+            ids = np.frombuffer(b"".join(self.encoded([text], tokenizer)[0] for text in joined(words)), "<u4")
+            ends = np.flatnonzero(self.is_last[ids]) + 1
+            if len(ends) == len(words):
+                offsets = 4 * np.concatenate(([0], ends)).astype(np.int64)
+                self.remember(words, pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(ids)]))
             else:  # no token tells that a word ends
-                others += plain
-        self.known.update(zip(others, self.encoded([word.decode() for word in others])))
-        self.known.update((word, self.known[letters] + self.known[marks]) for word, letters, marks in ended)
+                others.append(words)
+        alone = pa.concat_arrays(others)
+        parts = (alone[at:at + JOINED_WORDS].to_pylist() for at in range(0, len(alone), JOINED_WORDS))
+        self.remember(alone, pa.array(chain.from_iterable(map(self.encoded, parts)), pa.large_binary()))
+
+    def remember(self, words: pa.Array, ids: pa.Array) -> None:
+        self.known, self.known_ids = pa.concat_arrays([self.known, words]), pa.concat_arrays([self.known_ids, ids])
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, as bytes.  When too many are remembered, all others are forgotten."""
+        marks = self.after_letters(words)
+        apart = pc.and_(pc.not_equal(marks, words), pc.equal(pc.ascii_ltrim(marks, characters=string.punctuation), ""))
+        letters = pc.if_else(apart, pc.ascii_rtrim(words, characters=string.punctuation), words)
+        pieces = pa.concat_arrays([letters, pc.if_else(apart, marks, "")])
+        new = pieces.filter(pc.and_not(pc.not_equal(pieces, ""), pc.is_in(pieces, self.known)))
+        if len(new):
+            if len(self.known) > REMEMBERED_WORDS:
+                self.forget()
+                new = pieces.filter(pc.not_equal(pieces, ""))
+            self.learn(new.unique())
+        ids = self.known_ids.take(pc.index_in(pieces, self.known)).fill_null(b"")
+        return pc.binary_join_element_wise(ids[:len(words)], ids[len(words):], pa.scalar(b"", pa.large_binary()))
+
+    def encode_all(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text; a NULL text has none."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        whole = pc.match_substring(texts, self.special) if self.by_word else pa.repeat(True, len(texts))
+        split = pc.ascii_split_whitespace(pc.ascii_lower(pc.if_else(whole, "", texts)))
+        words = split.flatten().dictionary_encode()
+        ids, starts = text_bytes(self.ids_of(words.dictionary).take(words.indices))
+        ends = starts[np.cumsum(pc.list_value_length(split))]
+        for text, is_whole, start, end in zip(texts, whole.to_pylist(), [0, *ends], ends):
+            yield np.frombuffer(self.encoded([text.as_py()])[0] if is_whole else ids[start:end], "<u4")
 
     def encode(self, text: str) -> np.ndarray:
-        raw = text.encode()
-        if self.special in raw or not self.by_word:
-            return np.frombuffer(self.encoded([text])[0], "<u4")
-        words = raw.lower().split()
-        try:
-            ids = b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            self.learn(set(words))
-            ids = b"".join(map(self.known.__getitem__, words))
-        return np.frombuffer(ids, "<u4")
+        return next(self.encode_all(pa.array([text])))
+
+
+def without_clean_up(tokenizer: Tokenizer) -> Tokenizer:
+    """A tokenizer with the same model that only splits at white space, or ``tokenizer`` itself if words of a-z need more than that."""
+    from tokenizers import Tokenizer, pre_tokenizers
+
+    letters, clean_up, splitter = string.ascii_lowercase, tokenizer.normalizer, tokenizer.pre_tokenizer
+    if (clean_up and clean_up.normalize_str(letters) != letters or not splitter or splitter.pre_tokenize_str(letters) != [(letters, (0, 26))]
+            or any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values())):
+        return tokenizer
+    plain = Tokenizer(tokenizer.model)
+    plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    return plain
+
+
+def joined(words: pa.Array) -> list[str]:
+    """``words`` with spaces between them, in texts of up to JOINED_WORDS."""
+    starts = pa.array([*range(0, len(words), JOINED_WORDS), len(words)], pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(starts, words), pa.scalar(" ", words.type)).to_pylist()
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -158,16 +205,17 @@ def write_token_blocks(documents: DataFrame, folder: str, tokenizer: str, doc_id
 
         size = 0
         for batch in batches:
-            for name, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+            encoded = chain.from_iterable(map(encoder.encode_all, slices(batch.column(1), SLICE_BYTES)))
+            for name, ids in zip(batch.column(0).to_pylist(), encoded):
                 names.append(name)
-                held.append(np.append(encoder.encode(value.as_py() or ""), np.uint32(end_id)))
+                held.append(np.append(ids, np.uint32(end_id)))
                 size += len(held[-1])
                 if size >= block_tokens:
                     yield made()
                     names, held, size, block = [], [], 0, block + 1
         if held:
             yield made()
-        encoder.known.clear()
+        encoder.forget()
 
     ordered = (documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
                .repartitionByRange("id").sortWithinPartitions("id", "text"))

@@ -69,14 +69,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return held, starts - starts[0]
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """``texts`` in slices of about SEGMENT bytes, so that working memory depends on neither the batch nor its rows.
+def slices(texts: pa.Array, size: int = SEGMENT) -> Iterator[pa.Array]:
+    """``texts`` in slices of about ``size`` bytes, so that working memory depends on neither the batch nor its rows.
     A longer text is a slice of its own."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
     first = 0
     while first < len(texts):
         before = ends[first - 1] if first else 0
-        last = max(int(np.searchsorted(ends, before + SEGMENT, "right")), first + 1)
+        last = max(int(np.searchsorted(ends, before + size, "right")), first + 1)
         yield texts.slice(first, last - first)
         first = last
 

@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -32,6 +33,18 @@ def test_words_are_encoded_once_whatever_marks_follow():
     assert not seen
 
 
+def test_new_words_of_many_texts_are_encoded_together():
+    encoder, rng = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), random.Random(3)
+    texts = [" ".join("".join(rng.choices("abcdeé", k=7)) + rng.choice(["", ",", "?!"]) for _ in range(20)) for _ in range(400)]
+    texts[5:5] = [None, "", " \n", "Some <|endoftext|> inside", "b2b, it's 1.5"]
+    calls, encoded = [], encoder.encoded
+    encoder.encoded = lambda *given: calls.append(given) or encoded(*given)
+    found = list(encoder.encode_all(pa.array(["left out", *texts])[1:]))
+    assert len(calls) < 50 and len(found) == len(texts)
+    for text, ids in zip(texts, found):
+        assert np.array_equal(ids, encoder.tokenizer.encode(text or "", add_special_tokens=False).ids), text
+
+
 @pytest.mark.parametrize("letter", ["é", "É", "İ", "\u0958", "\ufb1d", "\U00010d50", "漢", "ª", "ⅷ", "²", "e\u0301", "ǅ", "Σ"])
 def test_marks_after_unusual_letters(letter):
     """Letters that the tokenizer's clean-up takes apart, or that are newer than its tables, alone first and then with marks."""
@@ -41,8 +54,6 @@ def test_marks_after_unusual_letters(letter):
 
 
 def test_workers_forget_words_after_a_task(spark, tmp_path):
-    import pyarrow as pa
-
     from lakeledger.llm import token_blocks
 
     def remembered(batches):
