@@ -138,12 +138,22 @@ def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200, smoot
     return VoteModel(tuple(map(tuple, weights.tolist())))
 
 
+def vote_counts(statistics: DataFrame, column: str) -> DataFrame:
+    """How many texts with words show each pattern of votes: a column for each rule, and ``texts``.
+
+    Texts without words are left out by the count, not by a filter.  Spark would move a filter below the votes and compute the
+    statistics once more for it, in a second Python worker beside the first.
+    """
+    of = F.col(column)
+    votes = statistics.select((of["n_words"] > 0).alias("has_words"), *(rule.vote(of).alias(rule.name) for rule in RULES))
+    return votes.groupBy(*(rule.name for rule in RULES)).agg(F.count_if("has_words").alias("texts")).where("texts > 0")
+
+
 def vote_model(statistics: DataFrame, column: str) -> VoteModel:
     """Fit the votes of every row; only the counts by vote pattern reach the driver."""
     names = [rule.name for rule in RULES]
-    rows = (statistics.where(F.col(column)["n_words"] > 0)
-            .select(*(rule.vote(F.col(column)).alias(rule.name) for rule in RULES)).groupBy(*names).count().collect())
-    return fit_votes(np.array([[r[n] for n in names] for r in rows]), np.array([r["count"] for r in rows], float))
+    rows = vote_counts(statistics, column).collect()
+    return fit_votes(np.array([[r[n] for n in names] for r in rows]), np.array([r["texts"] for r in rows], float))
 
 
 def good_probability(of: Column, model: VoteModel) -> Column:

@@ -6,6 +6,7 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +46,20 @@ def test_quality_votes(documents, empty):
     assert quality_rules.judged(empty).count() == 0
 
 
+def test_votes_are_counted_with_one_computation_of_the_statistics(spark, documents, monkeypatch):
+    computed, kind = spark.sparkContext.accumulator(0), quality_rules.text_statistics.returnType
+    statistics = quality_rules.text_statistics.func
+
+    @F.arrow_udf(kind)
+    def counting(texts: pa.Array) -> pa.Array:
+        computed.add(len(texts))
+        return statistics(texts)
+
+    monkeypatch.setattr(quality_rules, "text_statistics", counting)
+    quality_rules.judged(documents)
+    assert computed.value == documents.count()
+
+
 def test_votes_find_the_only_rule_that_sees_a_kind_of_junk():
     patterns = np.array([[1] * 7, [2, 1, 1, 1, 1, 1, 1], [1, 2, 1, 2, 2, 2, 1]])
     model = quality_rules.fit_votes(patterns, np.array([9000.0, 600.0, 400.0]))
